@@ -122,3 +122,18 @@ def test_golden_frame_bytes(spark):
     assert got[6][0] == "bad_body"
     assert got[7][0] == "null_value"
     assert got[8][0] == "bad_frame"
+
+
+def test_summary_and_normalization_match_plain_decoder(spark, sf001, expected):
+    messages, schemas = _tables(spark, sf001)
+    want = Counter((v[2], v[0]) for v in expected.values())
+    got = {(r["schema_id"], r["outcome"]): r["n"] for r in decode.decode_summary(messages, schemas).collect()}
+    assert got == dict(want)
+    raw = Counter(
+        v[4] for v in expected.values() if v[1] in (None, "bad_player_id") and v[4] is not None
+    )
+    rows = {r["raw_id"]: r for r in decode.player_id_normalization(messages, schemas).collect()}
+    assert {k: r["n_messages"] for k, r in rows.items()} == dict(raw)
+    for k, r in rows.items():
+        assert r["player_id"] == bf.normalize_id(k)
+        assert r["valid"] == (bf.normalize_id(k) is not None)
