@@ -5,8 +5,9 @@ set on every byte but the last) and ``string``/``bytes`` as such a length follow
 a union starts with the index of its branch. Only flat records of primitive, enum and fixed
 fields are walked, which is what the player topic's registry holds.
 
-The walk is a vectorised pandas UDF: Spark ships the message bytes to Python one Arrow batch at a
-time and gets back four small columns. Framing, schema lookup, routing and id checks stay in Spark
+The walk is a vectorised Arrow UDF: Spark ships the message bytes to Python one Arrow batch at a
+time; the batch is walked with NumPy array operations over the Arrow buffers (no copy per row),
+all messages of a schema together, and four small columns go back. Framing, schema lookup, routing and id checks stay in Spark
 expressions; this helper only answers "is the body one complete record, and what are its
 ``eventTime`` and ``playerId``".
 """
@@ -15,14 +16,14 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-import pandas as pd
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 HEADER_BYTES = 5
 INT_VARINT_BYTES = 5
 LONG_VARINT_BYTES = 10
-_MASK64 = (1 << 64) - 1
 _MASK32 = (1 << 32) - 1
 _FIXED_WIDTH = {"null": 0, "boolean": 1, "float": 4, "double": 8}
 
@@ -32,76 +33,108 @@ BODY_SCHEMA = "body_ok boolean, event_ms bigint, pid_present boolean, raw_pid st
 Program = Sequence[tuple[bool, Sequence[str]]]
 
 
-def _varint(buf: bytes, pos: int, max_bytes: int) -> tuple[int | None, int]:
-    raw = 0
-    shift = 0
-    end = min(pos + max_bytes, len(buf))
-    while pos < end:
-        b = buf[pos]
-        pos += 1
-        raw |= (b & 0x7F) << shift
-        if b < 0x80:
-            return raw, pos
-        shift += 7
-    return None, pos
-
-
-def _zigzag(raw: int, mask: int) -> int:
-    raw &= mask
-    value = (raw >> 1) ^ -(raw & 1)
-    return value - (1 << 64) if value >= 1 << 63 else value
-
-
-def walk(
-    buf: bytes, program: Program, event_time_field: int | None, player_id_field: int | None
-) -> tuple[bool, int | None, bool, str | None]:
-    """Walk one body; returns (complete, eventTime, playerId present, playerId text)."""
-    pos = HEADER_BYTES
-    event_ms = None
-    pid_present = False
-    raw_pid = None
+def _read_varints(
+    data: np.ndarray, pos: np.ndarray, end: np.ndarray, max_bytes: int
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Varints at ``pos`` for many rows at once: (raw bits, bytes used, complete)."""
+    raw = np.zeros(len(pos), dtype=np.uint64)
+    used = np.zeros(len(pos), dtype=np.int64)
+    done = np.zeros(len(pos), dtype=bool)
+    last = max(len(data) - 1, 0)
+    for i in range(max_bytes):
+        at = pos + i
+        live = ~done & (at < end)
+        b = np.where(live, data[np.minimum(at, last)] if len(data) else 0, 0).astype(np.uint64)
+        raw |= (b & np.uint64(0x7F)) << np.uint64(7 * i)
+        stop = live & (b < 0x80)
+        used[stop] = i + 1
+        done |= stop
+    return raw, used, done
+
+
+def _zigzag_vec(raw: np.ndarray, bits: int) -> np.ndarray:
+    if bits == 32:
+        raw = raw & np.uint64(_MASK32)
+    value = (raw >> np.uint64(1)) ^ (np.uint64(0) - (raw & np.uint64(1)))
+    if bits == 32:
+        return (value & np.uint64(_MASK32)).astype(np.uint32).view(np.int32).astype(np.int64)
+    return value.view(np.int64)
+
+
+def walk_batch(
+    data: np.ndarray,
+    start: np.ndarray,
+    end: np.ndarray,
+    program: Program,
+    event_time_field: int | None,
+    player_id_field: int | None,
+):
+    """Walk the bodies of many messages of one schema at once.
+
+    ``data`` holds the messages back to back; message ``i`` is ``data[start[i]:end[i]]``.
+    Returns (complete, eventTime, eventTime present, playerId present, playerId start,
+    playerId length) as arrays.
+    """
+    n = len(start)
+    pos = start + HEADER_BYTES
+    ok = end - start >= HEADER_BYTES
+    event_ms = np.zeros(n, dtype=np.int64)
+    has_ms = np.zeros(n, dtype=bool)
+    pid_present = np.zeros(n, dtype=bool)
+    pid_start = np.zeros(n, dtype=np.int64)
+    pid_len = np.full(n, -1, dtype=np.int64)
     for k, (is_union, branches) in enumerate(program):
         if is_union:
-            raw, pos = _varint(buf, pos, INT_VARINT_BYTES)
-            if raw is None:
-                return False, None, False, None
-            index = _zigzag(raw, _MASK32)
-            if not 0 <= index < len(branches):
-                return False, None, False, None
-            kind = branches[index]
+            raw, used, done = _read_varints(data, pos, end, INT_VARINT_BYTES)
+            index = _zigzag_vec(raw, 32)
+            ok &= done & (index >= 0) & (index < len(branches))
+            pos = pos + used
+            choice = np.where(ok, index, -1)
         else:
-            kind = branches[0]
-        value = None
-        if kind in ("long", "int", "enum"):
-            width = LONG_VARINT_BYTES if kind == "long" else INT_VARINT_BYTES
-            raw, pos = _varint(buf, pos, width)
-            if raw is None:
-                return False, None, False, None
-            value = _zigzag(raw, _MASK64 if kind == "long" else _MASK32)
-        elif kind in ("string", "bytes"):
-            raw, pos = _varint(buf, pos, INT_VARINT_BYTES)
-            if raw is None:
-                return False, None, False, None
-            size = _zigzag(raw, _MASK32)
-            if size < 0 or pos + size > len(buf):
-                return False, None, False, None
-            if kind == "string" and k == player_id_field:
-                value = buf[pos : pos + size].decode("utf-8", "replace")
-            pos += size
-        elif kind in _FIXED_WIDTH:
-            pos += _FIXED_WIDTH[kind]
-        elif kind.startswith("fixed:"):
-            pos += int(kind[6:])
-        else:
-            return False, None, False, None
-        if pos > len(buf):
-            return False, None, False, None
-        if k == event_time_field and kind == "long":
-            event_ms = value
-        if k == player_id_field:
-            pid_present = kind != "null"
-            raw_pid = value
-    return True, event_ms, pid_present, raw_pid
+            choice = np.where(ok, 0, -1)
+        for b, kind in enumerate(branches):
+            rows = np.nonzero(choice == b)[0]
+            if len(rows) == 0:
+                continue
+            p = pos[rows]
+            e = end[rows]
+            if kind in ("long", "int", "enum"):
+                width = LONG_VARINT_BYTES if kind == "long" else INT_VARINT_BYTES
+                raw, used, done = _read_varints(data, p, e, width)
+                ok[rows] &= done
+                pos[rows] = p + used
+                if k == event_time_field and kind == "long":
+                    event_ms[rows] = _zigzag_vec(raw, 64)
+                    has_ms[rows] = done
+            elif kind in ("string", "bytes"):
+                raw, used, done = _read_varints(data, p, e, INT_VARINT_BYTES)
+                size = _zigzag_vec(raw, 32)
+                good = done & (size >= 0) & (p + used + size <= e)
+                ok[rows] &= good
+                pos[rows] = p + used + np.where(good, size, 0)
+                if k == player_id_field and kind == "string":
+                    pid_start[rows] = p + used
+                    pid_len[rows] = np.where(good, size, -1)
+            elif kind in _FIXED_WIDTH:
+                pos[rows] = p + _FIXED_WIDTH[kind]
+            elif kind.startswith("fixed:"):
+                pos[rows] = p + int(kind[6:])
+            else:
+                ok[rows] = False
+            if k == player_id_field:
+                pid_present[rows] = kind != "null"
+        ok &= pos <= end
+    return ok, event_ms, has_ms & ok, pid_present & ok, pid_start, pid_len
+
+
+def _binary_buffers(values: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The bytes of a binary Arrow array as one NumPy buffer, with each row's start and end."""
+    offset_type = np.int64 if pa.types.is_large_binary(values.type) else np.int32
+    buffers = values.buffers()
+    offsets = np.frombuffer(buffers[1], dtype=offset_type)[values.offset : values.offset + len(values) + 1]
+    offsets = offsets.astype(np.int64)
+    data = np.frombuffer(buffers[2], dtype=np.uint8) if buffers[2] is not None else np.zeros(0, np.uint8)
+    return data, offsets[:-1], offsets[1:]
 
 
 def body_decoder(
@@ -112,35 +145,56 @@ def body_decoder(
     """A function of (value, schema_id) columns giving the struct :data:`BODY_SCHEMA`.
 
     ``programs`` maps schema ids to their field programs; it comes from the (small, bounded)
-    schema registry and travels with the function to the executors.
+    schema registry and travels with the function to the executors. Each Arrow batch is
+    decoded schema by schema with array operations; only player id texts become Python strings.
     """
     programs = {int(k): tuple((bool(u), tuple(b)) for u, b in v) for k, v in programs.items()}
     et_fields = dict(event_time_fields)
     pid_fields = dict(player_id_fields)
 
-    @F.pandas_udf(BODY_SCHEMA)
-    def decode_body(values: pd.Series, schema_ids: pd.Series) -> pd.DataFrame:
-        ok, ms, present, pid = [], [], [], []
-        for buf, sid in zip(values, schema_ids):
-            program = None if buf is None or pd.isna(sid) else programs.get(int(sid))
+    @F.arrow_udf(BODY_SCHEMA)
+    def decode_body(values: pa.Array, schema_ids: pa.Array) -> pa.Array:
+        data, start, end = _binary_buffers(values)
+        sids = schema_ids.to_numpy(zero_copy_only=False)
+        sid_known = ~schema_ids.is_null().to_numpy(zero_copy_only=False) & ~values.is_null().to_numpy(
+            zero_copy_only=False
+        )
+        n = len(values)
+        ok = np.zeros(n, dtype=bool)
+        ms = np.zeros(n, dtype=np.int64)
+        has_ms = np.zeros(n, dtype=bool)
+        present = np.zeros(n, dtype=bool)
+        pid_start = np.zeros(n, dtype=np.int64)
+        pid_len = np.full(n, -1, dtype=np.int64)
+        for sid in np.unique(sids[sid_known]) if sid_known.any() else ():
+            program = programs.get(int(sid))
             if program is None:
-                r = (False, None, False, None)
-            else:
-                r = walk(bytes(buf), program, et_fields.get(int(sid)), pid_fields.get(int(sid)))
-            ok.append(r[0])
-            ms.append(r[1])
-            present.append(r[2])
-            pid.append(r[3])
-        return pd.DataFrame(
-            {
-                "body_ok": ok,
-                "event_ms": pd.array(ms, dtype="Int64"),
-                "pid_present": present,
-                "raw_pid": pd.array(pid, dtype="string"),
-            }
+                continue
+            rows = np.nonzero(sid_known & (sids == sid))[0]
+            r = walk_batch(
+                data, start[rows], end[rows], program,
+                et_fields.get(int(sid)), pid_fields.get(int(sid)),
+            )
+            ok[rows], ms[rows], has_ms[rows], present[rows], pid_start[rows], pid_len[rows] = r
+        raw = data.tobytes()
+        texts = [None] * n
+        for i in np.nonzero(present & (pid_len >= 0))[0].tolist():
+            texts[i] = raw[pid_start[i] : pid_start[i] + pid_len[i]].decode("utf-8", "replace")
+        return pa.StructArray.from_arrays(
+            [
+                pa.array(ok),
+                pa.array(ms, mask=~has_ms),
+                pa.array(present),
+                pa.array(texts, type=pa.string()),
+            ],
+            names=["body_ok", "event_ms", "pid_present", "raw_pid"],
         )
 
+    # Marked nondeterministic only so that Catalyst neither copies the call into pushed-down
+    # filters nor evaluates it twice; the walk itself is a pure function of its inputs.
+    decode_once = decode_body.asNondeterministic()
+
     def apply(value: Column, schema_id: Column) -> Column:
-        return decode_body(value, schema_id)
+        return decode_once(value, schema_id)
 
     return apply
