@@ -4,7 +4,8 @@ A running total over a whole table is a window ``ORDER BY`` with no ``PARTITION
 gather all rows into a single partition for it. Here the order is cut into buckets whose bounds
 are quantiles of the leading order column, so buckets hold about the same number of rows:
 
-1. every row gets the bucket of its leading order value (a binary search over the bounds);
+1. every row gets the bucket of its leading order value (a binary search over the bounds), and
+   the bucketed rows are checkpointed, because the next two steps both read them;
 2. a window partitioned by bucket gives the running sum inside the bucket;
 3. the bucket totals (one row per bucket) get an exclusive running sum: the bucket's offset;
 4. the offset is joined back and added.
@@ -148,6 +149,11 @@ def running_aggregates(
     staged = with_buckets(df, order_by, bounds, hot) if bucketed else df
     deltas = {f"_delta_{name}": col for name, col in values.items()}
     staged = staged.withColumns(deltas)
+    if bucketed:
+        # The bucketed form reads its input twice (per-bucket sums and bucket totals). The input
+        # is checkpointed to the session's checkpoint folder first, so upstream work such as
+        # decoding runs once, and a lost executor costs a re-read rather than a recompute.
+        staged = staged.checkpoint()
     group = [*partition_by, *(BUCKET_COLUMNS if bucketed else ())]
     frame = Window.partitionBy(*group).orderBy(*order_by)
     frame = frame.rowsBetween(Window.unboundedPreceding, 0 if include_current else -1)
@@ -156,7 +162,7 @@ def running_aggregates(
         local = local.withColumns({name: F.coalesce(F.col(name), F.lit(0)) for name in values})
     if not bucketed:
         return local.drop(*deltas)
-    totals = local.groupBy(*group).agg(
+    totals = staged.groupBy(*group).agg(
         *[agg(f"_delta_{name}").alias(f"_total_{name}") for name in values]
     )
     before = Window.partitionBy(*partition_by).orderBy(*BUCKET_COLUMNS)
