@@ -138,12 +138,13 @@ def _programs(catalog: DataFrame):
     The registry is metadata with a fixed, small number of rows; its size is checked before it
     is brought to the driver and shipped with the decoding function.
     """
-    n = catalog.count()
-    if n > BROADCAST_SCHEMA_LIMIT:
-        raise ValueError(f"schema registry has {n} rows, more than {BROADCAST_SCHEMA_LIMIT}")
-    rows = catalog.select(
-        "schema_id", "decode_fields", "event_time_field", "player_id_field"
-    ).collect()
+    rows = (
+        catalog.select("schema_id", "decode_fields", "event_time_field", "player_id_field")
+        .limit(BROADCAST_SCHEMA_LIMIT + 1)
+        .collect()
+    )
+    if len(rows) > BROADCAST_SCHEMA_LIMIT:
+        raise ValueError(f"schema registry has more than {BROADCAST_SCHEMA_LIMIT} rows")
     programs = {
         r["schema_id"]: [(f["is_union"], list(f["branches"])) for f in r["decode_fields"]]
         for r in rows
@@ -253,14 +254,36 @@ def rejects_of(decoded: DataFrame, with_payload: bool = False) -> DataFrame:
     return decoded.where(F.col("reason").isNotNull()).select(*REJECT_COLUMNS, *extra)
 
 
-def decode_player_events(messages: DataFrame, schemas: DataFrame, topic: str = PLAYER_TOPIC) -> DataFrame:
+def fail_on_rejects(decoded: DataFrame) -> DataFrame:
+    """The decoded messages, failing the job at the first rejected one (strict mode)."""
+    failure = F.raise_error(
+        F.concat(
+            F.lit("rejected message: partition "),
+            F.col("partition").cast("string"),
+            F.lit(" offset "),
+            F.col("offset").cast("string"),
+            F.lit(": "),
+            F.col("reason"),
+        )
+    )
+    return decoded.where(F.when(F.col("reason").isNotNull(), failure).isNull())
+
+
+def decode_player_events(
+    messages: DataFrame,
+    schemas: DataFrame,
+    topic: str = PLAYER_TOPIC,
+    strict: bool = False,
+) -> DataFrame:
     """Typed player events from the framed Avro messages of ``topic``.
 
     Columns: ``partition``, ``offset``, ``timestamp`` (broker time), ``event_time`` (the record's
     ``eventTime``), ``event_type`` and ``player_id`` (canonical lower-case id). Messages with a
-    null player id or an unmapped record name yield nothing; malformed ones are rejects.
+    null player id or an unmapped record name yield nothing; malformed ones are rejects, which
+    fail the job when ``strict`` is set, as the original decoder did.
     """
-    return events_of(decode_messages(messages, schema_catalog(schemas), topic))
+    decoded = decode_messages(messages, schema_catalog(schemas), topic)
+    return events_of(fail_on_rejects(decoded) if strict else decoded)
 
 
 def decode_rejects(messages: DataFrame, schemas: DataFrame, topic: str = PLAYER_TOPIC) -> DataFrame:
