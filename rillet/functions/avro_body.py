@@ -137,6 +137,56 @@ def _binary_buffers(values: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarra
     return data, offsets[:-1], offsets[1:]
 
 
+def decode_bodies(
+    values: pa.Array,
+    schema_ids: pa.Array,
+    programs: Mapping[int, Program],
+    event_time_fields: Mapping[int, int | None],
+    player_id_fields: Mapping[int, int | None],
+) -> pa.StructArray:
+    """Walk one Arrow batch of framed messages; returns the struct :data:`BODY_SCHEMA`."""
+    data, start, end = _binary_buffers(values)
+    sids = schema_ids.to_numpy(zero_copy_only=False)
+    known = ~schema_ids.is_null().to_numpy(zero_copy_only=False)
+    known &= ~values.is_null().to_numpy(zero_copy_only=False)
+    n = len(values)
+    ok = np.zeros(n, dtype=bool)
+    ms = np.zeros(n, dtype=np.int64)
+    has_ms = np.zeros(n, dtype=bool)
+    present = np.zeros(n, dtype=bool)
+    pid_start = np.zeros(n, dtype=np.int64)
+    pid_len = np.full(n, -1, dtype=np.int64)
+    for sid in np.unique(sids[known]) if known.any() else ():
+        program = programs.get(int(sid))
+        if program is None:
+            continue
+        rows = np.nonzero(known & (sids == sid))[0]
+        r = walk_batch(
+            data,
+            start[rows],
+            end[rows],
+            program,
+            event_time_fields.get(int(sid)),
+            player_id_fields.get(int(sid)),
+        )
+        ok[rows], ms[rows], has_ms[rows], present[rows], pid_start[rows], pid_len[rows] = r
+    texts = [None] * n
+    with_text = np.nonzero(present & (pid_len >= 0))[0]
+    if len(with_text):
+        raw = memoryview(data)
+        for i, s, ln in zip(with_text.tolist(), pid_start[with_text].tolist(), pid_len[with_text].tolist()):
+            texts[i] = str(raw[s : s + ln], "utf-8", "replace")
+    return pa.StructArray.from_arrays(
+        [
+            pa.array(ok),
+            pa.array(ms, mask=~has_ms),
+            pa.array(present),
+            pa.array(texts, type=pa.string()),
+        ],
+        names=["body_ok", "event_ms", "pid_present", "raw_pid"],
+    )
+
+
 def body_decoder(
     programs: Mapping[int, Program],
     event_time_fields: Mapping[int, int | None],
@@ -154,41 +204,7 @@ def body_decoder(
 
     @F.arrow_udf(BODY_SCHEMA)
     def decode_body(values: pa.Array, schema_ids: pa.Array) -> pa.Array:
-        data, start, end = _binary_buffers(values)
-        sids = schema_ids.to_numpy(zero_copy_only=False)
-        sid_known = ~schema_ids.is_null().to_numpy(zero_copy_only=False) & ~values.is_null().to_numpy(
-            zero_copy_only=False
-        )
-        n = len(values)
-        ok = np.zeros(n, dtype=bool)
-        ms = np.zeros(n, dtype=np.int64)
-        has_ms = np.zeros(n, dtype=bool)
-        present = np.zeros(n, dtype=bool)
-        pid_start = np.zeros(n, dtype=np.int64)
-        pid_len = np.full(n, -1, dtype=np.int64)
-        for sid in np.unique(sids[sid_known]) if sid_known.any() else ():
-            program = programs.get(int(sid))
-            if program is None:
-                continue
-            rows = np.nonzero(sid_known & (sids == sid))[0]
-            r = walk_batch(
-                data, start[rows], end[rows], program,
-                et_fields.get(int(sid)), pid_fields.get(int(sid)),
-            )
-            ok[rows], ms[rows], has_ms[rows], present[rows], pid_start[rows], pid_len[rows] = r
-        raw = data.tobytes()
-        texts = [None] * n
-        for i in np.nonzero(present & (pid_len >= 0))[0].tolist():
-            texts[i] = raw[pid_start[i] : pid_start[i] + pid_len[i]].decode("utf-8", "replace")
-        return pa.StructArray.from_arrays(
-            [
-                pa.array(ok),
-                pa.array(ms, mask=~has_ms),
-                pa.array(present),
-                pa.array(texts, type=pa.string()),
-            ],
-            names=["body_ok", "event_ms", "pid_present", "raw_pid"],
-        )
+        return decode_bodies(values, schema_ids, programs, et_fields, pid_fields)
 
     # Marked nondeterministic only so that Catalyst neither copies the call into pushed-down
     # filters nor evaluates it twice; the walk itself is a pure function of its inputs.
