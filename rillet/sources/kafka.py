@@ -90,3 +90,31 @@ def read_topic_stream(
     for k, v in (options or {}).items():
         reader = reader.option(k, v)
     return reader.load().select(*MESSAGE_COLUMNS)
+
+
+OFFSET_COLUMNS = ("group_id", "topic", "partition", "next_offset", "committed_at")
+
+
+def next_offsets(batch: DataFrame, group: str) -> DataFrame:
+    """A consumer group's commit for the records of one batch: per partition, the offset after
+    the last record read, in the layout of the committed-offsets table."""
+    return batch.groupBy("topic", "partition").agg(
+        (F.max("offset") + 1).alias("next_offset")
+    ).select(
+        F.lit(group).alias("group_id"),
+        "topic",
+        "partition",
+        "next_offset",
+        F.current_timestamp().alias("committed_at"),
+    )
+
+
+def latest_commits(commits: DataFrame) -> DataFrame:
+    """The newest commit per (group, topic, partition) from a table of successive commits."""
+    key = ["group_id", "topic", "partition"]
+    latest = commits.groupBy(*key).agg(
+        F.max_by(F.struct("next_offset", "committed_at"), F.col("committed_at")).alias("_c")
+    )
+    return latest.select(
+        *key, F.col("_c.next_offset").alias("next_offset"), F.col("_c.committed_at").alias("committed_at")
+    )

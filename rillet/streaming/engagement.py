@@ -27,6 +27,7 @@ from rillet.plans.engagement import (
     with_rate,
 )
 from rillet.sinks.text import BATCH_COLUMN, write_batch, write_batch_hourly_text
+from rillet.sources.kafka import DEFAULT_GROUP, next_offsets
 from rillet.streaming.common import require_checkpoint, with_trigger
 from rillet.streaming.decode import decoded_stream
 
@@ -70,12 +71,17 @@ def start_engagement_stream(
     quarantine_path: str | None = None,
     available_now: bool = False,
     topic: str = decode.PLAYER_TOPIC,
+    offsets_path: str | None = None,
+    group: str = DEFAULT_GROUP,
 ) -> StreamingQuery:
     """Start the streaming engagement report.
 
     Report rows go to ``output`` (Parquet), report lines to hourly text folders under
     ``lines_path`` and rejects to ``quarantine_path``, each batch exactly once. The checkpoint
     location is required; the query checkpoints every 10 seconds unless ``available_now``.
+    With ``offsets_path``, every completed batch also records ``group``'s next offsets there, in
+    the committed-offsets layout (read the current ones with ``latest_commits``), so a fresh job
+    can start where this one stopped.
     """
     require_checkpoint(checkpoint)
     decoded = decoded_stream(messages, schemas, topic)
@@ -109,6 +115,8 @@ def start_engagement_stream(
                 "registrations bigint, online bigint",
             )
             write_batch(end, totals_path, batch_id)
+            if offsets_path:
+                write_batch(next_offsets(batch, group), offsets_path, batch_id)
             rows.unpersist()
         finally:
             batch.unpersist()
