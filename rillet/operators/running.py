@@ -19,6 +19,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
 
 from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
@@ -45,23 +46,38 @@ def _numeric(df: DataFrame, column: str) -> Column:
     return F.col(column).cast("double")
 
 
+@dataclass(frozen=True)
+class BucketPlan:
+    """How to cut an order into buckets.
+
+    ``bounds`` are strictly increasing cut points of the leading order column (no bounds: one
+    bucket), ``hot_values`` the values that fill a whole bucket on their own, and
+    ``key_threshold`` the row count above which a key of a per-key running sum is split over
+    buckets (smaller keys stay whole). At most ``max_buckets`` keys can exceed it.
+    """
+
+    bounds: tuple[float, ...] = ()
+    hot_values: tuple[float, ...] = ()
+    key_threshold: int = DEFAULT_ROWS_PER_BUCKET
+
+
 def bucket_bounds(
     stats: DataFrame,
     column: str,
     rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET,
     max_buckets: int = MAX_BUCKETS,
-) -> tuple[list[float], list[float]]:
-    """Bucket bounds for ``column`` from the rows of ``stats``, and the hot values among them.
+) -> BucketPlan:
+    """Plan buckets for ``column`` from the rows of ``stats``.
 
     ``stats`` needs only that column; it can be a cheap source with the same distribution as the
     data to bucket (for example the raw messages' timestamps rather than the decoded events).
-    Returns strictly increasing bounds (without the infinite ends) and the values that fill at
-    least one whole bucket on their own.
     """
     n = stats.count()
-    n_buckets = max(1, min(max_buckets, math.ceil(n / max(1, rows_per_bucket))))
+    rows_per_bucket = max(1, rows_per_bucket)
+    n_buckets = max(1, min(max_buckets, math.ceil(n / rows_per_bucket)))
+    key_threshold = max(rows_per_bucket, math.ceil(n / max_buckets))
     if n_buckets == 1:
-        return [], []
+        return BucketPlan(key_threshold=key_threshold)
     probabilities = [i / n_buckets for i in range(1, n_buckets)]
     values = stats.select(_numeric(stats, column).alias("_q")).approxQuantile(
         "_q", probabilities, 1.0 / (4 * n_buckets)
@@ -71,7 +87,9 @@ def bucket_bounds(
     bounds = set(values)
     for v in hot:
         bounds.update((v, v + 1.0))
-    return sorted(b for b in bounds if not math.isnan(b)), hot
+    return BucketPlan(
+        tuple(sorted(b for b in bounds if not math.isnan(b))), tuple(hot), key_threshold
+    )
 
 
 def with_buckets(
@@ -117,16 +135,15 @@ def running_sums(
     order_by: Sequence[str],
     values: Mapping[str, Column],
     partition_by: Sequence[str] = (),
-    bounds: Sequence[float] = (),
-    hot: Sequence[float] = (),
+    plan: BucketPlan | None = None,
 ) -> DataFrame:
     """Add one column per entry of ``values``: its sum over all earlier rows and this one.
 
     Rows are ordered by ``order_by`` (which must be unique within each ``partition_by`` key) and
-    summed per key. ``bounds``/``hot`` come from :func:`bucket_bounds`; with no bounds the sum is
-    a single window per key. All columns of ``df`` are kept.
+    summed per key. ``plan`` comes from :func:`bucket_bounds`; without bounds the sum is a
+    single window per key. All columns of ``df`` are kept.
     """
-    return running_aggregates(df, order_by, values, "sum", True, partition_by, bounds, hot)
+    return running_aggregates(df, order_by, values, "sum", True, partition_by, plan)
 
 
 def running_aggregates(
@@ -136,33 +153,55 @@ def running_aggregates(
     how: str = "sum",
     include_current: bool = True,
     partition_by: Sequence[str] = (),
-    bounds: Sequence[float] = (),
-    hot: Sequence[float] = (),
+    plan: BucketPlan | None = None,
 ) -> DataFrame:
     """Running ``sum`` or ``max`` of each of ``values`` in ``order_by`` order, per key.
 
     With ``include_current=False`` a row sees only the rows before it (a max over nothing is
     NULL, a sum over nothing 0). See :func:`running_sums` for the other arguments.
+
+    Per key, only keys with more than ``plan.key_threshold`` rows are split over buckets; their
+    number is bounded, so the table flagging them is broadcast, and only their bucket offsets
+    are computed and joined back.
     """
     agg = {"sum": F.sum, "max": F.max}[how]
-    bucketed = bool(bounds)
-    staged = with_buckets(df, order_by, bounds, hot) if bucketed else df
+    plan = plan or BucketPlan()
+    bucketed = bool(plan.bounds)
     deltas = {f"_delta_{name}": col for name, col in values.items()}
-    staged = staged.withColumns(deltas)
-    if bucketed:
-        # The bucketed form reads its input twice (per-bucket sums and bucket totals). The input
-        # is checkpointed to the session's checkpoint folder first, so upstream work such as
-        # decoding runs once, and a lost executor costs a re-read rather than a recompute.
-        staged = staged.checkpoint()
-    group = [*partition_by, *(BUCKET_COLUMNS if bucketed else ())]
+    if not bucketed:
+        staged = df.withColumns(deltas)
+        frame = Window.partitionBy(*partition_by).orderBy(*order_by)
+        frame = frame.rowsBetween(Window.unboundedPreceding, 0 if include_current else -1)
+        local = staged.withColumns({name: agg(f"_delta_{name}").over(frame) for name in values})
+        if how == "sum" and not include_current:
+            local = local.withColumns({n: F.coalesce(F.col(n), F.lit(0)) for n in values})
+        return local.drop(*deltas)
+
+    # The bucketed form reads its input more than once (sums per bucket, bucket totals, hot
+    # keys). The input is checkpointed to the session's checkpoint folder first, so upstream
+    # work such as decoding runs once, and a lost executor costs a re-read, not a recompute.
+    staged = with_buckets(df, order_by, plan.bounds, plan.hot_values).withColumns(deltas)
+    staged = staged.checkpoint()
+    if partition_by:
+        hot_keys = (
+            staged.groupBy(*partition_by)
+            .agg(F.count(F.lit(1)).alias("_rows"))
+            .where(F.col("_rows") > plan.key_threshold)
+            .select(*partition_by, F.lit(True).alias("_hot_key"))
+        )
+        # At most (rows / key_threshold) <= MAX_BUCKETS keys: a bounded broadcast.
+        staged = staged.join(F.broadcast(hot_keys), list(partition_by), "left")
+        split = F.coalesce(F.col("_hot_key"), F.lit(False))
+        staged = staged.withColumns(
+            {c: F.when(split, F.col(c)).otherwise(F.lit(0).cast("bigint")) for c in BUCKET_COLUMNS}
+        )
+    else:
+        split = F.lit(True)
+    group = [*partition_by, *BUCKET_COLUMNS]
     frame = Window.partitionBy(*group).orderBy(*order_by)
     frame = frame.rowsBetween(Window.unboundedPreceding, 0 if include_current else -1)
     local = staged.withColumns({name: agg(f"_delta_{name}").over(frame) for name in values})
-    if how == "sum" and not include_current:
-        local = local.withColumns({name: F.coalesce(F.col(name), F.lit(0)) for name in values})
-    if not bucketed:
-        return local.drop(*deltas)
-    totals = staged.groupBy(*group).agg(
+    totals = staged.where(split).groupBy(*group).agg(
         *[agg(f"_delta_{name}").alias(f"_total_{name}") for name in values]
     )
     before = Window.partitionBy(*partition_by).orderBy(*BUCKET_COLUMNS)
@@ -170,13 +209,17 @@ def running_aggregates(
     offsets = totals.select(
         *group, *[agg(f"_total_{name}").over(before).alias(f"_offset_{name}") for name in values]
     )
-    joined = local.join(offsets, list(group))
+    joined = local.join(offsets, list(group), "left")
     if how == "sum":
+        zero = F.lit(0)
         combined = {
-            name: F.col(name) + F.coalesce(F.col(f"_offset_{name}"), F.lit(0)) for name in values
+            name: F.coalesce(F.col(name), zero) + F.coalesce(F.col(f"_offset_{name}"), zero)
+            if not include_current
+            else F.col(name) + F.coalesce(F.col(f"_offset_{name}"), zero)
+            for name in values
         }
     else:
         combined = {name: F.greatest(F.col(name), F.col(f"_offset_{name}")) for name in values}
     return joined.withColumns(combined).drop(
-        *deltas, *[f"_offset_{name}" for name in values], *BUCKET_COLUMNS
+        *deltas, *[f"_offset_{name}" for name in values], *BUCKET_COLUMNS, "_hot_key"
     )

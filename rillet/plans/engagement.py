@@ -53,7 +53,7 @@ def running_counts(
     running sum over many tasks. Counts are kept per ``partition_by`` key when given.
     """
     stats = (order_stats if order_stats is not None else events).select("timestamp")
-    bounds, hot = bucket_bounds(stats, "timestamp", rows_per_bucket)
+    plan = bucket_bounds(stats, "timestamp", rows_per_bucket)
     return running_sums(
         events,
         ARRIVAL_ORDER,
@@ -62,8 +62,7 @@ def running_counts(
             "online": online_delta(F.col("event_type")),
         },
         partition_by=partition_by,
-        bounds=bounds,
-        hot=hot,
+        plan=plan,
     )
 
 

@@ -105,15 +105,14 @@ def late_events(
     offset, event_time, watermark, closed_windows``; only events with a closed window.
     """
     stats = (order_stats if order_stats is not None else events).select("timestamp")
-    bounds, hot = bucket_bounds(stats, "timestamp", rows_per_bucket)
+    plan = bucket_bounds(stats, "timestamp", rows_per_bucket)
     seen = running_aggregates(
         events,
         ARRIVAL_ORDER,
         {"_max_before": F.unix_millis("event_time")},
         how="max",
         include_current=False,
-        bounds=bounds,
-        hot=hot,
+        plan=plan,
     )
     per_event = length_ms // slide_ms
     watermark_ms = F.col("_max_before") - delay_ms

@@ -25,10 +25,8 @@ def valid_values(keyed_values: DataFrame) -> DataFrame:
 
 def with_place(values: DataFrame, rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET) -> DataFrame:
     """Add ``place``: 1 for a key's first value in ``seq`` order, 2 for the next, ..."""
-    bounds, hot = bucket_bounds(values.select("seq"), "seq", rows_per_bucket)
-    return running_sums(
-        values, ("seq",), {"place": F.lit(1)}, partition_by=("key",), bounds=bounds, hot=hot
-    )
+    plan = bucket_bounds(values.select("seq"), "seq", rows_per_bucket)
+    return running_sums(values, ("seq",), {"place": F.lit(1)}, partition_by=("key",), plan=plan)
 
 
 def pairwise_average_job(

@@ -94,12 +94,12 @@ def test_hot_timestamp_is_split_and_order_kept(spark):
         ts = base + dt.timedelta(seconds=100) if i % 3 == 0 else base + dt.timedelta(seconds=i)
         rows.append((i % 4, i, ts, (i * 7) % 5 - 2))
     df = spark.createDataFrame(rows, "partition int, offset bigint, timestamp timestamp, v int")
-    bounds, hot = bucket_bounds(df, "timestamp", rows_per_bucket=50)
-    assert hot
+    plan = bucket_bounds(df, "timestamp", rows_per_bucket=50)
+    assert plan.hot_values
     got = {
         r["offset"]: r["total"]
         for r in running_sums(
-            df, ("timestamp", "partition", "offset"), {"total": F.col("v")}, bounds=bounds, hot=hot
+            df, ("timestamp", "partition", "offset"), {"total": F.col("v")}, plan=plan
         ).collect()
     }
     total = 0
@@ -108,13 +108,13 @@ def test_hot_timestamp_is_split_and_order_kept(spark):
         assert got[o] == total
 
 
-def test_player_running_online_per_player(spark, sf001, events_sorted):
+@pytest.mark.parametrize("rows_per_bucket", [10**9, 300])
+def test_player_running_online_per_player(spark, sf001, events_sorted, rows_per_bucket):
+    """With small buckets the busiest players are split over buckets; counts stay exact."""
     messages, schemas = _tables(spark, sf001)
     events = decode.decode_player_events(messages, schemas)
-    got = {
-        (r["partition"], r["offset"]): (r["registrations"], r["online"])
-        for r in engagement.player_running_online(events, messages, rows_per_bucket=2000).collect()
-    }
+    per_player = engagement.player_running_online(events, messages, rows_per_bucket=rows_per_bucket)
+    got = {(r["partition"], r["offset"]): (r["registrations"], r["online"]) for r in per_player.collect()}
     state = {}
     for r in events_sorted:
         regs, online = state.get(r["player_id"], (0, 0))
