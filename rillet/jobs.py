@@ -129,3 +129,7 @@ def pairwise_average_job(spark: SparkSession, folder: str) -> DataFrame:
 
 def count_window_pending(spark: SparkSession, folder: str) -> DataFrame:
     return pairs.count_window_pending(read_table(spark, folder, "keyed_values"))
+
+
+def consumer_lag(spark: SparkSession, folder: str) -> DataFrame:
+    return kafka.consumer_lag(_messages(spark, folder), read_table(spark, folder, "consumer_offsets"))

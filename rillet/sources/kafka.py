@@ -118,3 +118,34 @@ def latest_commits(commits: DataFrame) -> DataFrame:
     return latest.select(
         *key, F.col("_c.next_offset").alias("next_offset"), F.col("_c.committed_at").alias("committed_at")
     )
+
+
+def consumer_lag(
+    messages: DataFrame, consumer_offsets: DataFrame, topic: str = "game.server.events.v1"
+) -> DataFrame:
+    """Per consumer group and committed partition of ``topic``: how far the group is behind.
+
+    ``end_offset`` is the offset after the partition's last record and ``lag`` is
+    ``end_offset - next_offset`` (Kafka's consumer lag, gaps included), 0 when the commit is at
+    or past the end. The per-partition end is an aggregate combined inside each task; the
+    commits it is joined with are one row per group and partition.
+    """
+    ends = (
+        messages.where(F.col("topic") == topic)
+        .groupBy("partition")
+        .agg((F.max("offset") + 1).alias("end_offset"))
+    )
+    commits = (
+        consumer_offsets.where(F.col("topic") == topic)
+        .groupBy("group_id", "partition")
+        .agg(F.max("next_offset").alias("next_offset"))
+    )
+    joined = commits.join(ends, "partition", "left")
+    end = F.coalesce(F.col("end_offset"), F.lit(0))
+    return joined.select(
+        "group_id",
+        "partition",
+        "next_offset",
+        end.alias("end_offset"),
+        F.greatest(end - F.col("next_offset"), F.lit(0)).alias("lag"),
+    )
