@@ -41,3 +41,26 @@ def start_decode_stream(
         "checkpointLocation", require_checkpoint(checkpoint)
     )
     return with_trigger(writer, available_now).start()
+
+
+def start_quarantine_stream(
+    messages: DataFrame,
+    schemas: DataFrame,
+    quarantine_path: str,
+    checkpoint: str,
+    available_now: bool = False,
+    topic: str = decode.PLAYER_TOPIC,
+) -> StreamingQuery:
+    """Append the rejected messages of the stream (raw key and value, reason) exactly once.
+
+    Runs beside a windowed job on the same source, which keeps only the events.
+    """
+    decoded = decoded_stream(messages, schemas, topic)
+    rejects = decode.rejects_of(decoded, with_payload=True)
+    writer = (
+        rejects.writeStream.format("parquet")
+        .outputMode("append")
+        .option("path", quarantine_path)
+        .option("checkpointLocation", require_checkpoint(checkpoint))
+    )
+    return with_trigger(writer, available_now).start()

@@ -192,3 +192,26 @@ def pairwise_averages(values):
         avg = abs(total) // 2 * (1 if total >= 0 else -1)
         out.append((i // 2, avg))
     return out
+
+
+def avro_long(v):
+    """Zig-zag varint bytes of a long (test encoder)."""
+    z = ((v << 1) ^ (v >> 63)) & ((1 << 64) - 1)
+    out = bytearray()
+    while True:
+        b = z & 0x7F
+        z >>= 7
+        out.append(b | (0x80 if z else 0))
+        if not z:
+            return bytes(out)
+
+
+def frame(schema_id, event_ms, player_id):
+    """A framed record of the (eventTime long, playerId [null, string]) layout."""
+    body = avro_long(event_ms)
+    if player_id is None:
+        body += avro_long(0)
+    else:
+        raw = player_id.encode()
+        body += avro_long(1) + avro_long(len(raw)) + raw
+    return bytes([0]) + schema_id.to_bytes(4, "big") + body
