@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -12,6 +12,24 @@ from rillet.sinks.text import BATCH_COLUMN, write_batch
 from rillet.streaming.common import require_checkpoint, with_trigger
 
 
+def read_line_stream(spark: SparkSession, folder: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Lines of the text files arriving in ``folder`` as a stream, stamped with their arrival.
+
+    Files are split at LF; one trailing CR is removed from each line. ``arrival_time`` is the
+    processing time of the micro-batch that read the line (one value per batch).
+    """
+    reader = spark.readStream.option("lineSep", "\n")
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    lines = reader.text(folder)
+    return with_arrival_time(lines.select(strip_one_cr(F.col("value")).alias("line")))
+
+
+def with_arrival_time(lines: DataFrame) -> DataFrame:
+    """Stamp live lines with the processing time as ``arrival_time``."""
+    return lines.withColumn("arrival_time", F.current_timestamp())
+
+
 def windowed_word_count_stream(arrived: DataFrame, window: str = words.WINDOW) -> DataFrame:
     """Tumbling-window word counts with arrival time as the clock.
 
@@ -22,22 +40,34 @@ def windowed_word_count_stream(arrived: DataFrame, window: str = words.WINDOW) -
 
 
 def start_windowed_word_count(
-    arrived: DataFrame, output: str, checkpoint: str, available_now: bool = False
+    arrived: DataFrame,
+    output: str,
+    checkpoint: str,
+    available_now: bool = False,
+    lines_path: str | None = None,
 ) -> StreamingQuery:
-    """Write the windowed report through one writer to one output.
+    """Write the windowed report rows (Parquet) and lines (text) through one writer each.
 
-    The first batch of a fresh query replaces whatever an earlier run left in ``output``;
+    The first batch of a fresh query replaces whatever an earlier run left in the outputs;
     every batch then lands in its own partition, so a replayed batch replaces its first attempt.
     """
     result = windowed_word_count_stream(arrived)
 
     def write(batch: DataFrame, batch_id: int) -> None:
         rows = batch.repartition(1).withColumn(BATCH_COLUMN, F.lit(batch_id).cast("bigint"))
-        writer = rows.write.partitionBy(BATCH_COLUMN)
-        if batch_id == 0:
-            writer.mode("overwrite").parquet(output)
-        else:
-            writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(output)
+        rows.persist()
+        try:
+            targets = [(rows, output, "parquet")]
+            if lines_path:
+                targets.append((rows.select("line", BATCH_COLUMN), lines_path, "text"))
+            for df, path, fmt in targets:
+                writer = df.write.partitionBy(BATCH_COLUMN).format(fmt)
+                if batch_id == 0:
+                    writer.mode("overwrite").save(path)
+                else:
+                    writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").save(path)
+        finally:
+            rows.unpersist()
 
     writer = (
         result.writeStream.outputMode("append")

@@ -139,3 +139,19 @@ def test_watermark_applies_one_batch_later(spark, scratch):
     with_a, dropped = _late_case(spark, scratch, [14, 1, 500])
     assert with_a == [-15, -10, -5, 0]
     assert dropped == 0
+
+
+def test_line_stream_reads_arriving_files(spark, scratch):
+    from rillet.streaming.words import read_line_stream
+
+    inp = os.path.join(scratch, "in")
+    os.makedirs(inp)
+    with open(os.path.join(inp, "a.txt"), "wb") as f:
+        f.write(b"sam said something\r\nsomething else happened\n")
+    lines = read_line_stream(spark, inp)
+    q = lines.writeStream.format("memory").queryName("arrived_lines_probe").start()
+    q.processAllAvailable()
+    q.stop()
+    got = spark.sql("SELECT line, arrival_time FROM arrived_lines_probe").collect()
+    assert sorted(r["line"] for r in got) == ["sam said something", "something else happened"]
+    assert all(r["arrival_time"] is not None for r in got)
