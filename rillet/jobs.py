@@ -133,3 +133,7 @@ def count_window_pending(spark: SparkSession, folder: str) -> DataFrame:
 
 def consumer_lag(spark: SparkSession, folder: str) -> DataFrame:
     return kafka.consumer_lag(_messages(spark, folder), read_table(spark, folder, "consumer_offsets"))
+
+
+def event_time_skew(spark: SparkSession, folder: str) -> DataFrame:
+    return offline.event_time_skew(player_events(spark, folder))

@@ -129,3 +129,22 @@ def late_events(
         closed.cast("int").alias("closed_windows"),
     )
     return out.where(F.col("closed_windows") >= 1)
+
+
+def event_time_skew(events: DataFrame, delay_ms: int = 2000) -> DataFrame:
+    """Per Kafka partition: how event times sit against broker times, to size the watermark.
+
+    ``ahead`` counts events whose event time is after their broker time (producer clock skew),
+    ``behind_over_delay`` those more than ``delay_ms`` before it; ``max_ahead_ms`` and
+    ``max_behind_ms`` are the largest gaps each way (0 when none). A grouped aggregate over the
+    decoded events, combined inside each task before the shuffle.
+    """
+    gap = F.unix_millis("timestamp") - F.unix_millis("event_time")
+    per_partition = events.groupBy("partition").agg(
+        F.count(F.lit(1)).alias("events"),
+        F.count_if(gap < 0).alias("ahead"),
+        F.count_if(gap > delay_ms).alias("behind_over_delay"),
+        F.coalesce(F.max(F.when(gap < 0, -gap)), F.lit(0)).alias("max_ahead_ms"),
+        F.coalesce(F.max(F.when(gap > 0, gap)), F.lit(0)).alias("max_behind_ms"),
+    )
+    return per_partition

@@ -1,8 +1,9 @@
 """Batch jobs that write their results: tables, quarantine and report lines.
 
 Each ``run_*`` function reads its tables from ``folder`` and writes to the given paths. Tables are
-Parquet; report lines are UTF-8 text. Outputs are replaced, so running a job again gives the same
-files.
+Parquet; report lines are UTF-8 text. By default a run refuses to write over existing output;
+pass ``mode="overwrite"`` to replace it. The windowed word count always replaces its single text
+output, which is what that report is for.
 """
 
 from __future__ import annotations
@@ -16,7 +17,12 @@ from rillet.sources.tables import read_table
 
 
 def run_decode(
-    spark: SparkSession, folder: str, events_path: str, quarantine_path: str, strict: bool = False
+    spark: SparkSession,
+    folder: str,
+    events_path: str,
+    quarantine_path: str,
+    strict: bool = False,
+    mode: str = "errorifexists",
 ) -> None:
     """Write the events table and the quarantine (rejects with raw key, value and reason).
 
@@ -28,14 +34,19 @@ def run_decode(
         decoded = decode.fail_on_rejects(decoded)
     decoded = decoded.persist()
     try:
-        decode.events_of(decoded).write.mode("overwrite").parquet(events_path)
-        decode.rejects_of(decoded, with_payload=True).write.mode("overwrite").parquet(quarantine_path)
+        decode.events_of(decoded).write.mode(mode).parquet(events_path)
+        decode.rejects_of(decoded, with_payload=True).write.mode(mode).parquet(quarantine_path)
     finally:
         decoded.unpersist()
 
 
 def run_engagement(
-    spark: SparkSession, folder: str, output: str, lines_path: str, quarantine_path: str
+    spark: SparkSession,
+    folder: str,
+    output: str,
+    lines_path: str,
+    quarantine_path: str,
+    mode: str = "errorifexists",
 ) -> None:
     """Write the engagement report rows, its lines in hourly folders and the quarantine."""
     messages = read_table(spark, folder, "player_messages")
@@ -45,25 +56,27 @@ def run_engagement(
         "key", "value", *decode.EVENT_COLUMNS, "schema_id", "reason", "outcome"
     ).persist()
     try:
-        decode.rejects_of(decoded, with_payload=True).write.mode("overwrite").parquet(quarantine_path)
+        decode.rejects_of(decoded, with_payload=True).write.mode(mode).parquet(quarantine_path)
         stats = messages.where(F.col("topic") == decode.PLAYER_TOPIC)
         rows = engagement.engagement_report(decode.events_of(decoded), stats).persist()
-        rows.drop("timestamp").write.mode("overwrite").parquet(output)
-        write_hourly_text(rows, lines_path, "timestamp", mode="overwrite")
+        rows.drop("timestamp").write.mode(mode).parquet(output)
+        write_hourly_text(rows, lines_path, "timestamp", mode=mode)
         rows.unpersist()
     finally:
         decoded.unpersist()
 
 
-def run_offline_count(spark: SparkSession, folder: str, output: str, lines_path: str) -> None:
+def run_offline_count(
+    spark: SparkSession, folder: str, output: str, lines_path: str, mode: str = "errorifexists"
+) -> None:
     """Write the chained offline counts and their lines in hourly folders of window start."""
     messages = read_table(spark, folder, "player_messages")
     events = decode.decode_player_events(messages, read_table(spark, folder, "avro_schemas"))
     rows = offline.offline_count_job(events).persist()
     try:
-        rows.write.mode("overwrite").parquet(output)
+        rows.write.mode(mode).parquet(output)
         timed = rows.withColumn("_start", F.timestamp_millis("window_start_ms"))
-        write_hourly_text(timed, lines_path, "_start", mode="overwrite")
+        write_hourly_text(timed, lines_path, "_start", mode=mode)
     finally:
         rows.unpersist()
 
@@ -73,6 +86,8 @@ def run_windowed_word_count(spark: SparkSession, folder: str, lines_path: str) -
     write_single_text(words.windowed_word_count(read_table(spark, folder, "arrived_lines")), lines_path)
 
 
-def run_word_count(spark: SparkSession, folder: str, output: str) -> None:
+def run_word_count(
+    spark: SparkSession, folder: str, output: str, mode: str = "errorifexists"
+) -> None:
     """Write the ``word, n`` rows of every word over the text files."""
-    words.word_count_job(read_table(spark, folder, "text_files")).write.mode("overwrite").parquet(output)
+    words.word_count_job(read_table(spark, folder, "text_files")).write.mode(mode).parquet(output)

@@ -98,3 +98,21 @@ def test_late_events_match_loop(spark, sf001):
             for r in offline.late_events(events, m, rows_per_bucket=rows_per_bucket).collect()
         }
         assert got == want
+
+
+def test_event_time_skew_matches_loop(spark, sf001):
+    m = spark.read.parquet(os.path.join(sf001, "player_messages.parquet"))
+    s = spark.read.parquet(os.path.join(sf001, "avro_schemas.parquet"))
+    events = decode.decode_player_events(m, s)
+    want = {}
+    for r in events.collect():
+        gap = int(r["timestamp"].timestamp() * 1000) - int(r["event_time"].timestamp() * 1000)
+        e, a, b, ma, mb = want.get(r["partition"], (0, 0, 0, 0, 0))
+        want[r["partition"]] = (
+            e + 1, a + (gap < 0), b + (gap > 2000), max(ma, -gap if gap < 0 else 0), max(mb, gap if gap > 0 else 0)
+        )
+    got = {
+        r["partition"]: (r["events"], r["ahead"], r["behind_over_delay"], r["max_ahead_ms"], r["max_behind_ms"])
+        for r in offline.event_time_skew(events).collect()
+    }
+    assert got == want
