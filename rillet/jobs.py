@@ -57,10 +57,7 @@ def observed_counters(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def hourly_engagement_snapshot(spark: SparkSession, folder: str) -> DataFrame:
-    messages = _messages(spark, folder)
-    events = decode.decode_player_events(messages, _schemas(spark, folder))
-    stats = messages.where(F.col("topic") == decode.PLAYER_TOPIC)
-    return engagement.hourly_engagement_snapshot(engagement.engagement_report(events, stats))
+    return engagement.hourly_engagement_snapshot(player_events(spark, folder))
 
 
 def player_running_online(spark: SparkSession, folder: str) -> DataFrame:

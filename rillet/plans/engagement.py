@@ -8,7 +8,7 @@ Events count as they come: players are not deduplicated and ``online`` may go ne
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rillet.functions import report
@@ -108,27 +108,29 @@ def observed_counters(events: DataFrame) -> DataFrame:
     )
 
 
-def hourly_engagement_snapshot(report_rows: DataFrame) -> DataFrame:
+def hourly_engagement_snapshot(events: DataFrame) -> DataFrame:
     """The running counts as they stand at the end of each hour of broker time.
 
-    ``report_rows`` are engagement report rows that still carry ``timestamp``. One row per hour
-    with events: ``hour_start``, ``events`` in the hour, and ``registrations``, ``online`` and
-    ``rate_pct`` of the hour's last event in arrival order.
+    One row per hour with events: ``hour_start``, ``events`` in the hour, and the
+    ``registrations``, ``online`` and ``rate_pct`` after the hour's last event in arrival order.
+    Arrival order starts with the broker time, so the counts at the end of an hour are the
+    sums over every hour up to it: an hourly aggregate (combined inside each task before the
+    shuffle) and a running sum over one row per hour; no per-event ordering is needed.
     """
-    hour = F.date_trunc("hour", F.col("timestamp")).alias("hour_start")
-    last = F.max_by(
-        F.struct("registrations", "online", "rate_pct"),
-        F.struct(*[F.col(c) for c in ARRIVAL_ORDER]),
+    hourly = events.groupBy(F.date_trunc("hour", F.col("timestamp")).alias("hour_start")).agg(
+        F.count(F.lit(1)).alias("events"),
+        F.sum(registration_delta(F.col("event_type"))).alias("_regs"),
+        F.sum(online_delta(F.col("event_type"))).alias("_online"),
     )
-    hourly = report_rows.groupBy(hour).agg(
-        F.count(F.lit(1)).alias("events"), last.alias("_last")
-    )
-    return hourly.select(
+    upto = Window.orderBy("hour_start").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    totals = hourly.select(
         "hour_start",
         "events",
-        F.col("_last.registrations").alias("registrations"),
-        F.col("_last.online").alias("online"),
-        F.col("_last.rate_pct").alias("rate_pct"),
+        F.sum("_regs").over(upto).alias("registrations"),
+        F.sum("_online").over(upto).alias("online"),
+    )
+    return totals.withColumn(
+        "rate_pct", report.engagement_rate(F.col("registrations"), F.col("online"))
     )
 
 

@@ -122,3 +122,20 @@ def test_player_running_online_per_player(spark, sf001, events_sorted, rows_per_
         online += {"ONLINE": 1, "OFFLINE": -1}.get(r["event_type"], 0)
         state[r["player_id"]] = (regs, online)
         assert got[(r["partition"], r["offset"])] == (regs, online)
+
+
+def test_hourly_snapshot_is_the_last_report_row_of_each_hour(spark, sf001):
+    messages, schemas = _tables(spark, sf001)
+    events = decode.decode_player_events(messages, schemas)
+    rows = engagement.engagement_report(events, messages).collect()
+    last = {}
+    count = {}
+    for r in sorted(rows, key=lambda r: (r["timestamp"], r["partition"], r["offset"])):
+        h = r["timestamp"].replace(minute=0, second=0, microsecond=0)
+        last[h] = (r["registrations"], r["online"], r["rate_pct"])
+        count[h] = count.get(h, 0) + 1
+    got = {
+        r["hour_start"]: (r["events"], r["registrations"], r["online"], r["rate_pct"])
+        for r in engagement.hourly_engagement_snapshot(events).collect()
+    }
+    assert got == {h: (count[h], *last[h]) for h in last}
