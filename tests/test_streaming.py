@@ -155,3 +155,28 @@ def test_line_stream_reads_arriving_files(spark, scratch):
     got = spark.sql("SELECT line, arrival_time FROM arrived_lines_probe").collect()
     assert sorted(r["line"] for r in got) == ["sam said something", "something else happened"]
     assert all(r["arrival_time"] is not None for r in got)
+
+
+LINES = "arrival_time timestamp, line string"
+
+
+def test_ingest_and_word_totals_resume_without_loss_or_double_counting(spark, scratch):
+    from rillet.streaming.words import latest_totals, start_line_ingest, start_word_totals
+
+    t = [BASE + dt.timedelta(seconds=s) for s in range(6)]
+    first = [(t[0], "a b\r"), (t[1], "a b\r"), (t[2], " a")]
+    second = [(t[3], "   "), (t[4], ""), (t[5], "b a")]
+    inp = os.path.join(scratch, "in")
+    landed, totals = os.path.join(scratch, "landed"), os.path.join(scratch, "totals")
+    for i, rows in enumerate((first, second)):
+        spark.createDataFrame(rows, LINES).coalesce(1).write.parquet(os.path.join(inp, f"chunk-{i:04d}"))
+        for start, out in ((start_line_ingest, landed), (start_word_totals, totals)):
+            q = start(_stream(spark, inp, LINES), out, os.path.join(scratch, f"ckpt-{start.__name__}"), available_now=True)
+            q.awaitTermination()
+    got_lines = sorted((r["arrival_time"], r["line"]) for r in spark.read.parquet(landed).collect())
+    want_lines = sorted(
+        (a.replace(tzinfo=None), l[:-1] if l.endswith("\r") else l) for a, l in first + second
+    )
+    assert got_lines == want_lines
+    got = {r["word"]: r["n"] for r in latest_totals(spark.read.parquet(totals)).collect()}
+    assert got == {"a": 4, "b": 3, "": 2}
