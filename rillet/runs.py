@@ -26,7 +26,8 @@ def run_decode(
 ) -> None:
     """Write the events table and the quarantine (rejects with raw key, value and reason).
 
-    With ``strict`` the job fails at the first reject instead, writing nothing.
+    Events are partitioned by the ``day`` of their broker time, so jobs over a time range read
+    only the days they need. With ``strict`` the job fails at the first reject instead.
     """
     messages = read_table(spark, folder, "player_messages")
     decoded = decode.decode_messages(messages, decode.schema_catalog(read_table(spark, folder, "avro_schemas")))
@@ -34,7 +35,8 @@ def run_decode(
         decoded = decode.fail_on_rejects(decoded)
     decoded = decoded.persist()
     try:
-        decode.events_of(decoded).write.mode(mode).parquet(events_path)
+        events = decode.events_of(decoded).withColumn("day", F.to_date("timestamp"))
+        events.write.mode(mode).partitionBy("day").parquet(events_path)
         decode.rejects_of(decoded, with_payload=True).write.mode(mode).parquet(quarantine_path)
     finally:
         decoded.unpersist()

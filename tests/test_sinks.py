@@ -50,3 +50,12 @@ def test_batch_write_is_idempotent(spark, scratch):
 def test_strict_decode_fails_on_rejects(spark, sf001, scratch):
     with pytest.raises((PySparkException, Py4JJavaError)):
         runs.run_decode(spark, sf001, os.path.join(scratch, "e"), os.path.join(scratch, "q"), strict=True)
+
+
+def test_events_table_is_partitioned_by_day(spark, sf001, scratch):
+    events_path, q = os.path.join(scratch, "events"), os.path.join(scratch, "q")
+    runs.run_decode(spark, sf001, events_path, q)
+    days = [d for d in os.listdir(events_path) if d.startswith("day=")]
+    assert len(days) >= 7
+    back = spark.read.parquet(events_path)
+    assert back.count() == jobs.decode_player_events(spark, sf001).count()
