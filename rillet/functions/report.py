@@ -1,7 +1,7 @@
-"""Report lines in the layouts of the original jobs, built with ``format_string``.
+"""Report lines of the jobs, built with ``format_string``.
 
 ``format_string`` uses Java's formatter, so ``%.2f`` rounds half away from zero from the shortest
-decimal form of the double, exactly as the original jobs printed it.
+decimal form of the double, as Java prints it.
 """
 
 from __future__ import annotations
@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# The three line layouts of the original jobs.
+# The three report line layouts.
 ENGAGEMENT_LINE = "Number of registered players: %d; Online players: %d; Rate of online users: %s"
 OFFLINE_WINDOW_LINE = "Window: [TimeWindow{start=%d, end=%d}]; Number of people without offline event: %d"
 WORD_WINDOW_LINE = "Word: %s; Window: %d - %d; count: %d"

@@ -1,4 +1,4 @@
-"""Line and word splitting with the original word counts' rules.
+"""Line and word splitting shared by all word counts.
 
 Lines end at LF; one CR right before the LF (or at the end of the last line) is removed, any
 other CR stays. Words are the pieces between single U+0020 spaces: leading and inner empty pieces

@@ -14,8 +14,8 @@ Each message of the topic gets exactly one outcome:
   ``unknown_schema``, ``bad_body``, ``missing_event_time``, ``bad_player_id``;
 * ``null_player_id`` or ``unmapped_name`` when it is dropped silently.
 
-All checks come before routing by record name, as in the original job: an unrelated record with a
-malformed player id is a reject, not a silent drop.
+All checks come before routing by record name: an unrelated record with a malformed player id is
+a reject, not a silent drop.
 """
 
 from __future__ import annotations
@@ -280,7 +280,7 @@ def decode_player_events(
     Columns: ``partition``, ``offset``, ``timestamp`` (broker time), ``event_time`` (the record's
     ``eventTime``), ``event_type`` and ``player_id`` (canonical lower-case id). Messages with a
     null player id or an unmapped record name yield nothing; malformed ones are rejects, which
-    fail the job when ``strict`` is set, as the original decoder did.
+    fail the job when ``strict`` is set.
     """
     decoded = decode_messages(messages, schema_catalog(schemas), topic)
     return events_of(fail_on_rejects(decoded) if strict else decoded)

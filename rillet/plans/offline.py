@@ -4,9 +4,9 @@ Windows are ``[s, s + length)`` for every ``s`` that is a multiple of ``slide``
 so with 20 s every 5 s each event lies in four windows. Events are placed by ``event_time``;
 arrival order plays no part.
 
-Two readings of the original report are offered:
+Two readings of the offline report are offered:
 
-* :func:`offline_count_job` reproduces the job as written: per player and window one marker if
+* :func:`offline_count_job` is the report as defined: per player and window one marker if
   the player had an ``OFFLINE`` event there, timed at the window's end minus 1 ms, then the
   markers counted per window of the same kind (so one offline event gives 1, 2, 3, 4, 3, 2, 1);
 * :func:`players_with_and_without_offline` counts what the report's label intends: per window,
@@ -41,7 +41,7 @@ def offline_markers(events: DataFrame, length: str = LENGTH, slide: str = SLIDE)
     """One row per (player, window) where the player has at least one ``OFFLINE`` event.
 
     Every event takes part in the grouping (not only offline ones), so on a stream every event
-    moves the watermark, as in the original job. ``marker_time`` is the window end minus 1 ms.
+    moves the watermark. ``marker_time`` is the window end minus 1 ms.
     """
     per_player = events.groupBy("player_id", F.window("event_time", length, slide).alias("window")).agg(
         F.bool_or(F.col("event_type") == "OFFLINE").alias("_offline")
@@ -71,7 +71,7 @@ def with_offline_line(counted: DataFrame) -> DataFrame:
 
 
 def offline_count_job(events: DataFrame, length: str = LENGTH, slide: str = SLIDE) -> DataFrame:
-    """``window_start_ms, window_end_ms, n, line``: the chained count as originally written."""
+    """``window_start_ms, window_end_ms, n, line``: the chained marker count per window."""
     return count_markers(offline_markers(events, length, slide), length, slide)
 
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql.streaming import DataStreamWriter
 
-# The original jobs checkpoint every 10 seconds.
+# Streaming jobs checkpoint every 10 seconds unless run until the available input is consumed.
 CHECKPOINT_INTERVAL = "10 seconds"
 
 

@@ -128,8 +128,8 @@ def start_engagement_stream(
 class CounterTotals(StreamingQueryListener):
     """Adds up the per-batch ``engagement_counters`` of running queries.
 
-    Like the original job's counters these live in the application, not in the checkpoint:
-    after a restart they count from zero again (the report's own totals do carry on).
+    The counters live in the application, not in the checkpoint: after a restart they count
+    from zero again (the report's own totals do carry on).
     """
 
     def __init__(self) -> None:
