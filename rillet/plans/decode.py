@@ -184,7 +184,9 @@ def decode_messages(
         }
     )
     joined = framed.join(F.broadcast(slim), framed["schema_id"] == slim["_sid"], "left")
-    walked = joined.withColumn("_body", walk_body(F.col("value"), F.col("schema_id")))
+    # Only framed messages of a known schema travel to the body walker.
+    walkable = F.when(F.col("_frame_ok") & F.col("_sid").isNotNull(), F.col("value"))
+    walked = joined.withColumn("_body", walk_body(walkable, F.col("schema_id")))
     decoded = walked.withColumns(
         {
             "_body_ok": F.col("_body.body_ok"),

@@ -117,7 +117,9 @@ def hourly_engagement_snapshot(events: DataFrame) -> DataFrame:
     sums over every hour up to it: an hourly aggregate (combined inside each task before the
     shuffle) and a running sum over one row per hour; no per-event ordering is needed.
     """
-    hourly = events.groupBy(F.date_trunc("hour", F.col("timestamp")).alias("hour_start")).agg(
+    # Hours of UTC, from epoch seconds, whatever the session time zone.
+    hour_start = F.timestamp_seconds(F.floor(F.unix_seconds("timestamp") / 3600) * 3600)
+    hourly = events.groupBy(hour_start.alias("hour_start")).agg(
         F.count(F.lit(1)).alias("events"),
         F.sum(registration_delta(F.col("event_type"))).alias("_regs"),
         F.sum(online_delta(F.col("event_type"))).alias("_online"),

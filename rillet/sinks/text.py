@@ -7,16 +7,20 @@ output holds every batch exactly once. Readers see the table through :func:`read
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 HOUR_FOLDER_FORMAT = "yyyy-MM-dd--HH"
 BATCH_COLUMN = "batch_id"
 
 
-def hour_folder(ts) -> F.Column:
-    """Hourly folder name of a timestamp, e.g. ``2026-02-02--13``."""
-    return F.date_format(ts, HOUR_FOLDER_FORMAT)
+def hour_folder(ts: Column) -> Column:
+    """Hourly folder name of a timestamp in UTC, e.g. ``2026-02-02--13``.
+
+    ``date_format`` renders in the session time zone, so the instant is first shifted by the
+    session zone's offset; the rendered wall clock is then the UTC one.
+    """
+    return F.date_format(F.to_utc_timestamp(ts, F.current_timezone()), HOUR_FOLDER_FORMAT)
 
 
 def write_hourly_text(lines: DataFrame, path: str, time_col: str, mode: str = "append") -> None:

@@ -137,3 +137,17 @@ def test_summary_and_normalization_match_plain_decoder(spark, sf001, expected):
     for k, r in rows.items():
         assert r["player_id"] == bf.normalize_id(k)
         assert r["valid"] == (bf.normalize_id(k) is not None)
+
+
+def test_starting_offsets_option(spark, sf001):
+    import json
+
+    from rillet.sources.kafka import starting_offsets_json
+
+    offsets = spark.read.parquet(os.path.join(sf001, "consumer_offsets.parquet"))
+    got = json.loads(starting_offsets_json(offsets))
+    want = {
+        str(r["partition"]): r["next_offset"]
+        for r in offsets.where("group_id = 'engagement-rate-job' AND topic = 'game.server.events.v1'").collect()
+    }
+    assert got == {"game.server.events.v1": want}

@@ -59,3 +59,20 @@ def test_events_table_is_partitioned_by_day(spark, sf001, scratch):
     assert len(days) >= 7
     back = spark.read.parquet(events_path)
     assert back.count() == jobs.decode_player_events(spark, sf001).count()
+
+
+def test_hour_folders_are_utc_whatever_the_session_zone(spark):
+    import datetime as dt
+
+    from rillet.sinks.text import hour_folder
+
+    df = spark.createDataFrame(
+        [(dt.datetime(2026, 2, 2, 13, 30, tzinfo=dt.timezone.utc),)], "ts timestamp"
+    )
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        for tz in ("UTC", "Asia/Kolkata", "America/New_York"):
+            spark.conf.set("spark.sql.session.timeZone", tz)
+            assert df.select(hour_folder(df["ts"]).alias("h")).first()["h"] == "2026-02-02--13"
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
