@@ -139,3 +139,24 @@ def test_hourly_snapshot_is_the_last_report_row_of_each_hour(spark, sf001):
         for r in engagement.hourly_engagement_snapshot(events).collect()
     }
     assert got == {h: (count[h], *last[h]) for h in last}
+
+
+def test_fresh_start_at_committed_offsets_counts_from_zero(spark, sf001):
+    messages, schemas = _tables(spark, sf001)
+    offsets = spark.read.parquet(os.path.join(sf001, "consumer_offsets.parquet"))
+    commits = {
+        r["partition"]: r["next_offset"]
+        for r in offsets.where("group_id = 'engagement-rate-job' AND topic = 'game.server.events.v1'").collect()
+    }
+    events = [
+        r
+        for r in decode.decode_player_events(messages, schemas).collect()
+        if r["offset"] >= commits.get(r["partition"], 0)
+    ]
+    events.sort(key=lambda r: (r["timestamp"], r["partition"], r["offset"]))
+    want = bf.running_totals([((r["partition"], r["offset"]), r["event_type"]) for r in events])
+    got = {
+        (r["partition"], r["offset"]): (r["registrations"], r["online"])
+        for r in engagement.engagement_from_committed_offsets(messages, schemas, offsets).collect()
+    }
+    assert got == {k: (a, b) for k, a, b in want}

@@ -116,3 +116,24 @@ def test_event_time_skew_matches_loop(spark, sf001):
         for r in offline.event_time_skew(events).collect()
     }
     assert got == want
+
+
+def test_offline_count_job_matches_loop(spark, sf001):
+    m = spark.read.parquet(os.path.join(sf001, "player_messages.parquet"))
+    s = spark.read.parquet(os.path.join(sf001, "avro_schemas.parquet"))
+    events = decode.decode_player_events(m, s)
+    markers = set()
+    for r in events.collect():
+        ms = int(r["event_time"].timestamp() * 1000)
+        first = (ms // 5000) * 5000
+        for j in range(4):
+            if r["event_type"] == "OFFLINE":
+                markers.add((r["player_id"], first - j * 5000))
+    counts = defaultdict(int)
+    for _, start in markers:
+        t = start + 20000 - 1
+        first = (t // 5000) * 5000
+        for j in range(4):
+            counts[first - j * 5000] += 1
+    got = {r["window_start_ms"]: (r["window_end_ms"], r["n"]) for r in offline.offline_count_job(events).collect()}
+    assert got == {s0: (s0 + 20000, n) for s0, n in counts.items()}
