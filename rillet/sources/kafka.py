@@ -45,6 +45,7 @@ def committed_offset_start(
         .agg(F.max("next_offset").alias("_next_offset"))
     )
     records = messages.where(F.col("topic") == topic)
+    # One row per partition of one topic: bounded by the topic's partition count.
     joined = records.join(F.broadcast(committed), "partition", "left")
     selected = joined.where(
         F.col("_next_offset").isNull() | (F.col("offset") >= F.col("_next_offset"))

@@ -36,17 +36,29 @@ TOTALS_FOLDER = "_totals"
 
 
 def _totals_before(spark: SparkSession, totals_path: str, batch_id: int) -> tuple[int, int]:
-    """Totals at the end of the last batch before ``batch_id`` (0, 0 before the first)."""
+    """Totals at the end of the last batch before ``batch_id`` (0, 0 before the first).
+
+    Every batch writes its totals, and batch ids are consecutive, so the previous batch's
+    partition is read directly; the table is scanned only if that partition is missing.
+    """
+    if batch_id == 0:
+        return 0, 0
     try:
-        totals = spark.read.parquet(totals_path)
+        previous = spark.read.parquet(f"{totals_path}/{BATCH_COLUMN}={batch_id - 1}")
+        row = previous.select("registrations", "online").first()
     except AnalysisException:
-        return 0, 0
-    row = (
-        totals.where(F.col(BATCH_COLUMN) < batch_id)
-        .orderBy(F.col(BATCH_COLUMN).desc())
-        .select("registrations", "online")
-        .first()
-    )
+        row = None
+    if row is None:
+        try:
+            totals = spark.read.parquet(totals_path)
+        except AnalysisException:
+            return 0, 0
+        row = (
+            totals.where(F.col(BATCH_COLUMN) < batch_id)
+            .orderBy(F.col(BATCH_COLUMN).desc())
+            .select("registrations", "online")
+            .first()
+        )
     return (int(row["registrations"]), int(row["online"])) if row else (0, 0)
 
 
