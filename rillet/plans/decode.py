@@ -238,7 +238,7 @@ _MAX_EPOCH_MS = (2**63 - 1) // 1000
 
 def _in_timestamp_range(ms: Column) -> Column:
     """The value where it fits a timestamp; NULL (so "missing") where it cannot be one."""
-    return F.when(F.abs(ms) <= _MAX_EPOCH_MS, ms)
+    return F.when(ms.between(-_MAX_EPOCH_MS, _MAX_EPOCH_MS), ms)
 
 
 EVENT_COLUMNS = ("partition", "offset", "timestamp", "event_time", "event_type", "player_id")

@@ -36,10 +36,14 @@ def pairwise_average_job(
     placed = with_place(valid_values(keyed_values), rows_per_bucket)
     pairs = placed.groupBy(
         "key", ((F.col("place") - 1) / PAIR_SIZE).cast("bigint").alias("window_index")
-    ).agg(F.count(F.lit(1)).alias("_n"), F.sum("value").alias("_sum"))
+    ).agg(
+        F.count(F.lit(1)).alias("_n"),
+        # Exact even where a + b would overflow a long; the average itself always fits.
+        F.sum(F.col("value").cast("decimal(20,0)")).alias("_sum"),
+    )
     complete = pairs.where(F.col("_n") == PAIR_SIZE)
     return complete.select(
-        "key", "window_index", F.expr(f"_sum div {PAIR_SIZE}").alias("average")
+        "key", "window_index", F.expr(f"_sum div {PAIR_SIZE}").cast("bigint").alias("average")
     )
 
 

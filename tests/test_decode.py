@@ -151,3 +151,25 @@ def test_starting_offsets_option(spark, sf001):
         for r in offsets.where("group_id = 'engagement-rate-job' AND topic = 'game.server.events.v1'").collect()
     }
     assert got == {"game.server.events.v1": want}
+
+
+def test_extreme_event_times_do_not_fail(spark):
+    import json
+
+    schema = {
+        "type": "record",
+        "name": "PlayerOnline",
+        "fields": [{"name": "eventTime", "type": "long"}, {"name": "playerId", "type": ["null", "string"]}],
+    }
+    schemas = spark.createDataFrame(
+        [(2, "PlayerOnline", 1, json.dumps(schema))],
+        "schema_id int, subject string, version int, schema_json string",
+    )
+    values = [bf.frame(2, v, "1-2-3-4-5") for v in (-(2**63), 2**63 - 1, 0)]
+    messages = spark.createDataFrame(
+        [(None, v, decode.PLAYER_TOPIC, 0, i, None, 0) for i, v in enumerate(values)],
+        "key binary, value binary, topic string, partition int, offset bigint, "
+        "timestamp timestamp, timestampType int",
+    )
+    got = {r["offset"]: r["outcome"] for r in decode.decode_messages(messages, decode.schema_catalog(schemas)).collect()}
+    assert got == {0: "missing_event_time", 1: "missing_event_time", 2: "ONLINE"}

@@ -35,3 +35,12 @@ def test_pairs_match_loop_on_table(spark, sf001, rows_per_bucket):
         for r in pairs.pairwise_average_job(df, rows_per_bucket=rows_per_bucket).collect()
     )
     assert got == want
+
+
+def test_sum_beyond_a_long_is_exact(spark):
+    big = 2**63 - 1
+    df = spark.createDataFrame(
+        [(1, 5, big), (2, 5, big - 1), (3, 6, -big), (4, 6, -big - 1)], "seq bigint, key bigint, value bigint"
+    )
+    got = sorted(tuple(r) for r in pairs.pairwise_average_job(df).collect())
+    assert got == [(5, 0, big - 1), (6, 0, -big)]
