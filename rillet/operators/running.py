@@ -79,9 +79,11 @@ def bucket_bounds(
     if n_buckets == 1:
         return BucketPlan(key_threshold=key_threshold)
     probabilities = [i / n_buckets for i in range(1, n_buckets)]
-    values = stats.select(_numeric(stats, column).alias("_q")).approxQuantile(
-        "_q", probabilities, 1.0 / (4 * n_buckets)
-    )
+    # A declarative aggregate: partial sketches per task, merged through a shuffle, one row back.
+    row = stats.agg(
+        F.percentile_approx(_numeric(stats, column), probabilities, 4 * n_buckets).alias("q")
+    ).first()
+    values = [float(v) for v in (row["q"] or []) if v is not None]
     hot = sorted({v for i, v in enumerate(values) if i and values[i - 1] == v})
     hot = [v for v in hot if abs(v) < _EXACT_DOUBLE]
     bounds = set(values)
