@@ -76,7 +76,8 @@ def engagement_report(
     ``rate_pct`` is ``online / registrations * 100`` and NULL before the first registration; the
     line then shows ``NaN``, ``Infinity`` or ``-Infinity`` as the division printed.
     """
-    counted = running_counts(events, order_stats, rows_per_bucket=rows_per_bucket)
+    needed = events.select(*ARRIVAL_ORDER, "event_type")
+    counted = running_counts(needed, order_stats, rows_per_bucket=rows_per_bucket)
     return with_rate(counted).select(*ENGAGEMENT_COLUMNS, "timestamp")
 
 
@@ -142,7 +143,8 @@ def player_running_online(
     rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET,
 ) -> DataFrame:
     """Per player, the running counts after each of that player's events in arrival order."""
-    counted = running_counts(events, order_stats, ("player_id",), rows_per_bucket)
+    needed = events.select(*ARRIVAL_ORDER, "event_type", "player_id")
+    counted = running_counts(needed, order_stats, ("player_id",), rows_per_bucket)
     return counted.select("partition", "offset", "player_id", "registrations", "online")
 
 

@@ -107,7 +107,7 @@ def late_events(
     stats = (order_stats if order_stats is not None else events).select("timestamp")
     plan = bucket_bounds(stats, "timestamp", rows_per_bucket)
     seen = running_aggregates(
-        events,
+        events.select(*ARRIVAL_ORDER, "event_time"),
         ARRIVAL_ORDER,
         {"_max_before": F.unix_millis("event_time")},
         how="max",
