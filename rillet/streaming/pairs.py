@@ -47,6 +47,8 @@ def pair_up(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> I
         else:
             has_pending, pending_seq, pending_value = True, int(seq), int(value)
     state.update((pending_seq, pending_value, has_pending, pairs))
+    if not out_index:
+        return
     yield pd.DataFrame(
         {
             "key": pd.array([key[0]] * len(out_index), dtype="Int64"),
