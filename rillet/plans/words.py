@@ -23,13 +23,28 @@ def text_scan(text_files: DataFrame) -> DataFrame:
     return lines.select("path", (F.col("pos") + 1).cast("bigint").alias("line_no"), "line")
 
 
+def text_files_from_folder(spark: SparkSession, folder: str) -> DataFrame:
+    """Every file under ``folder`` as one row: ``path``, ``modified_at``, ``content`` (UTF-8).
+
+    The rows have the layout of a text-files table, so every word job runs on a folder the same
+    way; the file's bytes are kept as they are (a byte-order mark included).
+    """
+    raw = spark.read.text(folder, wholetext=True, recursiveFileLookup=True)
+    return raw.select(
+        F.col("_metadata.file_path").alias("path"),
+        F.col("_metadata.file_modification_time").alias("modified_at"),
+        F.col("value").alias("content"),
+    )
+
+
 def read_text_folder(spark: SparkSession, folder: str) -> DataFrame:
     """Lines of every file of ``folder`` as UTF-8 text, split at LF with one CR removed.
 
-    Large files are split across tasks by Spark's text reader, so this scales to big files;
-    it does not number lines (use :func:`text_scan` over whole files for that).
+    Large files are split across tasks by Spark's text reader, so this scales to very big
+    files; it does not number lines, and the reader drops a byte-order mark at a file's start
+    (use :func:`text_files_from_folder` and :func:`text_scan` to keep both).
     """
-    raw = spark.read.option("lineSep", "\n").text(folder)
+    raw = spark.read.text(folder, lineSep="\n")
     return raw.select(F.col("_metadata.file_path").alias("path"), strip_one_cr(F.col("value")).alias("line"))
 
 

@@ -93,3 +93,11 @@ def run_word_count(
 ) -> None:
     """Write the ``word, n`` rows of every word over the text files."""
     words.word_count_job(read_table(spark, folder, "text_files")).write.mode(mode).parquet(output)
+
+
+def run_word_count_folder(
+    spark: SparkSession, text_folder: str, output: str, mode: str = "errorifexists"
+) -> None:
+    """Write the ``word, n`` rows of every word over all files of a folder of UTF-8 text."""
+    files = words.text_files_from_folder(spark, text_folder)
+    words.word_count_job(files).write.mode(mode).parquet(output)

@@ -18,10 +18,10 @@ def read_line_stream(spark: SparkSession, folder: str, max_files_per_trigger: in
     Files are split at LF; one trailing CR is removed from each line. ``arrival_time`` is the
     processing time of the micro-batch that read the line (one value per batch).
     """
-    reader = spark.readStream.option("lineSep", "\n")
+    reader = spark.readStream
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    lines = reader.text(folder)
+    lines = reader.text(folder, lineSep="\n")
     return with_arrival_time(lines.select(strip_one_cr(F.col("value")).alias("line")))
 
 

@@ -89,6 +89,17 @@ def test_windowed_word_count_sample(spark):
 
 
 def test_folder_reader_strips_cr(spark, tmp_path):
-    (tmp_path / "a.txt").write_bytes(b"x y\r\nz\n")
+    (tmp_path / "a.txt").write_bytes(b"x y\r\nz\rw\n")
     got = sorted(r["line"] for r in words.read_text_folder(spark, str(tmp_path)).collect())
-    assert got == ["x y", "z"]
+    assert got == ["x y", "z\rw"]
+
+
+def test_folder_of_files_counts_like_the_table(spark, sf001, tmp_path):
+    """Write the table's files out byte for byte, read the folder back, count the same words."""
+    files = spark.read.parquet(os.path.join(sf001, "text_files.parquet"))
+    for i, r in enumerate(files.collect()):
+        (tmp_path / f"f{i:03d}.txt").write_bytes(r["content"].encode("utf-8"))
+    folder_files = words.text_files_from_folder(spark, str(tmp_path))
+    got = {r["word"]: r["n"] for r in words.word_count_job(folder_files).collect()}
+    want = {r["word"]: r["n"] for r in words.word_count_job(files).collect()}
+    assert got == want
