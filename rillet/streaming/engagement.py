@@ -27,7 +27,7 @@ from rillet.plans.engagement import (
     with_rate,
 )
 from rillet.sinks.text import BATCH_COLUMN, write_batch, write_batch_hourly_text
-from rillet.sources.kafka import DEFAULT_GROUP, next_offsets
+from rillet.sources.kafka import DEFAULT_GROUP, committed_offset_start, next_offsets
 from rillet.streaming.common import require_checkpoint, with_trigger
 from rillet.streaming.decode import decoded_stream
 
@@ -162,3 +162,23 @@ class CounterTotals(StreamingQueryListener):
 
     def onQueryTerminated(self, event) -> None:
         pass
+
+
+def start_engagement_from_commits(
+    messages: DataFrame,
+    schemas: DataFrame,
+    consumer_offsets: DataFrame,
+    output: str,
+    checkpoint: str,
+    group: str = DEFAULT_GROUP,
+    **options,
+) -> StreamingQuery:
+    """Start a fresh streaming engagement report at a consumer group's committed offsets.
+
+    Records before the group's commit in each partition are skipped, so the running totals
+    count from zero at the commit; partitions without a commit are read from the start. The
+    commits table is small (one row per partition) and joined by broadcast. ``options`` go to
+    :func:`start_engagement_stream` (for example ``offsets_path`` to keep committing).
+    """
+    unread = committed_offset_start(messages, consumer_offsets, group)
+    return start_engagement_stream(unread, schemas, output, checkpoint, group=group, **options)

@@ -180,3 +180,20 @@ def test_ingest_and_word_totals_resume_without_loss_or_double_counting(spark, sc
     assert got_lines == want_lines
     got = {r["word"]: r["n"] for r in latest_totals(spark.read.parquet(totals)).collect()}
     assert got == {"a": 4, "b": 3, "": 2}
+
+
+def test_stream_started_at_commits_counts_from_zero(spark, scratch):
+    events = [(1, "REGISTERED", "a"), (2, "ONLINE", "a"), (3, "REGISTERED", "b"), (4, "ONLINE", "b"), (5, "OFFLINE", "a")]
+    rows = _messages(events)
+    inp, out, ckpt = (os.path.join(scratch, d) for d in ("in", "out", "ckpt"))
+    _write_batches(spark, inp, [rows[:3], rows[3:]], MESSAGE_SCHEMA)
+    commits = spark.createDataFrame(
+        [("engagement-rate-job", "game.server.events.v1", 0, 2, BASE)],
+        "group_id string, topic string, partition int, next_offset bigint, committed_at timestamp",
+    )
+    q = s_eng.start_engagement_from_commits(
+        _stream(spark, inp, MESSAGE_SCHEMA), _schemas(spark), commits, out, ckpt, available_now=True
+    )
+    q.awaitTermination()
+    got = [(r["offset"], r["registrations"], r["online"]) for r in read_batches(spark, out).orderBy("offset").collect()]
+    assert got == [(2, 1, 0), (3, 1, 1), (4, 1, 0)]
