@@ -93,6 +93,7 @@ def test_golden_frame_bytes(spark):
         raw = pid.encode()
         return bytes([0, 0, 0, 0, 1]) + body_time + b"\x02" + bytes([len(raw) * 2]) + raw
 
+    # Made-up player ids and deliberately broken frames, built for this test.
     values = [
         frame("00000000-0000-0000-0000-000000000001"),
         frame(None),
@@ -165,6 +166,7 @@ def test_extreme_event_times_do_not_fail(spark):
         [(2, "PlayerOnline", 1, json.dumps(schema))],
         "schema_id int, subject string, version int, schema_json string",
     )
+    # A made-up player id; event times at the ends of the long range.
     values = [bf.frame(2, v, "1-2-3-4-5") for v in (-(2**63), 2**63 - 1, 0)]
     messages = spark.createDataFrame(
         [(None, v, decode.PLAYER_TOPIC, 0, i, None, 0) for i, v in enumerate(values)],
