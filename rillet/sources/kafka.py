@@ -70,17 +70,24 @@ def starting_offsets_json(
     return json.dumps({topic: {str(r["partition"]): int(r["next_offset"]) for r in rows}})
 
 
+# Records per micro-batch at most, so a backlog (or a first run from the earliest offsets) is
+# read in bounded batches and every per-batch group stays bounded too.
+DEFAULT_MAX_OFFSETS_PER_TRIGGER = 20_000_000
+
+
 def read_topic_stream(
     spark: SparkSession,
     bootstrap_servers: str,
     topic: str = "game.server.events.v1",
     starting_offsets: str = "earliest",
     options: Mapping[str, str] | None = None,
+    max_offsets_per_trigger: int | None = DEFAULT_MAX_OFFSETS_PER_TRIGGER,
 ) -> DataFrame:
     """A streaming DataFrame over a Kafka topic (needs the Kafka connector on the classpath).
 
     Spark's source keeps its read positions in the query checkpoint; ``starting_offsets``
-    applies only to a query's first run.
+    applies only to a query's first run. Micro-batches hold at most
+    ``max_offsets_per_trigger`` records (``None`` for no bound).
     """
     reader = (
         spark.readStream.format("kafka")
@@ -88,6 +95,8 @@ def read_topic_stream(
         .option("subscribe", topic)
         .option("startingOffsets", starting_offsets)
     )
+    if max_offsets_per_trigger:
+        reader = reader.option("maxOffsetsPerTrigger", str(max_offsets_per_trigger))
     for k, v in (options or {}).items():
         reader = reader.option(k, v)
     return reader.load().select(*MESSAGE_COLUMNS)

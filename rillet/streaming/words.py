@@ -12,11 +12,15 @@ from rillet.sinks.text import BATCH_COLUMN, write_batch
 from rillet.streaming.common import require_checkpoint, with_trigger
 
 
-def read_line_stream(spark: SparkSession, folder: str, max_files_per_trigger: int | None = None) -> DataFrame:
+def read_line_stream(
+    spark: SparkSession, folder: str, max_files_per_trigger: int | None = 1000
+) -> DataFrame:
     """Lines of the text files arriving in ``folder`` as a stream, stamped with their arrival.
 
     Files are split at LF; one trailing CR is removed from each line. ``arrival_time`` is the
-    processing time of the micro-batch that read the line (one value per batch).
+    processing time of the micro-batch that read the line (one value per batch). A micro-batch
+    takes at most ``max_files_per_trigger`` files (``None`` for no bound), so a backlog is read
+    in bounded batches.
     """
     reader = spark.readStream
     if max_files_per_trigger:
