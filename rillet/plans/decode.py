@@ -156,7 +156,10 @@ def _programs(catalog: DataFrame):
 
 
 def decode_messages(
-    messages: DataFrame, catalog: DataFrame, topic: str | None = PLAYER_TOPIC
+    messages: DataFrame,
+    catalog: DataFrame,
+    topic: str | None = PLAYER_TOPIC,
+    events_only: bool = False,
 ) -> DataFrame:
     """Decode every message of ``topic`` and give each exactly one outcome.
 
@@ -167,6 +170,10 @@ def decode_messages(
 
     The registry is joined by broadcast (it is small and its size is checked). Works on
     streaming input as well.
+
+    With ``events_only`` only messages that can become events (a valid frame of a schema whose
+    record name maps to an event type) are decoded; the others, such as long chat records, are
+    left out before their bodies travel to the walker. The events are the same either way.
     """
     if topic is not None:
         messages = messages.where(F.col("topic") == topic)
@@ -184,6 +191,8 @@ def decode_messages(
         }
     )
     joined = framed.join(F.broadcast(slim), framed["schema_id"] == slim["_sid"], "left")
+    if events_only:
+        joined = joined.where(F.col("_frame_ok") & F.col("_mapped_type").isNotNull())
     # Only framed messages of a known schema travel to the body walker.
     walkable = F.when(F.col("_frame_ok") & F.col("_sid").isNotNull(), F.col("value"))
     walked = joined.withColumn("_body", walk_body(walkable, F.col("schema_id")))
@@ -284,8 +293,10 @@ def decode_player_events(
     null player id or an unmapped record name yield nothing; malformed ones are rejects, which
     fail the job when ``strict`` is set.
     """
-    decoded = decode_messages(messages, schema_catalog(schemas), topic)
-    return events_of(fail_on_rejects(decoded) if strict else decoded)
+    if strict:
+        decoded = decode_messages(messages, schema_catalog(schemas), topic)
+        return events_of(fail_on_rejects(decoded))
+    return events_of(decode_messages(messages, schema_catalog(schemas), topic, events_only=True))
 
 
 def decode_rejects(messages: DataFrame, schemas: DataFrame, topic: str = PLAYER_TOPIC) -> DataFrame:

@@ -16,14 +16,14 @@ from pyspark.sql.streaming import StreamingQuery
 from rillet.plans import decode, offline
 from rillet.sinks.text import write_batch, write_batch_hourly_text
 from rillet.streaming.common import require_checkpoint, with_trigger
-from rillet.streaming.decode import decoded_stream
 
 
 def watermarked_events(
     messages: DataFrame, schemas: DataFrame, delay: str = offline.WATERMARK_DELAY
 ) -> DataFrame:
     """Decoded events of the message stream with an event-time watermark."""
-    events = decode.events_of(decoded_stream(messages, schemas))
+    catalog = decode.schema_catalog(schemas)
+    events = decode.events_of(decode.decode_messages(messages, catalog, events_only=True))
     return events.withWatermark("event_time", delay)
 
 
