@@ -115,7 +115,8 @@ def with_buckets(
     bucketed = Bucketizer(
         splits=splits, inputCol="_bucket_key", outputCol="_bucket_d", handleInvalid="keep"
     ).transform(staged)
-    hot_index = [float(splits.index(v)) for v in hot]
+    position = {v: i for i, v in enumerate(splits)}
+    hot_index = [float(position[v]) for v in hot]
     is_hot = F.col("_bucket_d").isin(*hot_index) if hot_index else F.lit(False)
     tie = F.col(order_by[1]).cast("bigint") if len(order_by) > 1 else F.lit(0).cast("bigint")
     block = (
