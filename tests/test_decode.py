@@ -175,3 +175,14 @@ def test_extreme_event_times_do_not_fail(spark):
     )
     got = {r["offset"]: r["outcome"] for r in decode.decode_messages(messages, decode.schema_catalog(schemas)).collect()}
     assert got == {0: "missing_event_time", 1: "missing_event_time", 2: "ONLINE"}
+
+
+@pytest.mark.parametrize("folder_name", ["sf0.01", "odd"])
+def test_events_only_decoding_gives_the_same_events(spark, data_root, folder_name):
+    folder = os.path.join(data_root, folder_name)
+    messages, schemas = _tables(spark, folder)
+    catalog = decode.schema_catalog(schemas)
+    full = decode.events_of(decode.decode_messages(messages, catalog))
+    fast = decode.events_of(decode.decode_messages(messages, catalog, events_only=True))
+    cols = list(decode.EVENT_COLUMNS)
+    assert Counter(map(tuple, full.select(*cols).collect())) == Counter(map(tuple, fast.select(*cols).collect()))
