@@ -81,13 +81,17 @@ def schema_catalog(schemas: DataFrame) -> DataFrame:
     namespace = F.when(dotted, F.regexp_extract(full_name, r"^(.*)\.[^.]*$", 1)).otherwise(
         F.nullif(F.col("s.namespace"), F.lit(""))
     )
+    def field(f: Column) -> Column:
+        spec = avro.field_spec(f["type"])
+        return F.struct(
+            f["name"].alias("name"),
+            spec["is_union"].alias("is_union"),
+            spec["branches"].alias("branches"),
+        )
+
     fields = F.transform(
         F.coalesce(F.col("s.fields"), F.array().cast("array<struct<name:string,type:string>>")),
-        lambda f: F.struct(
-            f["name"].alias("name"),
-            f["type"].startswith("[").alias("is_union"),
-            avro.field_spec(f["type"])["branches"].alias("branches"),
-        ),
+        field,
     )
     out = parsed.select(
         "schema_id",
