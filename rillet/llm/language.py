@@ -25,6 +25,8 @@ GRAMS = 4096
 #: Labelled documents per language that the classifier learns from, about.
 SAMPLE = 1000
 LANDMARKS = 160
+#: Bytes of text that are compared at once.
+SLICE = 1 << 20
 RIDGE = 1e-2
 UNKNOWN = "und"
 
@@ -105,7 +107,7 @@ def train(docs: DataFrame) -> Classifier:
     sample = labelled.where(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 30)) < share * (1 << 30))
 
     def packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in slices(batches):
+        for part in slices(batches, limit=SLICE):
             bits = np.packbits(grams(part.column("text").to_pylist())[0] > 0, axis=1)
             yield pa.RecordBatch.from_arrays([part.column("doc_id"), part.column("lang"), pa.array([b.tobytes() for b in bits])], ["doc_id", "lang", "bits"])
 
@@ -123,7 +125,7 @@ def identify(docs: DataFrame, model: Classifier) -> DataFrame:
     added = T.StructType().add("lang_pred", "string").add("score", "double")
 
     def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in slices(batches):
+        for part in slices(batches, limit=SLICE):
             named, scores = model.predict(part.column("text").to_pylist())
             yield part.append_column("lang_pred", pa.array(named, pa.string())).append_column("score", pa.array(scores))
 

@@ -9,6 +9,7 @@ each Arrow slice that has them, so that a passage in very many documents stays c
 from __future__ import annotations
 
 from collections.abc import Iterator
+from hashlib import sha256
 
 import numpy as np
 import pyarrow as pa
@@ -22,7 +23,6 @@ from rillet.llm.shared import slices, write_once
 #: Bytes of text whose edges meet in one task, on average.
 TEXT_IN_TASK = 12_000_000
 SPAN = "doc_id long, at int, edges int, source long, source_at int"
-SPACES = r"[ \t-\r]+"
 
 
 def edge_hashes(words: np.ndarray, k: int) -> np.ndarray:
@@ -135,9 +135,21 @@ def verify(spans: DataFrame, docs: DataFrame, k: int = 13) -> DataFrame:
     be a chance hit in a very large corpus, so its words are looked up and compared.
     """
     single = spans.where("edges = 1")
-    places = single.select("doc_id", "at").union(single.select("source", "source_at")).distinct()
-    words = F.slice(F.array_remove(F.split("text", SPACES), ""), F.col("at") + 1, k)
-    said = write_once(docs.select("doc_id", "text").join(places, "doc_id").select("doc_id", "at", F.sha2(F.concat_ws(" ", words), 256).alias("words")), "edges").distinct()
+    places = single.select("doc_id", "at").union(single.select("source", "source_at"))
+    places = places.groupBy("doc_id").agg(F.collect_set("at").alias("places"))
+
+    def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in slices(batches):
+            found = []
+            for doc_id, text, starts in zip(*(part.column(c).to_pylist() for c in ("doc_id", "text", "places"))):
+                words = text.encode().split()
+                found += [(doc_id, at, sha256(b" ".join(words[at : at + k])).digest()) for at in starts]
+            columns = list(zip(*found)) or [()] * 3
+            kinds = (pa.int64(), pa.int32(), pa.binary())
+            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, kinds)], ["doc_id", "at", "words"])
+
+    texts = docs.where("text IS NOT NULL").select("doc_id", "text").join(places, "doc_id")
+    said = write_once(texts.mapInArrow(look_up, "doc_id long, at int, words binary"), "edges").distinct()
     source = said.select(F.col("doc_id").alias("source"), F.col("at").alias("source_at"), "words")
     same = single.join(said, ["doc_id", "at"]).join(source, ["source", "source_at", "words"], "left_semi")
     return spans.where("edges > 1").unionByName(same.select(spans.columns))
