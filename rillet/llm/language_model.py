@@ -15,22 +15,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rillet.llm.shared import slices, write_once
+from rillet.llm.shared import pack_numbers, slices, unpack_numbers, write_once
 
 #: Bytes of text whose n-grams are counted in one task, on average.
 TEXT_IN_TASK = 12_000_000
 BACKOFF = 0.4
 
 
-def _planes(values: np.ndarray) -> bytes:
-    """All first bytes, then all second ones, and so on: sorted or small numbers then compress well."""
-    return values.view(np.uint8).reshape(len(values), -1).T.tobytes()
-
-
-def _values(planes: bytes, kind: str) -> np.ndarray:
-    return np.frombuffer(planes, np.uint8).reshape(np.dtype(kind).itemsize, -1).T.copy().view(kind).ravel()
-
-
 def blocks(docs: DataFrame) -> DataFrame:
     """Documents as blocks: ids, numbers of words, distinct words' hashes, and each word's place in these."""
 
@@ -42,18 +33,18 @@ def blocks(docs: DataFrame) -> DataFrame:
             counts = np.array([len(w) for w in words], np.int32)
             hashes = np.fromiter((xxh3_64_intdigest(w) for doc in words for w in doc), np.uint64, counts.sum())
             vocabulary, word = np.unique(hashes, return_inverse=True)
-            columns = [[uuid.uuid4().int >> 65], [part.column("doc_id").to_pylist()], [_planes(counts)], [_planes(vocabulary)], [_planes(word.astype(np.int32))]]
-            kinds = [pa.int64(), pa.list_(pa.int64()), pa.binary(), pa.binary(), pa.binary()]
-            yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds)], ["block", "doc_ids", "counts", "vocabulary", "words"])
+            columns = [[uuid.uuid4().int >> 65], [len(word)], [part.column("doc_id").to_pylist()], [pack_numbers(counts)], [pack_numbers(vocabulary)], [pack_numbers(word.astype(np.int32))]]
+            kinds = [pa.int64(), pa.int64(), pa.list_(pa.int64()), pa.binary(), pa.binary(), pa.binary()]
+            yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds)], ["block", "n_words", "doc_ids", "counts", "vocabulary", "words"])
 
-    schema = "block long, doc_ids array<long>, counts binary, vocabulary binary, words binary"
+    schema = "block long, n_words long, doc_ids array<long>, counts binary, vocabulary binary, words binary"
     return docs.select("doc_id", "text").mapInArrow(encode, schema)
 
 
 def block_grams(vocabulary: bytes, words: bytes, counts: bytes, order: int) -> tuple[np.ndarray, list[np.ndarray], list[np.ndarray]]:
     """Each word's document, and for n from 1 on the hash of the n-gram that ends with it and whether
     all of that lies in the document."""
-    hashes, sizes = _values(vocabulary, "<u8")[_values(words, "<i4")], _values(counts, "<i4")
+    hashes, sizes = unpack_numbers(vocabulary, "<u8")[unpack_numbers(words, "<i4")], unpack_numbers(counts, "<i4")
     doc = np.repeat(np.arange(len(sizes)), sizes)
     at = np.arange(len(doc)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
     grams, whole = [hashes], [np.ones(len(doc), bool)]
@@ -86,36 +77,35 @@ def score_documents(docs: DataFrame, order: int = 2) -> DataFrame:
                     bounds = np.searchsorted((distinct >> np.uint64(32)) * np.uint64(buckets) >> np.uint64(32), np.arange(buckets + 1))
                     for b in np.flatnonzero(np.diff(bounds)).tolist():
                         some = slice(bounds[b], bounds[b + 1])
-                        rows.append((b, n, row["block"], _planes(distinct[some]), _planes(times[some].astype(np.int32))))
+                        rows.append((b, n, row["block"], pack_numbers(distinct[some]), pack_numbers(times[some].astype(np.int32))))
                 kinds = (pa.int64(), pa.int32(), pa.int64(), pa.binary(), pa.binary())
                 columns = list(zip(*rows)) or [()] * 5
                 yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds)], ["bucket", "n", "block", "grams", "times"])
 
     def total(table: pa.Table) -> pa.Table:
-        grams = [_values(g, "<u8") for g in table["grams"].to_pylist()]
-        times = np.concatenate([_values(t, "<i4") for t in table["times"].to_pylist()])
+        grams = [unpack_numbers(g, "<u8") for g in table["grams"].to_pylist()]
+        times = np.concatenate([unpack_numbers(t, "<i4") for t in table["times"].to_pylist()])
         _, which = np.unique(np.concatenate(grams), return_inverse=True)
         totals = np.bincount(which, times).astype(np.int64)[which]
         ends = np.cumsum([len(g) for g in grams])
-        back = [_planes(totals[e - len(g) : e]) for g, e in zip(grams, ends)]
+        back = [pack_numbers(totals[e - len(g) : e]) for g, e in zip(grams, ends)]
         return pa.table({"block": table["block"], "n": table["n"], "bucket": table["bucket"], "totals": pa.array(back, pa.binary())})
 
     exploded = stored.mapInArrow(explode, "bucket long, n int, block long, grams binary, times binary")
     totals = exploded.groupBy("n", "bucket").applyInArrow(total, "block long, n int, bucket long, totals binary")
-    # Every word is in one document, so the sum of the counts is the number of words.
-    n_words = stored.agg(F.sum(F.octet_length("words") / 4)).first()[0] or 0
+    n_words = stored.agg(F.sum("n_words")).first()[0] or 0
 
     def score(block: pa.Table, found: pa.Table) -> pa.Table:
         row = block.to_pylist()[0]
         doc, grams, whole = block_grams(row["vocabulary"], row["words"], row["counts"], order)
-        sizes = _values(row["counts"], "<i4")
+        sizes = unpack_numbers(row["counts"], "<i4")
         parts = sorted(found.to_pylist(), key=lambda r: (r["n"], r["bucket"]))
         # others[n]: how often the n-gram that ends with a word occurs in other documents
         others = [np.maximum(n_words - sizes[doc], 1)]
         for n in range(order):
             own = np.flatnonzero(whole[n])
             distinct, which = np.unique(grams[n][own], return_inverse=True)
-            known = np.concatenate([_values(r["totals"], "<i8") for r in parts if r["n"] == n] or [np.zeros(0, np.int64)])
+            known = np.concatenate([unpack_numbers(r["totals"], "<i8") for r in parts if r["n"] == n] or [np.zeros(0, np.int64)])
             _, same, times = np.unique(doc[own] * np.int64(len(distinct) + 1) + which, return_inverse=True, return_counts=True)
             count = np.zeros(len(doc))
             count[own] = known[which] - times[same]

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from rillet.llm.shared import slices, write_once
+from rillet.llm.shared import pack_numbers, slices, unpack_numbers, write_once
 
 #: Bytes of text whose edges meet in one task, on average.
 TEXT_IN_TASK = 12_000_000
@@ -35,14 +35,8 @@ def edge_hashes(words: np.ndarray, k: int) -> np.ndarray:
     return total ^ total >> np.uint64(31)
 
 
-def _planes(values: np.ndarray) -> bytes:
-    """All first bytes, then all second ones, and so on: sorted or small numbers then compress well."""
-    return values.view(np.uint8).reshape(len(values), -1).T.tobytes()
-
-
 def _values(column: pa.ChunkedArray, kind: str) -> np.ndarray:
-    size = np.dtype(kind).itemsize
-    parts = [np.frombuffer(b, np.uint8).reshape(size, -1).T.copy().view(kind).ravel() for b in column.to_pylist() if b]
+    parts = [unpack_numbers(packed, kind) for packed in column.to_pylist()]
     return np.concatenate(parts) if parts else np.zeros(0, kind)
 
 
@@ -87,13 +81,13 @@ def repeated_spans(docs: DataFrame, k: int = 13) -> DataFrame:
             known[order[later]] = first[later]
             here = np.flatnonzero(known >= 0)
             spans = _runs(doc[here], at[here], doc[known[here]], at[known[here]])
-            rows = [(int(ids[0]) % buckets, None, *map(_planes, spans))]
+            rows = [(int(ids[0]) % buckets, None, *map(pack_numbers, spans))]
             order = order[~later]
             bucket = (edge[order] >> np.uint64(32)) * np.uint64(buckets) >> np.uint64(32)
             bounds = np.searchsorted(bucket, np.arange(buckets + 1))
             for b in np.flatnonzero(np.diff(bounds)).tolist():
                 some = order[bounds[b] : bounds[b + 1]]
-                rows.append((b, _planes(edge[some]), _planes(doc[some]), _planes(at[some]), None, None, None))
+                rows.append((b, pack_numbers(edge[some]), pack_numbers(doc[some]), pack_numbers(at[some]), None, None, None))
             names = ["bucket", "edge", "doc_id", "at", "edges", "source", "source_at"]
             yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64() if n == "bucket" else pa.binary()) for n, c in zip(names, zip(*rows))], names)
 

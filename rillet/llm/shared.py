@@ -6,8 +6,10 @@ import tempfile
 import uuid
 from collections.abc import Iterator
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import zstandard
 from pyspark.sql import DataFrame, SparkSession
 
 #: Two workers of an executor share its memory, and arrays of numbers take some ten times the text.
@@ -56,3 +58,13 @@ def slices(
             total += size
         if start < len(sizes):
             yield batch.slice(start)
+
+
+def pack_numbers(values: np.ndarray) -> bytes:
+    """Compress numbers: all first bytes, then all second ones, and so on, which suits sorted or small ones."""
+    return zstandard.compress(values.view(np.uint8).reshape(len(values), -1).T.tobytes(), 1)
+
+
+def unpack_numbers(packed: bytes, kind: str) -> np.ndarray:
+    planes = np.frombuffer(zstandard.decompress(packed), np.uint8)
+    return planes.reshape(np.dtype(kind).itemsize, -1).T.copy().view(kind).ravel()
