@@ -32,7 +32,10 @@ def blocks(docs: DataFrame) -> DataFrame:
             words = [(t or "").encode().split() for t in part.column("text").to_pylist()]
             counts = np.array([len(w) for w in words], np.int32)
             hashes = np.fromiter((xxh3_64_intdigest(w) for doc in words for w in doc), np.uint64, counts.sum())
-            vocabulary, word = np.unique(hashes, return_inverse=True)
+            # Frequent words get small numbers, which compress better.
+            vocabulary, word, times = np.unique(hashes, return_inverse=True, return_counts=True)
+            order = np.argsort(-times, kind="stable")
+            vocabulary, word = vocabulary[order], np.argsort(order)[word]
             columns = [[uuid.uuid4().int >> 65], [len(word)], [part.column("doc_id").to_pylist()], [pack_numbers(counts)], [pack_numbers(vocabulary)], [pack_numbers(word.astype(np.int32))]]
             kinds = [pa.int64(), pa.int64(), pa.list_(pa.int64()), pa.binary(), pa.binary(), pa.binary()]
             yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds)], ["block", "n_words", "doc_ids", "counts", "vocabulary", "words"])

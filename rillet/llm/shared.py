@@ -62,7 +62,7 @@ def slices(
 
 def pack_numbers(values: np.ndarray) -> bytes:
     """Compress numbers: all first bytes, then all second ones, and so on, which suits sorted or small ones."""
-    return zstandard.compress(values.view(np.uint8).reshape(len(values), -1).T.tobytes(), 1)
+    return zstandard.compress(values.view(np.uint8).reshape(-1, values.itemsize).T.tobytes(), 1)
 
 
 def unpack_numbers(packed: bytes, kind: str) -> np.ndarray:
