@@ -4,8 +4,7 @@ A running total over a whole table is a window ``ORDER BY`` with no ``PARTITION
 gather all rows into a single partition for it. Here the order is cut into buckets whose bounds
 are quantiles of the leading order column, so buckets hold about the same number of rows:
 
-1. every row gets the bucket of its leading order value (a binary search over the bounds), and
-   the bucketed rows are checkpointed, because the next two steps both read them;
+1. every row gets the bucket of its leading order value (a binary search over the bounds);
 2. a window partitioned by bucket gives the running sum inside the bucket;
 3. the bucket totals (one row per bucket) get an exclusive running sum: the bucket's offset;
 4. the offset is joined back and added.
@@ -13,6 +12,8 @@ are quantiles of the leading order column, so buckets hold about the same number
 A value that holds many rows (a quantile that repeats) gets a bucket of its own, split further
 by the next order columns, so even one very hot timestamp does not end in a single task.
 With ``partition_by`` the same is done per key, e.g. per player.
+
+Tables of any size take the same steps; a larger one has more buckets.
 """
 
 from __future__ import annotations
@@ -21,6 +22,7 @@ import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
+from pyspark import StorageLevel
 from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -31,6 +33,7 @@ BUCKET_COLUMNS = ("_bucket", "_bucket_tie", "_bucket_block")
 # Rows a bucket should hold, and the most buckets to cut.
 DEFAULT_ROWS_PER_BUCKET = 2_000_000
 MAX_BUCKETS = 100_000
+LEAST_BUCKETS = 16
 # Inside a hot value's own bucket, consecutive values of the last order column are cut into
 # blocks of this many.
 TIE_BLOCK = 1 << 20
@@ -74,10 +77,8 @@ def bucket_bounds(
     """
     n = stats.count()
     rows_per_bucket = max(1, rows_per_bucket)
-    n_buckets = max(1, min(max_buckets, math.ceil(n / rows_per_bucket)))
+    n_buckets = max(LEAST_BUCKETS, min(max_buckets, math.ceil(n / rows_per_bucket)))
     key_threshold = max(rows_per_bucket, math.ceil(n / max_buckets))
-    if n_buckets == 1:
-        return BucketPlan(key_threshold=key_threshold)
     probabilities = [i / n_buckets for i in range(1, n_buckets)]
     # A declarative aggregate: partial sketches per task, merged through a shuffle, one row back.
     row = stats.agg(
@@ -139,6 +140,7 @@ def running_sums(
     values: Mapping[str, Column],
     partition_by: Sequence[str] = (),
     plan: BucketPlan | None = None,
+    keep: bool = True,
 ) -> DataFrame:
     """Add one column per entry of ``values``: its sum over all earlier rows and this one.
 
@@ -146,7 +148,7 @@ def running_sums(
     summed per key. ``plan`` comes from :func:`bucket_bounds`; without bounds the sum is a
     single window per key. All columns of ``df`` are kept.
     """
-    return running_aggregates(df, order_by, values, "sum", True, partition_by, plan)
+    return running_aggregates(df, order_by, values, "sum", True, partition_by, plan, keep)
 
 
 def running_aggregates(
@@ -157,11 +159,13 @@ def running_aggregates(
     include_current: bool = True,
     partition_by: Sequence[str] = (),
     plan: BucketPlan | None = None,
+    keep: bool = True,
 ) -> DataFrame:
     """Running ``sum`` or ``max`` of each of ``values`` in ``order_by`` order, per key.
 
     With ``include_current=False`` a row sees only the rows before it (a max over nothing is
-    NULL, a sum over nothing 0). See :func:`running_sums` for the other arguments.
+    NULL, a sum over nothing 0). Set ``keep`` to false if ``df`` is stored or cached already. See
+    :func:`running_sums` for the other arguments.
 
     Per key, only keys with more than ``plan.key_threshold`` rows are split over buckets; their
     number is bounded, so the table flagging them is broadcast, and only their bucket offsets
@@ -180,11 +184,11 @@ def running_aggregates(
             local = local.withColumns({n: F.coalesce(F.col(n), F.lit(0)) for n in values})
         return local.drop(*deltas)
 
-    # The bucketed form reads its input more than once (sums per bucket, bucket totals, hot
-    # keys). The input is checkpointed to the session's checkpoint folder first, so upstream
-    # work such as decoding runs once, and a lost executor costs a re-read, not a recompute.
+    # The sums per bucket, the bucket totals and the hot keys all read these rows. They are kept
+    # on the executors' disks, so upstream work such as decoding runs once; what is lost with an
+    # executor is computed again.
     staged = with_buckets(df, order_by, plan.bounds, plan.hot_values).withColumns(deltas)
-    staged = staged.checkpoint()
+    staged = staged.persist(StorageLevel.DISK_ONLY) if keep else staged
     if partition_by:
         hot_keys = (
             staged.groupBy(*partition_by)

@@ -45,12 +45,14 @@ def running_counts(
     order_stats: DataFrame | None = None,
     partition_by: tuple[str, ...] = (),
     rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET,
+    keep: bool = True,
 ) -> DataFrame:
     """Add ``registrations`` and ``online``: the counts up to and including each event.
 
     ``order_stats`` is any frame with the same ``timestamp`` distribution as ``events`` (the raw
     messages are cheaper to scan than decoded events); it sets the bucket bounds that spread the
-    running sum over many tasks. Counts are kept per ``partition_by`` key when given.
+    running sum over many tasks. Counts are kept per ``partition_by`` key when given. ``keep`` is
+    false for events that are cached already.
     """
     stats = (order_stats if order_stats is not None else events).select("timestamp")
     plan = bucket_bounds(stats, "timestamp", rows_per_bucket)
@@ -63,6 +65,7 @@ def running_counts(
         },
         partition_by=partition_by,
         plan=plan,
+        keep=keep,
     )
 
 

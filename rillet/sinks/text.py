@@ -1,8 +1,10 @@
 """Text and table sinks of the jobs, for batch results and for micro-batches.
 
-Micro-batch writers put each batch into its own ``batch_id=<n>`` partition and overwrite only
-that partition, so a batch that Spark replays after a failure replaces its earlier attempt: the
-output holds every batch exactly once. Readers see the table through :func:`read_batches`.
+Micro-batch writers put each batch into its own ``run_id=<query>/batch_id=<n>`` partition and
+overwrite only that partition, so a batch that Spark replays after a failure replaces its earlier
+attempt: the output holds every batch exactly once. A query keeps its id in its checkpoint, so one
+that starts on a new checkpoint adds to what earlier ones wrote. Readers see the table through
+:func:`read_batches`.
 """
 
 from __future__ import annotations
@@ -12,6 +14,12 @@ from pyspark.sql import functions as F
 
 HOUR_FOLDER_FORMAT = "yyyy-MM-dd--HH"
 BATCH_COLUMN = "batch_id"
+RUN_COLUMN = "run_id"
+
+
+def run_id(spark: SparkSession) -> str:
+    """The id of the streaming query whose batch is being written; ``none`` outside of one."""
+    return spark.sparkContext.getLocalProperty("sql.streaming.queryId") or "none"
 
 
 def hour_folder(ts: Column) -> Column:
@@ -43,10 +51,11 @@ def write_single_text(lines: DataFrame, path: str) -> None:
 def write_batch(df: DataFrame, path: str, batch_id: int, fmt: str = "parquet") -> None:
     """Write one micro-batch into its own partition, replacing an earlier attempt of it."""
     (
-        df.withColumn(BATCH_COLUMN, F.lit(batch_id).cast("bigint"))
+        df.withColumn(RUN_COLUMN, F.lit(run_id(df.sparkSession)))
+        .withColumn(BATCH_COLUMN, F.lit(batch_id).cast("bigint"))
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(BATCH_COLUMN)
+        .partitionBy(RUN_COLUMN, BATCH_COLUMN)
         .format(fmt)
         .save(path)
     )
@@ -57,16 +66,17 @@ def write_batch_hourly_text(lines: DataFrame, path: str, time_col: str, batch_id
     out = lines.select(
         "line",
         hour_folder(F.col(time_col)).alias("hour"),
+        F.lit(run_id(lines.sparkSession)).alias(RUN_COLUMN),
         F.lit(batch_id).cast("bigint").alias(BATCH_COLUMN),
     )
     (
         out.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("hour", BATCH_COLUMN)
+        .partitionBy("hour", RUN_COLUMN, BATCH_COLUMN)
         .text(path)
     )
 
 
 def read_batches(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
-    """A table written by :func:`write_batch`, without its batch column."""
-    return spark.read.format(fmt).load(path).drop(BATCH_COLUMN)
+    """A table written by :func:`write_batch`, without its run and batch columns."""
+    return spark.read.format(fmt).load(path).drop(RUN_COLUMN, BATCH_COLUMN)

@@ -54,12 +54,16 @@ def committed_offset_start(
 
 
 def starting_offsets_json(
-    consumer_offsets: DataFrame, group: str = DEFAULT_GROUP, topic: str = "game.server.events.v1"
+    consumer_offsets: DataFrame,
+    partitions: int,
+    group: str = DEFAULT_GROUP,
+    topic: str = "game.server.events.v1",
 ) -> str:
     """The ``startingOffsets`` option for Spark's Kafka source from a group's commits.
 
-    Partitions without a commit start at the earliest offset (-2 in Kafka's option syntax). The
-    offsets table has one row per group and partition, so collecting one group's rows is small.
+    Spark wants all of the topic's ``partitions`` named; those without a commit start at the
+    earliest offset (-2 in Kafka's option syntax). The offsets table has one row per group and
+    partition, so collecting one group's rows is small.
     """
     rows = (
         consumer_offsets.where((F.col("group_id") == group) & (F.col("topic") == topic))
@@ -67,7 +71,8 @@ def starting_offsets_json(
         .agg(F.max("next_offset").alias("next_offset"))
         .collect()
     )
-    return json.dumps({topic: {str(r["partition"]): int(r["next_offset"]) for r in rows}})
+    earliest = {str(p): -2 for p in range(partitions)}
+    return json.dumps({topic: earliest | {str(r["partition"]): int(r["next_offset"]) for r in rows}})
 
 
 # Records per micro-batch at most, so a backlog (or a first run from the earliest offsets) is

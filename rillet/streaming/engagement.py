@@ -26,7 +26,7 @@ from rillet.plans.engagement import (
     running_counts,
     with_rate,
 )
-from rillet.sinks.text import BATCH_COLUMN, write_batch, write_batch_hourly_text
+from rillet.sinks.text import BATCH_COLUMN, RUN_COLUMN, run_id, write_batch, write_batch_hourly_text
 from rillet.sources.kafka import DEFAULT_GROUP, committed_offset_start, next_offsets
 from rillet.streaming.common import require_checkpoint, with_trigger
 from rillet.streaming.decode import decoded_stream
@@ -36,35 +36,24 @@ TOTALS_FOLDER = "_totals"
 
 
 def _totals_before(spark: SparkSession, totals_path: str, batch_id: int) -> tuple[int, int]:
-    """Totals at the end of the last batch before ``batch_id`` (0, 0 before the first).
+    """Totals at the end of the batch before ``batch_id`` (0, 0 before a run's first).
 
-    Every batch writes its totals, and batch ids are consecutive, so the previous batch's
-    partition is read directly; the table is scanned only if that partition is missing.
+    Every batch writes its totals before it completes, so without the previous ones the totals
+    table was lost or changed, and the report can't go on.
     """
     if batch_id == 0:
         return 0, 0
+    path = f"{totals_path}/{RUN_COLUMN}={run_id(spark)}/{BATCH_COLUMN}={batch_id - 1}"
     try:
-        previous = spark.read.parquet(f"{totals_path}/{BATCH_COLUMN}={batch_id - 1}")
-        row = previous.select("registrations", "online").first()
-    except AnalysisException:
-        row = None
-    if row is None:
-        try:
-            totals = spark.read.parquet(totals_path)
-        except AnalysisException:
-            return 0, 0
-        row = (
-            totals.where(F.col(BATCH_COLUMN) < batch_id)
-            .orderBy(F.col(BATCH_COLUMN).desc())
-            .select("registrations", "online")
-            .first()
-        )
-    return (int(row["registrations"]), int(row["online"])) if row else (0, 0)
+        row = spark.read.parquet(path).select("registrations", "online").first()
+    except AnalysisException as e:
+        raise ValueError(f"the totals of the previous batch are missing: {path}") from e
+    return int(row["registrations"]), int(row["online"])
 
 
 def report_batch(events: DataFrame, registrations0: int, online0: int) -> DataFrame:
     """Report rows of one batch of events, continuing from the given totals."""
-    counted = running_counts(events)
+    counted = running_counts(events, keep=False)
     carried = counted.withColumns(
         {
             "registrations": F.col("registrations") + F.lit(registrations0),

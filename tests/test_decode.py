@@ -146,12 +146,11 @@ def test_starting_offsets_option(spark, sf001):
     from rillet.sources.kafka import starting_offsets_json
 
     offsets = spark.read.parquet(os.path.join(sf001, "consumer_offsets.parquet"))
-    got = json.loads(starting_offsets_json(offsets))
-    want = {
-        str(r["partition"]): r["next_offset"]
-        for r in offsets.where("group_id = 'engagement-rate-job' AND topic = 'game.server.events.v1'").collect()
-    }
-    assert got == {"game.server.events.v1": want}
+    for group in ("engagement-rate-job", "offline-count-job", "unknown-group"):
+        committed = offsets.where((F.col("group_id") == group) & (F.col("topic") == "game.server.events.v1"))
+        want = {str(p): -2 for p in range(12)}
+        want |= {str(r["partition"]): r["next_offset"] for r in committed.collect()}
+        assert json.loads(starting_offsets_json(offsets, 12, group)) == {"game.server.events.v1": want}
 
 
 def test_extreme_event_times_do_not_fail(spark):

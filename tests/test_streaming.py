@@ -6,10 +6,12 @@ import datetime as dt
 import json
 import os
 
+import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from rillet.sinks.text import read_batches
-from rillet.sources.kafka import MESSAGE_SCHEMA
+from rillet.sources.kafka import MESSAGE_SCHEMA, latest_commits
 from rillet.streaming import engagement as s_eng
 from rillet.streaming import offline as s_off
 from rillet.streaming import pairs as s_pairs
@@ -197,3 +199,30 @@ def test_stream_started_at_commits_counts_from_zero(spark, scratch):
     q.awaitTermination()
     got = [(r["offset"], r["registrations"], r["online"]) for r in read_batches(spark, out).orderBy("offset").collect()]
     assert got == [(2, 1, 0), (3, 1, 1), (4, 1, 0)]
+
+
+def test_runs_on_new_checkpoints_add_up_and_lost_totals_stop_the_report(spark, scratch):
+    """Three runs over made-up messages, each started at the commits of those before it."""
+    schemas, inp, out, commits = _schemas(spark), f"{scratch}/in", f"{scratch}/out", f"{scratch}/commits"
+
+    def message(partition, offset):
+        key, value, topic, _, _, timestamp, kind = _messages([(1, "ONLINE", "a")])[0]
+        return key, value, topic, partition, offset, timestamp, kind
+
+    known = spark.createDataFrame([], "group_id string, topic string, partition int, next_offset bigint, committed_at timestamp")
+    arriving = [[(0, 0), (1, 0), (2, 0)], [(1, 1)], [(0, 1), (2, 1)]]
+    for run, places in enumerate(arriving):
+        _write_batches(spark, f"{inp}/{run}", [[message(*place) for place in places]], MESSAGE_SCHEMA)
+        stream = spark.readStream.schema(MESSAGE_SCHEMA).parquet(f"{inp}/*/chunk-*")
+        s_eng.start_engagement_from_commits(
+            stream, schemas, known, out, f"{scratch}/ckpt{run}", offsets_path=commits, available_now=True
+        ).awaitTermination()
+        known = spark.createDataFrame(latest_commits(read_batches(spark, commits)).collect(), known.schema)
+    found = [(r["partition"], r["offset"]) for r in read_batches(spark, out).collect()]
+    assert sorted(found) == sorted(place for places in arriving for place in places)
+    # The last run can't go on without the totals of its first batch.
+    os.rename(f"{out}/_totals", f"{scratch}/moved")
+    _write_batches(spark, f"{inp}/3", [[message(0, 2)]], MESSAGE_SCHEMA)
+    stream = spark.readStream.schema(MESSAGE_SCHEMA).parquet(f"{inp}/*/chunk-*")
+    with pytest.raises(StreamingQueryException, match="totals of the previous batch are missing"):
+        s_eng.start_engagement_stream(stream, schemas, out, f"{scratch}/ckpt2", available_now=True).awaitTermination()
