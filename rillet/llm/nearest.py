@@ -17,8 +17,9 @@ from pyspark.sql import functions as F
 LEVELS = (2, 8)
 #: Queries that are sent to all tasks at once; more are searched in turns.
 QUERIES = 20_000
-#: Pairs that are compared at once in a task.
+#: Pairs whose coarse bounds, and whose components, are in memory at once.
 PAIRS = 2_000_000
+GATHERED = 50_000
 RESULT = "query_id long, vec_id long, score long"
 
 
@@ -59,12 +60,15 @@ class Search:
         # Bounds are rounded, scores are whole numbers.
         slack = 0.5 + 1e-9 * np.abs(coarse).max() * np.abs(self.levels[0]).max() * len(coarse[0])
         query, row = np.nonzero(self.levels[0] @ coarse.T + slack >= self.least[:, None])
-        likely = np.einsum("ij,ij->i", self.levels[1][query], fine[row]) + slack >= self.least[query]
-        query, row = query[likely], row[likely]
-        score = np.einsum("ij,ij->i", self.vectors[query], vectors[row])
-        good = (score >= self.least[query]) & (ids[row] != self.ids[query])
-        new = (query[good], score[good], ids[row[good]])
-        query, score, other = (np.concatenate(x) for x in zip(self.found, new))
+        better = [self.found]
+        for start in range(0, len(query), GATHERED):
+            q, r = query[start : start + GATHERED], row[start : start + GATHERED]
+            likely = np.einsum("ij,ij->i", self.levels[1][q], fine[r]) + slack >= self.least[q]
+            q, r = q[likely], r[likely]
+            score = np.einsum("ij,ij->i", self.vectors[q], vectors[r])
+            good = (score >= self.least[q]) & (ids[r] != self.ids[q])
+            better.append([q[good], score[good], ids[r[good]]])
+        query, score, other = (np.concatenate(x) for x in zip(*better))
         order = np.lexsort((other, -score, query))
         query, score, other = query[order], score[order], other[order]
         rank = np.arange(len(query)) - np.searchsorted(query, query)
