@@ -71,8 +71,13 @@ def with_offline_line(counted: DataFrame) -> DataFrame:
 
 
 def offline_count_job(events: DataFrame, length: str = LENGTH, slide: str = SLIDE) -> DataFrame:
-    """``window_start_ms, window_end_ms, n, line``: the chained marker count per window."""
-    return count_markers(offline_markers(events, length, slide), length, slide)
+    """``window_start_ms, window_end_ms, n, line``: the chained marker count per window.
+
+    Only ``OFFLINE`` events give markers, so only they are grouped; a stream groups all events, as
+    each moves its watermark.
+    """
+    offline = events.where(F.col("event_type") == "OFFLINE")
+    return count_markers(offline_markers(offline, length, slide), length, slide)
 
 
 def players_with_and_without_offline(
