@@ -1,16 +1,16 @@
 """Batch jobs over a folder of tables, one function per job: ``job(spark, folder)``.
 
 Each reads the tables it needs from ``folder`` (``<folder>/<table>.parquet``) and returns the
-job's result as a lazy DataFrame; nothing is computed until the caller writes or collects it.
+job's result as a lazy DataFrame. Building a job that decodes messages reads the schema registry, a small
+table; all else is computed when the caller writes or collects the result.
 Streaming forms of the jobs live in :mod:`rillet.streaming`.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from rillet.plans import decode, engagement, offline, pairs, words
+from rillet.plans import decode, engagement, offline, pairs, players, words
 from rillet.sources import kafka
 from rillet.sources.tables import read_table
 
@@ -76,10 +76,7 @@ def hourly_engagement_snapshot(spark: SparkSession, folder: str) -> DataFrame:
 
 def player_running_online(spark: SparkSession, folder: str) -> DataFrame:
     """Per player, running registration and online counts after each of the player's events."""
-    messages = _messages(spark, folder)
-    events = decode.decode_player_events(messages, _schemas(spark, folder))
-    stats = messages.where(F.col("topic") == decode.PLAYER_TOPIC)
-    return engagement.player_running_online(events, stats)
+    return engagement.player_running_online(player_events(spark, folder))
 
 
 def committed_offset_start(spark: SparkSession, folder: str) -> DataFrame:
@@ -119,10 +116,7 @@ def offline_players_hourly(spark: SparkSession, folder: str) -> DataFrame:
 def late_events(spark: SparkSession, folder: str) -> DataFrame:
     """Events that arrive too late for a 2 s watermark, with how many of their windows had
     already closed."""
-    messages = _messages(spark, folder)
-    events = decode.decode_player_events(messages, _schemas(spark, folder))
-    stats = messages.where(F.col("topic") == decode.PLAYER_TOPIC)
-    return offline.late_events(events, stats)
+    return offline.late_events(player_events(spark, folder))
 
 
 def text_scan(spark: SparkSession, folder: str) -> DataFrame:
@@ -170,3 +164,19 @@ def event_time_skew(spark: SparkSession, folder: str) -> DataFrame:
     """Per Kafka partition, events ahead of their broker time or behind it by more than the
     watermark delay."""
     return offline.event_time_skew(player_events(spark, folder))
+
+
+def live_start_offsets(spark: SparkSession, folder: str) -> DataFrame:
+    """Where each consumer group starts reading every partition of the player topic, and how many
+    messages await it there."""
+    return kafka.live_start_offsets(_messages(spark, folder), read_table(spark, folder, "consumer_offsets"))
+
+
+def engagement_by_players(spark: SparkSession, folder: str) -> DataFrame:
+    """After every event: how many players are registered and online, each counted once, and the rate."""
+    return players.engagement_by_players(player_events(spark, folder))
+
+
+def player_sessions(spark: SparkSession, folder: str) -> DataFrame:
+    """When every player came online and went offline again, for play-time reports."""
+    return players.player_sessions(player_events(spark, folder))

@@ -1,137 +1,76 @@
 """Running sums in a total order, without moving every row into one task.
 
 A running total over a whole table is a window ``ORDER BY`` with no ``PARTITION BY``; Spark would
-gather all rows into a single partition for it. Here the order is cut into buckets whose bounds
-are quantiles of the leading order column, so buckets hold about the same number of rows:
+gather all rows into a single partition for it. Here the order is cut into fixed steps: seconds of
+a timestamp, or blocks of a number.
 
-1. every row gets the bucket of its leading order value (a binary search over the bounds);
-2. a window partitioned by bucket gives the running sum inside the bucket;
-3. the bucket totals (one row per bucket) get an exclusive running sum: the bucket's offset;
-4. the offset is joined back and added.
+1. a window partitioned by step gives the running sum inside the step;
+2. the totals of the steps are added up in two levels: over spans of steps, and inside each span;
+3. what came before a step is joined back and added.
 
-A value that holds many rows (a quantile that repeats) gets a bucket of its own, split further
-by the next order columns, so even one very hot timestamp does not end in a single task.
-With ``partition_by`` the same is done per key, e.g. per player.
-
-Tables of any size take the same steps; a larger one has more buckets.
+A step with very many rows, such as one hot timestamp, is split further by the next order columns.
+With ``partition_by`` sums are kept per key, e.g. per player, and only keys with very many rows are
+cut into steps. Tables of any size take the same path, and building it runs no job.
 """
 
 from __future__ import annotations
 
-import math
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
 
 from pyspark import StorageLevel
-from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import TimestampNTZType, TimestampType
 
-BUCKET_COLUMNS = ("_bucket", "_bucket_tie", "_bucket_block")
-
-# Rows a bucket should hold, and the most buckets to cut.
-DEFAULT_ROWS_PER_BUCKET = 2_000_000
-MAX_BUCKETS = 100_000
-LEAST_BUCKETS = 16
-# Inside a hot value's own bucket, consecutive values of the last order column are cut into
-# blocks of this many.
+# Rows of one key or step that a single task may sort. More are split, so split keys and steps
+# number at most a ten-millionth of the rows: the tables naming them are small enough to broadcast.
+HOT_ROWS = 10_000_000
+# A step is a second of microseconds, or this many numbers.
+SECOND = 1_000_000
+NUMBERS = 1 << 20
+# Steps whose totals are added up in one task (about an hour of seconds).
+SPAN = 4096
+# Inside a split step, the third order column is cut into blocks of this many.
 TIE_BLOCK = 1 << 20
-# Doubles hold integers exactly up to here; beyond it a hot value is not split further.
-_EXACT_DOUBLE = 2**53
-
-
-def _numeric(df: DataFrame, column: str) -> Column:
-    """The column as a double that keeps its order (timestamps as epoch microseconds)."""
-    dtype = df.schema[column].dataType
-    if isinstance(dtype, TimestampType | TimestampNTZType):
-        return F.unix_micros(F.col(column).cast("timestamp")).cast("double")
-    return F.col(column).cast("double")
 
+GROUP_COLUMNS = ("_step", "_at", "_tie", "_block")
 
-@dataclass(frozen=True)
-class BucketPlan:
-    """How to cut an order into buckets.
 
-    ``bounds`` are strictly increasing cut points of the leading order column (no bounds: one
-    bucket), ``hot_values`` the values that fill a whole bucket on their own, and
-    ``key_threshold`` the row count above which a key of a per-key running sum is split over
-    buckets (smaller keys stay whole). At most ``max_buckets`` keys can exceed it.
-    """
-
-    bounds: tuple[float, ...] = ()
-    hot_values: tuple[float, ...] = ()
-    key_threshold: int = DEFAULT_ROWS_PER_BUCKET
+def _is_time(rows: DataFrame, column: str) -> bool:
+    return isinstance(rows.schema[column].dataType, TimestampType | TimestampNTZType)
 
 
-def bucket_bounds(
-    stats: DataFrame,
-    column: str,
-    rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET,
-    max_buckets: int = MAX_BUCKETS,
-) -> BucketPlan:
-    """Plan buckets for ``column`` from the rows of ``stats``.
+def _number(rows: DataFrame, column: str) -> Column:
+    """The column as a whole number in the same order (timestamps as microseconds)."""
+    value = F.col(column)
+    return F.unix_micros(value.cast("timestamp")) if _is_time(rows, column) else value.cast("bigint")
 
-    ``stats`` needs only that column; it can be a cheap source with the same distribution as the
-    data to bucket (for example the raw messages' timestamps rather than the decoded events).
-    """
-    n = stats.count()
-    rows_per_bucket = max(1, rows_per_bucket)
-    n_buckets = max(LEAST_BUCKETS, min(max_buckets, math.ceil(n / rows_per_bucket)))
-    key_threshold = max(rows_per_bucket, math.ceil(n / max_buckets))
-    probabilities = [i / n_buckets for i in range(1, n_buckets)]
-    # A declarative aggregate: partial sketches per task, merged through a shuffle, one row back.
-    row = stats.agg(
-        F.percentile_approx(_numeric(stats, column), probabilities, 4 * n_buckets).alias("q")
-    ).first()
-    values = [float(v) for v in (row["q"] or []) if v is not None]
-    hot = sorted({v for i, v in enumerate(values) if i and values[i - 1] == v})
-    hot = [v for v in hot if abs(v) < _EXACT_DOUBLE]
-    bounds = set(values)
-    for v in hot:
-        bounds.update((v, v + 1.0))
-    return BucketPlan(
-        tuple(sorted(b for b in bounds if not math.isnan(b))), tuple(hot), key_threshold
-    )
 
-
-def with_buckets(
-    df: DataFrame,
-    order_by: Sequence[str],
-    bounds: Sequence[float],
-    hot: Sequence[float] = (),
+def with_steps(
+    rows: DataFrame, order_by: Sequence[str], partition_by: Sequence[str] = (), hot_rows: int = HOT_ROWS
 ) -> DataFrame:
-    """Add the bucket columns :data:`BUCKET_COLUMNS`, ordered like ``order_by``.
+    """Add :data:`GROUP_COLUMNS`, which compare like ``order_by``, and ``_split``.
 
-    ``_bucket`` is the index of the bound interval holding the leading order value. For a hot
-    value (its own interval), ``_bucket_tie`` and ``_bucket_block`` split it by the next order
-    columns: the second column itself and blocks of :data:`TIE_BLOCK` of the third. Elsewhere both
-    are 0. Buckets compare in the same order as the rows they hold.
+    Rows of a key that is not split (``_split`` is false) are all in group 0. In a step with more
+    than ``hot_rows`` rows, ``_at``, ``_tie`` and ``_block`` are the leading order value, the
+    second one and a block of the third; elsewhere they are 0.
     """
-    if not bounds:
-        return df.withColumns({c: F.lit(0).cast("bigint") for c in BUCKET_COLUMNS})
-    lead = order_by[0]
-    splits = [-math.inf, *bounds, math.inf]
-    staged = df.withColumn("_bucket_key", _numeric(df, lead))
-    bucketed = Bucketizer(
-        splits=splits, inputCol="_bucket_key", outputCol="_bucket_d", handleInvalid="keep"
-    ).transform(staged)
-    position = {v: i for i, v in enumerate(splits)}
-    hot_index = [float(position[v]) for v in hot]
-    is_hot = F.col("_bucket_d").isin(*hot_index) if hot_index else F.lit(False)
-    tie = F.col(order_by[1]).cast("bigint") if len(order_by) > 1 else F.lit(0).cast("bigint")
-    block = (
-        F.floor(F.col(order_by[2]) / TIE_BLOCK).cast("bigint")
-        if len(order_by) > 2
-        else F.lit(0).cast("bigint")
-    )
-    return bucketed.withColumns(
-        {
-            "_bucket": F.col("_bucket_d").cast("bigint"),
-            "_bucket_tie": F.when(is_hot, tie).otherwise(F.lit(0).cast("bigint")),
-            "_bucket_block": F.when(is_hot, block).otherwise(F.lit(0).cast("bigint")),
-        }
-    ).drop("_bucket_key", "_bucket_d")
+    keys, zero = list(partition_by), F.lit(0).cast("bigint")
+    lead, *ties = [_number(rows, c) for c in order_by[:3]] + [zero] * (3 - len(order_by[:3]))
+    step = F.floor(lead / (SECOND if _is_time(rows, order_by[0]) else NUMBERS))
+    many = F.count(F.lit(1)) > hot_rows
+    if keys:
+        hot_keys = rows.groupBy(*keys).agg(many.alias("_split")).where("_split")
+        rows = rows.join(F.broadcast(hot_keys), keys, "left").withColumn("_split", F.col("_split").isNotNull())
+    else:
+        rows = rows.withColumn("_split", F.lit(True))
+    rows = rows.withColumn("_step", F.when(F.col("_split"), step).otherwise(zero))
+    full = rows.where("_split").groupBy(*keys, "_step").agg(many.alias("_full")).where("_full")
+    rows = rows.join(F.broadcast(full), [*keys, "_step"], "left")
+    if_full = lambda value: F.when(F.col("_full"), value.cast("bigint")).otherwise(zero)
+    return rows.withColumns(
+        {"_at": if_full(lead), "_tie": if_full(ties[0]), "_block": if_full(F.floor(ties[1] / TIE_BLOCK))}
+    ).drop("_full")
 
 
 def running_sums(
@@ -139,16 +78,15 @@ def running_sums(
     order_by: Sequence[str],
     values: Mapping[str, Column],
     partition_by: Sequence[str] = (),
-    plan: BucketPlan | None = None,
+    hot_rows: int = HOT_ROWS,
     keep: bool = True,
 ) -> DataFrame:
     """Add one column per entry of ``values``: its sum over all earlier rows and this one.
 
     Rows are ordered by ``order_by`` (which must be unique within each ``partition_by`` key) and
-    summed per key. ``plan`` comes from :func:`bucket_bounds`; without bounds the sum is a
-    single window per key. All columns of ``df`` are kept.
+    summed per key. All columns of ``df`` are kept.
     """
-    return running_aggregates(df, order_by, values, "sum", True, partition_by, plan, keep)
+    return running_aggregates(df, order_by, values, "sum", True, partition_by, hot_rows, keep)
 
 
 def running_aggregates(
@@ -158,75 +96,44 @@ def running_aggregates(
     how: str = "sum",
     include_current: bool = True,
     partition_by: Sequence[str] = (),
-    plan: BucketPlan | None = None,
+    hot_rows: int = HOT_ROWS,
     keep: bool = True,
 ) -> DataFrame:
     """Running ``sum`` or ``max`` of each of ``values`` in ``order_by`` order, per key.
 
     With ``include_current=False`` a row sees only the rows before it (a max over nothing is
-    NULL, a sum over nothing 0). Set ``keep`` to false if ``df`` is stored or cached already. See
-    :func:`running_sums` for the other arguments.
+    NULL, a sum over nothing 0). Keys and steps with more than ``hot_rows`` rows are split.
 
-    Per key, only keys with more than ``plan.key_threshold`` rows are split over buckets; their
-    number is bounded, so the table flagging them is broadcast, and only their bucket offsets
-    are computed and joined back.
+    The rows are read several times: unless ``keep`` is false, for a ``df`` that is stored or cached
+    already, they are kept on the executors' disks, so upstream work such as decoding runs once.
+    What is lost with an executor is computed again.
     """
     agg = {"sum": F.sum, "max": F.max}[how]
-    plan = plan or BucketPlan()
-    bucketed = bool(plan.bounds)
+    combine = (lambda a, b: a + b) if how == "sum" else F.greatest
+    filled = (lambda c: F.coalesce(c, F.lit(0))) if how == "sum" else (lambda c: c)
+    keys, group = list(partition_by), [*partition_by, *GROUP_COLUMNS]
     deltas = {f"_delta_{name}": col for name, col in values.items()}
-    if not bucketed:
-        staged = df.withColumns(deltas)
-        frame = Window.partitionBy(*partition_by).orderBy(*order_by)
-        frame = frame.rowsBetween(Window.unboundedPreceding, 0 if include_current else -1)
-        local = staged.withColumns({name: agg(f"_delta_{name}").over(frame) for name in values})
-        if how == "sum" and not include_current:
-            local = local.withColumns({n: F.coalesce(F.col(n), F.lit(0)) for n in values})
-        return local.drop(*deltas)
-
-    # The sums per bucket, the bucket totals and the hot keys all read these rows. They are kept
-    # on the executors' disks, so upstream work such as decoding runs once; what is lost with an
-    # executor is computed again.
-    staged = with_buckets(df, order_by, plan.bounds, plan.hot_values).withColumns(deltas)
-    staged = staged.persist(StorageLevel.DISK_ONLY) if keep else staged
-    if partition_by:
-        hot_keys = (
-            staged.groupBy(*partition_by)
-            .agg(F.count(F.lit(1)).alias("_rows"))
-            .where(F.col("_rows") > plan.key_threshold)
-            .select(*partition_by, F.lit(True).alias("_hot_key"))
-        )
-        # At most (rows / key_threshold) <= MAX_BUCKETS keys: a bounded broadcast.
-        staged = staged.join(F.broadcast(hot_keys), list(partition_by), "left")
-        split = F.coalesce(F.col("_hot_key"), F.lit(False))
-        staged = staged.withColumns(
-            {c: F.when(split, F.col(c)).otherwise(F.lit(0).cast("bigint")) for c in BUCKET_COLUMNS}
-        )
-    else:
-        split = F.lit(True)
-    group = [*partition_by, *BUCKET_COLUMNS]
-    frame = Window.partitionBy(*group).orderBy(*order_by)
-    frame = frame.rowsBetween(Window.unboundedPreceding, 0 if include_current else -1)
-    local = staged.withColumns({name: agg(f"_delta_{name}").over(frame) for name in values})
-    totals = staged.where(split).groupBy(*group).agg(
-        *[agg(f"_delta_{name}").alias(f"_total_{name}") for name in values]
+    staged = df.withColumns(deltas)
+    staged = with_steps(staged.persist(StorageLevel.DISK_ONLY) if keep else staged, order_by, keys, hot_rows)
+
+    upto = Window.partitionBy(*group).orderBy(*order_by)
+    upto = upto.rowsBetween(Window.unboundedPreceding, 0 if include_current else -1)
+    local = staged.withColumns({name: agg(f"_delta_{name}").over(upto) for name in values})
+
+    totals = staged.where("_split").groupBy(*group).agg(*[agg(f"_delta_{n}").alias(f"_total_{n}") for n in values])
+    totals = totals.withColumn("_span", F.floor(F.col("_step") / SPAN))
+    earlier = lambda *by: Window.partitionBy(*by).rowsBetween(Window.unboundedPreceding, -1)
+    spans = totals.groupBy(*keys, "_span").agg(*[agg(f"_total_{n}").alias(f"_total_{n}") for n in values])
+    spans = spans.select(
+        *keys, "_span", *[agg(f"_total_{n}").over(earlier(*keys).orderBy("_span")).alias(f"_spans_{n}") for n in values]
     )
-    before = Window.partitionBy(*partition_by).orderBy(*BUCKET_COLUMNS)
-    before = before.rowsBetween(Window.unboundedPreceding, -1)
-    offsets = totals.select(
-        *group, *[agg(f"_total_{name}").over(before).alias(f"_offset_{name}") for name in values]
+    in_span = earlier(*keys, "_span").orderBy(*GROUP_COLUMNS)
+    before = totals.withColumns({f"_steps_{n}": agg(f"_total_{n}").over(in_span) for n in values})
+    before = before.join(spans, [*keys, "_span"]).select(
+        *group,
+        *[combine(filled(F.col(f"_spans_{n}")), filled(F.col(f"_steps_{n}"))).alias(f"_before_{n}") for n in values],
     )
-    joined = local.join(offsets, list(group), "left")
-    if how == "sum":
-        zero = F.lit(0)
-        combined = {
-            name: F.coalesce(F.col(name), zero) + F.coalesce(F.col(f"_offset_{name}"), zero)
-            if not include_current
-            else F.col(name) + F.coalesce(F.col(f"_offset_{name}"), zero)
-            for name in values
-        }
-    else:
-        combined = {name: F.greatest(F.col(name), F.col(f"_offset_{name}")) for name in values}
-    return joined.withColumns(combined).drop(
-        *deltas, *[f"_offset_{name}" for name in values], *BUCKET_COLUMNS, "_hot_key"
+    added = {n: combine(filled(F.col(n)), filled(F.col(f"_before_{n}"))) for n in values}
+    return local.join(before, group, "left").withColumns(added).drop(
+        *deltas, *[f"_before_{n}" for n in values], *GROUP_COLUMNS, "_split"
     )

@@ -269,6 +269,19 @@ def rejects_of(decoded: DataFrame, with_payload: bool = False) -> DataFrame:
     return decoded.where(F.col("reason").isNotNull()).select(*REJECT_COLUMNS, *extra)
 
 
+def check_quarantine(quarantine: DataFrame, messages: DataFrame, topic: str = PLAYER_TOPIC) -> DataFrame:
+    """The rows of a quarantine table, failing if one's raw key or value is not its message's."""
+    origin = messages.where(F.col("topic") == topic).select(
+        "partition", "offset", F.col("key").alias("_key"), F.col("value").alias("_value"), F.lit(True).alias("_found")
+    )
+    same = F.col("_found") & F.col("key").eqNullSafe(F.col("_key")) & F.col("value").eqNullSafe(F.col("_value"))
+    failure = F.raise_error(F.concat_ws(" ", F.lit("quarantined payload differs from message"), "partition", "offset"))
+    joined = quarantine.join(origin, ["partition", "offset"], "left")
+    return joined.where(F.when(F.coalesce(same, F.lit(False)), F.lit(True)).otherwise(failure.cast("boolean"))).select(
+        *REJECT_COLUMNS, "key", "value"
+    )
+
+
 def fail_on_rejects(decoded: DataFrame) -> DataFrame:
     """The decoded messages, failing the job at the first rejected one (strict mode)."""
     failure = F.raise_error(

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rillet.functions import report
-from rillet.operators.running import DEFAULT_ROWS_PER_BUCKET, bucket_bounds, running_sums
+from rillet.operators.running import HOT_ROWS, running_sums
 from rillet.plans import decode
 from rillet.sources.kafka import ARRIVAL_ORDER, DEFAULT_GROUP, committed_offset_start
 
@@ -42,20 +42,15 @@ def with_rate(df: DataFrame) -> DataFrame:
 
 def running_counts(
     events: DataFrame,
-    order_stats: DataFrame | None = None,
     partition_by: tuple[str, ...] = (),
-    rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET,
+    hot_rows: int = HOT_ROWS,
     keep: bool = True,
 ) -> DataFrame:
     """Add ``registrations`` and ``online``: the counts up to and including each event.
 
-    ``order_stats`` is any frame with the same ``timestamp`` distribution as ``events`` (the raw
-    messages are cheaper to scan than decoded events); it sets the bucket bounds that spread the
-    running sum over many tasks. Counts are kept per ``partition_by`` key when given. ``keep`` is
-    false for events that are cached already.
+    Counts are kept per ``partition_by`` key when given. ``keep`` is false for events that are
+    cached already.
     """
-    stats = (order_stats if order_stats is not None else events).select("timestamp")
-    plan = bucket_bounds(stats, "timestamp", rows_per_bucket)
     return running_sums(
         events,
         ARRIVAL_ORDER,
@@ -64,23 +59,19 @@ def running_counts(
             "online": online_delta(F.col("event_type")),
         },
         partition_by=partition_by,
-        plan=plan,
+        hot_rows=hot_rows,
         keep=keep,
     )
 
 
-def engagement_report(
-    events: DataFrame,
-    order_stats: DataFrame | None = None,
-    rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET,
-) -> DataFrame:
+def engagement_report(events: DataFrame, hot_rows: int = HOT_ROWS) -> DataFrame:
     """One report row per event: ``partition, offset, registrations, online, rate_pct, line``.
 
     ``rate_pct`` is ``online / registrations * 100`` and NULL before the first registration; the
     line then shows ``NaN``, ``Infinity`` or ``-Infinity`` as the division printed.
     """
     needed = events.select(*ARRIVAL_ORDER, "event_type")
-    counted = running_counts(needed, order_stats, rows_per_bucket=rows_per_bucket)
+    counted = running_counts(needed, hot_rows=hot_rows)
     return with_rate(counted).select(*ENGAGEMENT_COLUMNS, "timestamp")
 
 
@@ -88,12 +79,11 @@ def engagement_rate_job(
     messages: DataFrame,
     schemas: DataFrame,
     topic: str = decode.PLAYER_TOPIC,
-    rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET,
+    hot_rows: int = HOT_ROWS,
 ) -> DataFrame:
     """Decode the player topic and report the running engagement after every event."""
     events = decode.decode_player_events(messages, schemas, topic)
-    stats = messages.where(F.col("topic") == topic)
-    return engagement_report(events, stats, rows_per_bucket).drop("timestamp")
+    return engagement_report(events, hot_rows).drop("timestamp")
 
 
 def observed_counters(events: DataFrame) -> DataFrame:
@@ -140,14 +130,10 @@ def hourly_engagement_snapshot(events: DataFrame) -> DataFrame:
     )
 
 
-def player_running_online(
-    events: DataFrame,
-    order_stats: DataFrame | None = None,
-    rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET,
-) -> DataFrame:
+def player_running_online(events: DataFrame, hot_rows: int = HOT_ROWS) -> DataFrame:
     """Per player, the running counts after each of that player's events in arrival order."""
     needed = events.select(*ARRIVAL_ORDER, "event_type", "player_id")
-    counted = running_counts(needed, order_stats, ("player_id",), rows_per_bucket)
+    counted = running_counts(needed, ("player_id",), hot_rows)
     return counted.select("partition", "offset", "player_id", "registrations", "online")
 
 
@@ -157,7 +143,7 @@ def engagement_from_committed_offsets(
     consumer_offsets: DataFrame,
     group: str = DEFAULT_GROUP,
     topic: str = decode.PLAYER_TOPIC,
-    rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET,
+    hot_rows: int = HOT_ROWS,
 ) -> DataFrame:
     """A fresh engagement report that starts at a consumer group's committed offsets.
 
@@ -166,4 +152,4 @@ def engagement_from_committed_offsets(
     """
     unread = committed_offset_start(messages, consumer_offsets, group, topic)
     events = decode.decode_player_events(unread, schemas, topic)
-    return engagement_report(events, unread, rows_per_bucket).drop("timestamp")
+    return engagement_report(events, hot_rows).drop("timestamp")

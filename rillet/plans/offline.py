@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rillet.functions import report
-from rillet.operators.running import DEFAULT_ROWS_PER_BUCKET, bucket_bounds, running_aggregates
+from rillet.operators.running import HOT_ROWS, running_aggregates
 from rillet.sources.kafka import ARRIVAL_ORDER
 
 LENGTH = "20 seconds"
@@ -96,11 +96,10 @@ def players_with_and_without_offline(
 
 def late_events(
     events: DataFrame,
-    order_stats: DataFrame | None = None,
     delay_ms: int = 2000,
     length_ms: int = 20_000,
     slide_ms: int = 5_000,
-    rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET,
+    hot_rows: int = HOT_ROWS,
 ) -> DataFrame:
     """Events that arrive too late for the watermark, and how many of their windows had closed.
 
@@ -109,15 +108,13 @@ def late_events(
     closed for the event when its end is at or before that watermark. Columns: ``partition,
     offset, event_time, watermark, closed_windows``; only events with a closed window.
     """
-    stats = (order_stats if order_stats is not None else events).select("timestamp")
-    plan = bucket_bounds(stats, "timestamp", rows_per_bucket)
     seen = running_aggregates(
         events.select(*ARRIVAL_ORDER, "event_time"),
         ARRIVAL_ORDER,
         {"_max_before": F.unix_millis("event_time")},
         how="max",
         include_current=False,
-        plan=plan,
+        hot_rows=hot_rows,
     )
     per_event = length_ms // slide_ms
     watermark_ms = F.col("_max_before") - delay_ms

@@ -4,7 +4,7 @@ Per key, values are taken in ``seq`` order (rows with a null key or value take n
 paired first with second, third with fourth, and so on. Each completed pair gives
 ``(a + b) div 2``, truncated toward zero; a last value without a partner waits.
 
-A value's place in its key is a running count, computed with the bucketed running sum of
+A value's place in its key is a running count, computed with the running sum of
 :mod:`rillet.operators.running`, so a key holding a large share of the rows is still spread over
 many tasks. Pairs are then two-row groups.
 """
@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rillet.operators.running import DEFAULT_ROWS_PER_BUCKET, bucket_bounds, running_sums
+from rillet.operators.running import HOT_ROWS, running_sums
 
 PAIR_SIZE = 2
 
@@ -23,17 +23,16 @@ def valid_values(keyed_values: DataFrame) -> DataFrame:
     return keyed_values.where(F.col("key").isNotNull() & F.col("value").isNotNull())
 
 
-def with_place(values: DataFrame, rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET) -> DataFrame:
+def with_place(values: DataFrame, hot_rows: int = HOT_ROWS) -> DataFrame:
     """Add ``place``: 1 for a key's first value in ``seq`` order, 2 for the next, ..."""
-    plan = bucket_bounds(values.select("seq"), "seq", rows_per_bucket)
-    return running_sums(values, ("seq",), {"place": F.lit(1)}, partition_by=("key",), plan=plan)
+    return running_sums(values, ("seq",), {"place": F.lit(1)}, partition_by=("key",), hot_rows=hot_rows)
 
 
 def pairwise_average_job(
-    keyed_values: DataFrame, rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET
+    keyed_values: DataFrame, hot_rows: int = HOT_ROWS
 ) -> DataFrame:
     """``key, window_index, average`` for every completed pair of each key."""
-    placed = with_place(valid_values(keyed_values), rows_per_bucket)
+    placed = with_place(valid_values(keyed_values), hot_rows)
     pairs = placed.groupBy(
         "key", ((F.col("place") - 1) / PAIR_SIZE).cast("bigint").alias("window_index")
     ).agg(

@@ -38,16 +38,48 @@ def text_files_from_folder(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def read_text_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """Lines of every file of ``folder`` as UTF-8 text, split at LF with one CR removed.
+    """Lines of every file under ``folder`` as UTF-8 text, split at LF with one CR removed.
 
     Large files are split across tasks by Spark's text reader, so this scales to very big
     files; it does not number lines, and the reader drops a byte-order mark at a file's start
-    (use :func:`text_files_from_folder` and :func:`text_scan` to keep both).
+    (see :func:`word_count_folder`).
     """
-    raw = spark.read.text(folder, lineSep="\n")
+    raw = spark.read.text(folder, lineSep="\n", recursiveFileLookup=True)
     return raw.select(F.col("_metadata.file_path").alias("path"), strip_one_cr(F.col("value")).alias("line"))
 
 
+def marked_first_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """The first ``line`` of every uncompressed file under ``folder`` that starts with a byte-order mark.
+
+    The text reader drops that mark, which shows in the sizes: the file is three bytes longer than its
+    lines with one line end each (two, if the last line has none).
+    """
+    raw = spark.read.text(folder, lineSep="\n", recursiveFileLookup=True).select(
+        F.col("_metadata.file_path").alias("path"),
+        F.col("_metadata.file_size").alias("size"),
+        # Ids grow within a block, and the first line lies in the first one.
+        F.when(F.col("_metadata.file_block_start") == 0, F.monotonically_increasing_id()).alias("place"),
+        "value",
+    )
+    files = raw.groupBy("path").agg(
+        (F.first("size") - F.sum(F.octet_length("value") + 1)).alias("more"), F.min_by("value", "place").alias("line")
+    )
+    return files.where("more >= 2").select(strip_one_cr(F.col("line")).alias("line"))
+
+
+def word_count_folder(spark: SparkSession, folder: str) -> DataFrame:
+    """``word, n`` over all text files under ``folder``, each of which may be read by many tasks.
+
+    The words are those of :func:`word_count_job` on the same files: a byte-order mark at a file's
+    start is part of the first word.
+    """
+    first = F.get(split_words(F.col("line")), F.lit(0))
+    change = F.inline(F.array(F.struct(first, F.lit(-1)), F.struct(F.concat(F.lit("\ufeff"), first), F.lit(1))))
+    changes = marked_first_lines(spark, folder).select(change.alias("word", "n"))
+    counts = word_count(read_text_folder(spark, folder)).union(changes)
+    return counts.groupBy("word").agg(F.sum("n").alias("n")).where("n > 0")
+
+
 def tokenize_lines(lines: DataFrame) -> DataFrame:
     """One row per word: ``path``, ``line_no``, ``token_no`` (from 1), ``token``."""
     tokens = lines.select(

@@ -59,8 +59,7 @@ def run_engagement(
     ).persist()
     try:
         decode.rejects_of(decoded, with_payload=True).write.mode(mode).parquet(quarantine_path)
-        stats = messages.where(F.col("topic") == decode.PLAYER_TOPIC)
-        rows = engagement.engagement_report(decode.events_of(decoded), stats).persist()
+        rows = engagement.engagement_report(decode.events_of(decoded)).persist()
         rows.drop("timestamp").write.mode(mode).parquet(output)
         write_hourly_text(rows, lines_path, "timestamp", mode=mode)
         rows.unpersist()
@@ -99,5 +98,4 @@ def run_word_count_folder(
     spark: SparkSession, text_folder: str, output: str, mode: str = "errorifexists"
 ) -> None:
     """Write the ``word, n`` rows of every word over all files of a folder of UTF-8 text."""
-    files = words.text_files_from_folder(spark, text_folder)
-    words.word_count_job(files).write.mode(mode).parquet(output)
+    words.word_count_folder(spark, text_folder).write.mode(mode).parquet(output)

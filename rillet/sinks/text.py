@@ -40,6 +40,25 @@ def write_hourly_text(lines: DataFrame, path: str, time_col: str, mode: str = "a
     out.write.mode(mode).partitionBy("hour").text(path)
 
 
+def read_hourly_text(spark: SparkSession, path: str) -> DataFrame:
+    """The ``line`` of every line in hourly folders, with the ``hour`` of its folder."""
+    lines = spark.read.schema("line string, hour string").text(path, lineSep="\n")
+    return lines.select("hour", "line")
+
+
+def compare_hourly_text(written: DataFrame, lines: DataFrame, time_col: str) -> DataFrame:
+    """Per hour and distinct line: how often it was read back and how often the report has it.
+
+    ``written`` comes from :func:`read_hourly_text`, ``lines`` is the report. Columns: ``hour, line,
+    n_read, n_report``; the two counts are equal unless lines were lost, repeated or changed.
+    """
+    reported = lines.select(hour_folder(F.col(time_col)).alias("hour"), "line", F.lit(0).alias("_read"))
+    both = written.select("hour", "line", F.lit(1).alias("_read")).unionByName(reported)
+    return both.groupBy("hour", "line").agg(
+        F.count_if(F.col("_read") == 1).alias("n_read"), F.count_if(F.col("_read") == 0).alias("n_report")
+    )
+
+
 def write_single_text(lines: DataFrame, path: str) -> None:
     """Write the ``line`` column through one writer to one text output, replacing it.
 

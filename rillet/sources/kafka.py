@@ -75,6 +75,35 @@ def starting_offsets_json(
     return json.dumps({topic: earliest | {str(r["partition"]): int(r["next_offset"]) for r in rows}})
 
 
+def live_start_offsets(
+    messages: DataFrame,
+    consumer_offsets: DataFrame,
+    new_group: str = "new-group",
+    topic: str = "game.server.events.v1",
+) -> DataFrame:
+    """Where every consumer group starts reading each partition, and how many records await it.
+
+    Columns: ``group_id, partition, start_offset, messages``, for all groups that ever committed and
+    one that never did. ``start_offset`` is the group's commit, or -2 (the earliest record) without one.
+    Records are counted once between neighbouring starts, not once per group.
+    """
+    records = messages.where(F.col("topic") == topic)
+    groups = consumer_offsets.select("group_id").union(consumer_offsets.sparkSession.createDataFrame([(new_group,)], "g string"))
+    commits = consumer_offsets.where(F.col("topic") == topic).groupBy("group_id", "partition")
+    # Some partitions times some groups: a table that doesn't grow with the records.
+    starts = records.select("partition").distinct().crossJoin(groups.distinct())
+    starts = starts.join(commits.agg(F.max("next_offset").alias("start_offset")), ["group_id", "partition"], "left")
+    starts = starts.withColumn("start_offset", F.coalesce("start_offset", F.lit(-2)))
+    points = starts.groupBy("partition").agg(F.sort_array(F.collect_set("start_offset")).alias("_points"))
+    passed = F.size(F.filter("_points", lambda point: point <= F.col("offset")))
+    counted = records.join(F.broadcast(points), "partition").groupBy("partition", passed.alias("_passed"))
+    reads = F.col("_passed") >= F.array_position("_points", F.col("start_offset"))
+    joined = starts.join(points, "partition").join(counted.agg(F.count(F.lit(1)).alias("_n")), "partition")
+    return joined.groupBy("group_id", "partition", "start_offset").agg(
+        F.coalesce(F.sum(F.when(reads, F.col("_n"))), F.lit(0)).alias("messages")
+    )
+
+
 # Records per micro-batch at most, so a backlog (or a first run from the earliest offsets) is
 # read in bounded batches and every per-batch group stays bounded too.
 DEFAULT_MAX_OFFSETS_PER_TRIGGER = 20_000_000

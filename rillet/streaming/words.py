@@ -50,7 +50,7 @@ def start_windowed_word_count(
     available_now: bool = False,
     lines_path: str | None = None,
 ) -> StreamingQuery:
-    """Write the windowed report rows (Parquet) and lines (text) through one writer each.
+    """Write the windowed report rows (Parquet), and their lines (text) through one writer.
 
     The first batch of a fresh query replaces whatever an earlier run left in the outputs;
     every batch then lands in its own partition, so a replayed batch replaces its first attempt.
@@ -58,12 +58,12 @@ def start_windowed_word_count(
     result = windowed_word_count_stream(arrived)
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        rows = batch.repartition(1).withColumn(BATCH_COLUMN, F.lit(batch_id).cast("bigint"))
+        rows = batch.withColumn(BATCH_COLUMN, F.lit(batch_id).cast("bigint"))
         rows.persist()
         try:
             targets = [(rows, output, "parquet")]
             if lines_path:
-                targets.append((rows.select("line", BATCH_COLUMN), lines_path, "text"))
+                targets.append((rows.select("line", BATCH_COLUMN).repartition(1), lines_path, "text"))
             for df, path, fmt in targets:
                 writer = df.write.partitionBy(BATCH_COLUMN).format(fmt)
                 if batch_id == 0:

@@ -8,7 +8,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from rillet.operators.running import bucket_bounds, running_sums
+from rillet.operators.running import GROUP_COLUMNS, running_sums, with_steps
 from rillet.plans import decode, engagement
 from tests import bruteforce as bf
 
@@ -27,12 +27,12 @@ def events_sorted(spark, sf001):
     return sorted(events, key=lambda r: (r["timestamp"], r["partition"], r["offset"]))
 
 
-@pytest.mark.parametrize("rows_per_bucket", [10**9, 997])
-def test_engagement_report_matches_a_loop(spark, sf001, events_sorted, rows_per_bucket):
+@pytest.mark.parametrize("hot_rows", [10**9, 997])
+def test_engagement_report_matches_a_loop(spark, sf001, events_sorted, hot_rows):
     messages, schemas = _tables(spark, sf001)
     got = {
         (r["partition"], r["offset"]): (r["registrations"], r["online"], r["rate_pct"], r["line"])
-        for r in engagement.engagement_rate_job(messages, schemas, rows_per_bucket=rows_per_bucket).collect()
+        for r in engagement.engagement_rate_job(messages, schemas, hot_rows=hot_rows).collect()
     }
     expected = bf.running_totals(
         [((r["partition"], r["offset"]), r["event_type"]) for r in events_sorted]
@@ -87,19 +87,19 @@ def test_rate_rounds_half_away_from_zero(spark):
 
 
 def test_hot_timestamp_is_split_and_order_kept(spark):
-    """A third of the rows share one timestamp; buckets split it and the sums stay exact."""
+    """A third of the rows share one timestamp; it is split and the sums stay exact."""
     base = dt.datetime(2024, 1, 1, tzinfo=dt.timezone.utc)
     rows = []
     for i in range(600):
         ts = base + dt.timedelta(seconds=100) if i % 3 == 0 else base + dt.timedelta(seconds=i)
         rows.append((i % 4, i, ts, (i * 7) % 5 - 2))
     df = spark.createDataFrame(rows, "partition int, offset bigint, timestamp timestamp, v int")
-    plan = bucket_bounds(df, "timestamp", rows_per_bucket=50)
-    assert plan.hot_values
+    groups = with_steps(df, ("timestamp", "partition", "offset"), hot_rows=60).groupBy(*GROUP_COLUMNS).count()
+    assert groups.agg(F.max("count")).first()[0] <= 60
     got = {
         r["offset"]: r["total"]
         for r in running_sums(
-            df, ("timestamp", "partition", "offset"), {"total": F.col("v")}, plan=plan
+            df, ("timestamp", "partition", "offset"), {"total": F.col("v")}, hot_rows=60
         ).collect()
     }
     total = 0
@@ -108,12 +108,12 @@ def test_hot_timestamp_is_split_and_order_kept(spark):
         assert got[o] == total
 
 
-@pytest.mark.parametrize("rows_per_bucket", [10**9, 300])
-def test_player_running_online_per_player(spark, sf001, events_sorted, rows_per_bucket):
-    """With small buckets the busiest players are split over buckets; counts stay exact."""
+@pytest.mark.parametrize("hot_rows", [10**9, 300])
+def test_player_running_online_per_player(spark, sf001, events_sorted, hot_rows):
+    """Players with more rows than allowed are split over steps; counts stay exact."""
     messages, schemas = _tables(spark, sf001)
     events = decode.decode_player_events(messages, schemas)
-    per_player = engagement.player_running_online(events, messages, rows_per_bucket=rows_per_bucket)
+    per_player = engagement.player_running_online(events, hot_rows=hot_rows)
     got = {(r["partition"], r["offset"]): (r["registrations"], r["online"]) for r in per_player.collect()}
     state = {}
     for r in events_sorted:
@@ -127,7 +127,7 @@ def test_player_running_online_per_player(spark, sf001, events_sorted, rows_per_
 def test_hourly_snapshot_is_the_last_report_row_of_each_hour(spark, sf001):
     messages, schemas = _tables(spark, sf001)
     events = decode.decode_player_events(messages, schemas)
-    rows = engagement.engagement_report(events, messages).collect()
+    rows = engagement.engagement_report(events).collect()
     last = {}
     count = {}
     for r in sorted(rows, key=lambda r: (r["timestamp"], r["partition"], r["offset"])):

@@ -92,10 +92,10 @@ def test_late_events_match_loop(spark, sf001):
             if closed:
                 want[(r["partition"], r["offset"])] = closed
         top = ms if top is None else max(top, ms)
-    for rows_per_bucket in (10**9, 1000):
+    for hot_rows in (10**9, 1000):
         got = {
             (r["partition"], r["offset"]): r["closed_windows"]
-            for r in offline.late_events(events, m, rows_per_bucket=rows_per_bucket).collect()
+            for r in offline.late_events(events, hot_rows=hot_rows).collect()
         }
         assert got == want
 

@@ -20,8 +20,8 @@ def test_sample_pairs(spark):
     assert pending == [(1, 4, 2), (3, 12, 9)]
 
 
-@pytest.mark.parametrize("rows_per_bucket", [10**9, 300])
-def test_pairs_match_loop_on_table(spark, sf001, rows_per_bucket):
+@pytest.mark.parametrize("hot_rows", [10**9, 300])
+def test_pairs_match_loop_on_table(spark, sf001, hot_rows):
     df = spark.read.parquet(os.path.join(sf001, "keyed_values.parquet"))
     by_key = {}
     for r in df.collect():
@@ -32,7 +32,7 @@ def test_pairs_match_loop_on_table(spark, sf001, rows_per_bucket):
     )
     got = sorted(
         (r["key"], r["window_index"], r["average"])
-        for r in pairs.pairwise_average_job(df, rows_per_bucket=rows_per_bucket).collect()
+        for r in pairs.pairwise_average_job(df, hot_rows=hot_rows).collect()
     )
     assert got == want
 

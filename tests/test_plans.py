@@ -32,13 +32,13 @@ def test_decoding_runs_once_per_query(spark, sf001):
     assert final.count("ArrowEvalPython") == 1
 
 
-def test_bucketed_running_sum_shuffles_events_by_bucket(spark, sf001):
+def test_running_sum_shuffles_events_by_step(spark, sf001):
     messages = read_table(spark, sf001, "player_messages")
     schemas = read_table(spark, sf001, "avro_schemas")
-    df = engagement.engagement_rate_job(messages, schemas, rows_per_bucket=1000)
+    df = engagement.engagement_rate_job(messages, schemas, hot_rows=1000)
     plan = _plan(df).split("+- == Initial Plan ==")[0]
-    assert "hashpartitioning(_bucket" in plan
-    # The only single-partition exchange carries the per-bucket totals, after an aggregate.
+    assert "hashpartitioning(_step" in plan
+    # The only single-partition exchange carries the totals, after an aggregate.
     lines = plan.splitlines()
     for i, line in enumerate(lines):
         if "Exchange SinglePartition" in line:

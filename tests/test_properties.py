@@ -9,7 +9,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from rillet.operators.running import bucket_bounds, running_sums
+from rillet.operators.running import running_sums
 from rillet.plans import pairs, words
 from tests import bruteforce as bf
 
@@ -35,14 +35,13 @@ EVENT = st.tuples(st.integers(0, 50), st.integers(0, 3), st.integers(-3, 3))
 
 @settings(max_examples=15, deadline=None)
 @given(st.lists(EVENT, min_size=1, max_size=60), st.integers(1, 7), st.sampled_from([3, 10, 10**9]))
-def test_running_sums_match_loop_for_any_partitioning(spark, events, parts, rows_per_bucket):
+def test_running_sums_match_loop_for_any_partitioning(spark, events, parts, hot_rows):
     base = dt.datetime(2024, 1, 1)
     rows = [(p, i, base + dt.timedelta(seconds=s), v) for i, (s, p, v) in enumerate(events)]
     df = spark.createDataFrame(rows, "partition int, offset bigint, timestamp timestamp, v int").repartition(parts)
-    plan = bucket_bounds(df.select("timestamp"), "timestamp", rows_per_bucket)
     got = {
         r["offset"]: r["total"]
-        for r in running_sums(df, ("timestamp", "partition", "offset"), {"total": F.col("v")}, plan=plan).collect()
+        for r in running_sums(df, ("timestamp", "partition", "offset"), {"total": F.col("v")}, hot_rows=hot_rows).collect()
     }
     total = 0
     for p, o, ts, v in sorted(rows, key=lambda r: (r[2], r[0], r[1])):
@@ -55,7 +54,7 @@ VALUE = st.tuples(st.sampled_from([1, 2, 3, None]), st.one_of(st.none(), st.inte
 
 @settings(max_examples=15, deadline=None)
 @given(st.lists(VALUE, min_size=1, max_size=40), st.integers(1, 5), st.sampled_from([2, 10**9]))
-def test_pairs_match_loop_for_any_partitioning(spark, values, parts, rows_per_bucket):
+def test_pairs_match_loop_for_any_partitioning(spark, values, parts, hot_rows):
     rows = [(i * 3, k, v) for i, (k, v) in enumerate(values)]
     df = spark.createDataFrame(rows, "seq bigint, key bigint, value bigint").repartition(parts)
     by_key = {}
@@ -63,5 +62,5 @@ def test_pairs_match_loop_for_any_partitioning(spark, values, parts, rows_per_bu
         if k is not None and v is not None:
             by_key.setdefault(k, []).append((s, v))
     want = sorted((k, i, a) for k, vs in by_key.items() for i, a in bf.pairwise_averages(vs))
-    got = sorted(tuple(r) for r in pairs.pairwise_average_job(df, rows_per_bucket=rows_per_bucket).collect())
+    got = sorted(tuple(r) for r in pairs.pairwise_average_job(df, hot_rows=hot_rows).collect())
     assert got == want
