@@ -9,12 +9,12 @@ chained count are stateful aggregations in one query, the second windowing the f
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from rillet.plans import decode, offline
-from rillet.sinks.text import write_batch, write_batch_hourly_text
+from rillet.sinks.text import read_hourly_text, write_batch, write_batch_hourly_text
 from rillet.streaming.common import require_checkpoint, with_trigger
 
 
@@ -77,3 +77,9 @@ def start_window_stream(
         .option("checkpointLocation", require_checkpoint(checkpoint))
     )
     return with_trigger(writer, available_now).start()
+
+
+def read_report_lines(spark: SparkSession, lines_path: str) -> DataFrame:
+    """The offline count's lines in their hourly folders: ``hour, window_start_ms, line``."""
+    start = F.regexp_extract("line", r"([0-9]{10,})", 1).cast("bigint")
+    return read_hourly_text(spark, lines_path).select("hour", start.alias("window_start_ms"), "line")
