@@ -40,7 +40,7 @@ def type_kind(type_json: Column) -> Column:
     """Reduce one Avro type (as JSON text, or a bare primitive name) to a decoding kind.
 
     The kind is a primitive name, ``enum``, ``fixed:<size>``, or ``unsupported`` for nested
-    records, arrays, maps and references to named types, which the column decoder cannot walk.
+    records, arrays, maps and references to named types, whose values differ in shape from message to message.
     """
     declared = F.get_json_object(type_json, "$.type")
     size = F.get_json_object(type_json, "$.size")

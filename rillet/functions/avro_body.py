@@ -2,8 +2,8 @@
 
 Avro encodes ``int``/``long`` as zig-zag variable-length integers (7 bits per byte, the high bit
 set on every byte but the last) and ``string``/``bytes`` as such a length followed by the bytes;
-a union starts with the index of its branch. Only flat records of primitive, enum and fixed
-fields are walked, which is what the player topic's registry holds.
+a union starts with the index of its branch. Fields of primitive, enum and fixed types are walked
+here; others are stepped over by :mod:`rillet.functions.avro_nested`.
 
 The walk is a vectorised Arrow UDF: Spark ships the message bytes to Python one Arrow batch at a
 time; the batch is walked with NumPy array operations over the Arrow buffers (no copy per row),
@@ -21,6 +21,8 @@ import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from rillet.functions.avro_nested import parse_record, skip
+
 HEADER_BYTES = 5
 INT_VARINT_BYTES = 5
 LONG_VARINT_BYTES = 10
@@ -68,9 +70,11 @@ def walk_batch(
     program: Program,
     event_time_field: int | None,
     player_id_field: int | None,
+    nested: tuple[list, dict] = ([], {}),
 ):
     """Walk the bodies of many messages of one schema at once.
 
+    ``nested`` holds the fields' full types, needed where a kind is ``unsupported`` by this walk.
     ``data`` holds the messages back to back; message ``i`` is ``data[start[i]:end[i]]``.
     Returns (complete, eventTime, eventTime present, playerId present, playerId start,
     playerId length) as arrays.
@@ -119,6 +123,11 @@ def walk_batch(
                 pos[rows] = p + _FIXED_WIDTH[kind]
             elif kind.startswith("fixed:"):
                 pos[rows] = p + int(kind[6:])
+            elif k < len(nested[0]):
+                of = nested[0][k][1][b] if is_union else nested[0][k]
+                after = [skip(of, nested[1], memoryview(data), *place) for place in zip(p.tolist(), e.tolist())]
+                ok[rows] &= np.array(after) >= 0
+                pos[rows] = np.maximum(p, after)
             else:
                 ok[rows] = False
             if k == player_id_field:
@@ -143,6 +152,7 @@ def decode_bodies(
     programs: Mapping[int, Program],
     event_time_fields: Mapping[int, int | None],
     player_id_fields: Mapping[int, int | None],
+    nested: Mapping[int, tuple[list, dict]] = {},
 ) -> pa.StructArray:
     """Walk one Arrow batch of framed messages; returns the struct :data:`BODY_SCHEMA`."""
     data, start, end = _binary_buffers(values)
@@ -168,6 +178,7 @@ def decode_bodies(
             program,
             event_time_fields.get(int(sid)),
             player_id_fields.get(int(sid)),
+            nested.get(int(sid), ([], {})),
         )
         ok[rows], ms[rows], has_ms[rows], present[rows], pid_start[rows], pid_len[rows] = r
     texts = [None] * n
@@ -191,6 +202,7 @@ def body_decoder(
     programs: Mapping[int, Program],
     event_time_fields: Mapping[int, int | None],
     player_id_fields: Mapping[int, int | None],
+    schemas: Mapping[int, str] = {},
 ):
     """A function of (value, schema_id) columns giving the struct :data:`BODY_SCHEMA`.
 
@@ -201,10 +213,12 @@ def body_decoder(
     programs = {int(k): tuple((bool(u), tuple(b)) for u, b in v) for k, v in programs.items()}
     et_fields = dict(event_time_fields)
     pid_fields = dict(player_id_fields)
+    has_nested = {k for k, fields in programs.items() if any("unsupported" in b for _, b in fields)}
+    nested = {k: parse_record(schemas[k]) for k in has_nested if k in schemas}
 
     @F.arrow_udf(BODY_SCHEMA)
     def decode_body(values: pa.Array, schema_ids: pa.Array) -> pa.Array:
-        return decode_bodies(values, schema_ids, programs, et_fields, pid_fields)
+        return decode_bodies(values, schema_ids, programs, et_fields, pid_fields, nested)
 
     # Marked nondeterministic only so that Catalyst neither copies the call into pushed-down
     # filters nor evaluates it twice; the walk itself is a pure function of its inputs.

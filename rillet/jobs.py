@@ -9,6 +9,7 @@ Streaming forms of the jobs live in :mod:`rillet.streaming`.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from rillet.plans import decode, engagement, offline, pairs, players, words
 from rillet.sources import kafka
@@ -180,3 +181,11 @@ def engagement_by_players(spark: SparkSession, folder: str) -> DataFrame:
 def player_sessions(spark: SparkSession, folder: str) -> DataFrame:
     """When every player came online and went offline again, for play-time reports."""
     return players.player_sessions(player_events(spark, folder))
+
+
+def decode_client_messages(spark: SparkSession, folder: str) -> DataFrame:
+    """What became of every message of the client topic, whose records may hold arrays, maps and
+    nested types: its event, or why it gave none."""
+    catalog = decode.schema_catalog(read_table(spark, folder, "client_schemas"))
+    decoded = decode.decode_messages(read_table(spark, folder, "client_messages"), catalog, decode.CLIENT_TOPIC)
+    return decoded.select(F.col("partition").cast("bigint").alias("partition"), "offset", "outcome", "event_time", "player_id")

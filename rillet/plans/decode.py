@@ -29,6 +29,8 @@ from rillet.functions.ids import is_valid_player_id, normalize_player_id
 
 # The player topic the jobs read by default.
 PLAYER_TOPIC = "game.server.events.v1"
+# The topic of the players' own programs, whose records may be nested.
+CLIENT_TOPIC = "game.client.events.v1"
 
 # Record names (without namespace) that become events, and the event type of each.
 EVENT_TYPE_BY_RECORD = {
@@ -50,7 +52,7 @@ REJECT_REASONS = (
 # Outcomes of messages that are dropped without being rejected.
 DROP_OUTCOMES = ("null_player_id", "unmapped_name")
 
-# A registry larger than this is joined with a shuffle instead of being broadcast.
+# A registry larger than this is an error, as it is brought to the driver and broadcast.
 BROADCAST_SCHEMA_LIMIT = 100_000
 
 _SCHEMA_JSON = (
@@ -74,7 +76,10 @@ def schema_catalog(schemas: DataFrame) -> DataFrame:
     ``has_event_time`` (a long ``eventTime`` field exists, logical type or not) and
     ``player_id_nullable`` (``playerId`` is a union that includes null).
     """
-    parsed = schemas.select("schema_id", F.from_json("schema_json", _SCHEMA_JSON).alias("s"))
+    registered = F.col("registered_at") if "registered_at" in schemas.columns else F.lit(None).cast("timestamp")
+    parsed = schemas.select(
+        "schema_id", "schema_json", registered.alias("registered_at"), F.from_json("schema_json", _SCHEMA_JSON).alias("s")
+    )
     full_name = F.col("s.name")
     dotted = full_name.contains(".")
     record_name = F.element_at(F.split(full_name, r"\."), -1)
@@ -95,6 +100,8 @@ def schema_catalog(schemas: DataFrame) -> DataFrame:
     )
     out = parsed.select(
         "schema_id",
+        "schema_json",
+        "registered_at",
         record_name.alias("record_name"),
         namespace.alias("namespace"),
         fields.alias("fields"),
@@ -122,6 +129,8 @@ def schema_catalog(schemas: DataFrame) -> DataFrame:
         F.col("fields").alias("decode_fields"),
         F.when(et_pos > 0, (et_pos - 1).cast("int")).alias("event_time_field"),
         F.when(pid_pos > 0, (pid_pos - 1).cast("int")).alias("player_id_field"),
+        "schema_json",
+        "registered_at",
     )
 
 
@@ -143,7 +152,7 @@ def _programs(catalog: DataFrame):
     is brought to the driver and shipped with the decoding function.
     """
     rows = (
-        catalog.select("schema_id", "decode_fields", "event_time_field", "player_id_field")
+        catalog.select("schema_id", "decode_fields", "event_time_field", "player_id_field", "schema_json")
         .limit(BROADCAST_SCHEMA_LIMIT + 1)
         .collect()
     )
@@ -156,7 +165,7 @@ def _programs(catalog: DataFrame):
     }
     et = {r["schema_id"]: r["event_time_field"] for r in rows}
     pid = {r["schema_id"]: r["player_id_field"] for r in rows}
-    return programs, et, pid
+    return programs, et, pid, {r["schema_id"]: r["schema_json"] for r in rows}
 
 
 def decode_messages(
@@ -172,7 +181,8 @@ def decode_messages(
     ``playerId`` text as written), ``event_time``, ``event_type``, ``player_id`` (canonical),
     ``outcome``, ``reason`` (the reject reason, NULL unless rejected) and ``event_time_ms``.
 
-    The registry is joined by broadcast (it is small and its size is checked). Works on
+    Where the registry has ``registered_at`` times, a message knows only schemas that were registered by
+    its own ``timestamp``. The registry is joined by broadcast (it is small and its size is checked). Works on
     streaming input as well.
 
     With ``events_only`` only messages that can become events (a valid frame of a schema whose
@@ -181,12 +191,12 @@ def decode_messages(
     """
     if topic is not None:
         messages = messages.where(F.col("topic") == topic)
-    programs, et_fields, pid_fields = _programs(catalog)
-    walk_body = body_decoder(programs, et_fields, pid_fields)
+    walk_body = body_decoder(*_programs(catalog))
     slim = catalog.select(
         F.col("schema_id").alias("_sid"),
         "record_name",
         F.col("event_type").alias("_mapped_type"),
+        F.col("registered_at").alias("_registered_at"),
     )
     framed = messages.withColumns(
         {
@@ -195,6 +205,8 @@ def decode_messages(
         }
     )
     joined = framed.join(F.broadcast(slim), framed["schema_id"] == slim["_sid"], "left")
+    registered = F.coalesce(F.col("_registered_at") <= F.col("timestamp"), F.lit(True))
+    joined = joined.withColumn("_sid", F.when(registered, F.col("_sid")))
     if events_only:
         joined = joined.where(F.col("_frame_ok") & F.col("_mapped_type").isNotNull())
     # Only framed messages of a known schema travel to the body walker.

@@ -23,14 +23,17 @@ def run_decode(
     quarantine_path: str,
     strict: bool = False,
     mode: str = "errorifexists",
+    tables: tuple[str, str] = ("player_messages", "avro_schemas"),
+    topic: str = decode.PLAYER_TOPIC,
 ) -> None:
     """Write the events table and the quarantine (rejects with raw key, value and reason).
 
     Events are partitioned by the ``day`` of their broker time, so jobs over a time range read
     only the days they need. With ``strict`` the job fails at the first reject instead.
+    ``tables`` names the messages and their schema registry.
     """
-    messages = read_table(spark, folder, "player_messages")
-    decoded = decode.decode_messages(messages, decode.schema_catalog(read_table(spark, folder, "avro_schemas")))
+    messages, schemas = (read_table(spark, folder, name) for name in tables)
+    decoded = decode.decode_messages(messages, decode.schema_catalog(schemas), topic)
     if strict:
         decoded = decode.fail_on_rejects(decoded)
     decoded = decoded.persist()
