@@ -50,7 +50,7 @@ def test_group_starts_lead_to_the_unread_records(spark, sf0001):
 
 def test_words_of_files_read_in_many_parts(spark, scratch):
     """Byte-order marks, carriage returns and missing last line ends, in files cut every 64 bytes."""
-    texts = ["﻿one two\r\n" + "a b  é\n" * 50, "﻿one", "one﻿ two\n\n", "", "﻿\nx"]
+    texts = ["\ufeffone two\r\n" + "a b  é\n" * 50, "\ufeffone", "one\ufeff two\n\n", "", "\ufeff\nx"]
     for i, text in enumerate(texts):
         with open(os.path.join(scratch, f"{i}.txt"), "wb") as file:
             file.write(text.encode())
