@@ -25,6 +25,8 @@ BITS = 64
 ROW, PAIR = 2500.0, 3.0
 #: Fingerprints that are compared in one group at most; larger groups are compared in pairs of shares.
 GROUP = 20_000
+#: Rows of the table of larger groups that are sent to all tasks at most; a larger table is joined by shuffle.
+BROADCAST_ROWS = 1_000_000
 
 
 def fingerprints(docs: DataFrame, shingle: int = 4) -> DataFrame:
@@ -169,10 +171,9 @@ def near_links(distinct: DataFrame, distance: int) -> DataFrame:
         meetings.append(F.struct(F.lit(number).alias("part"), F.array(own, *flipped).alias("values")))
     met = distinct.select("fingerprint", F.explode(F.array(*meetings)).alias("m"))
     met = met.select("fingerprint", F.col("m.part").alias("part"), F.explode("m.values").alias("value"))
-    # Not more groups than total rows / GROUP can be that large.
     large = met.groupBy("part", "value").count().where(F.col("count") > GROUP)
-    large = large.select("part", "value", F.ceil(F.col("count") / (GROUP / 2)).cast("int").alias("shares"))
-    met = met.join(F.broadcast(large), ["part", "value"], "left")
+    large = write_once(large.select("part", "value", F.ceil(F.col("count") / (GROUP / 2)).cast("int").alias("shares")), "large-groups")
+    met = met.join(F.broadcast(large) if large.count() <= BROADCAST_ROWS else large.hint("merge"), ["part", "value"], "left")
     share = F.pmod(F.xxhash64("fingerprint"), F.col("shares")).cast("int")
     others = F.transform(F.sequence(F.lit(0), F.col("shares") - 1), lambda i: F.least(i, share) * F.col("shares") + F.greatest(i, share))
     met = met.withColumn("shares", F.explode(F.when(F.col("shares").isNull(), F.array(F.lit(-1))).otherwise(others)))

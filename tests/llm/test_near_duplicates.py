@@ -3,6 +3,7 @@ from __future__ import annotations
 import random
 
 import numpy as np
+import pytest
 from xxhash import xxh64_intdigest
 
 from rillet.llm import near_duplicates
@@ -52,8 +53,10 @@ def test_groups_equal_brute_force(spark):
         assert row["component_id"] == groups[row["doc_id"]]
 
 
-def test_large_groups_are_linked_in_shares(spark, monkeypatch):
+@pytest.mark.parametrize("broadcast_rows", [1000, 0])
+def test_large_groups_are_linked_in_shares(spark, monkeypatch, broadcast_rows):
     monkeypatch.setattr(near_duplicates, "GROUP", 8)
+    monkeypatch.setattr(near_duplicates, "BROADCAST_ROWS", broadcast_rows)
     pick = random.Random(4)
     near = [sum(1 << b for b in pick.sample(range(64), 2)) for _ in range(60)]
     values = sorted({*near, *(pick.getrandbits(64) for _ in range(60))})
