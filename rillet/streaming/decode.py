@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from rillet.plans import decode
@@ -10,14 +12,28 @@ from rillet.sinks.text import write_batch
 from rillet.streaming.common import require_checkpoint, with_trigger
 
 
+#: The schema registry: a table that stays as it is, or a function that reads it as it is now.
+Registry = DataFrame | Callable[[SparkSession], DataFrame]
+
+
 def decoded_stream(messages: DataFrame, schemas: DataFrame, topic: str = decode.PLAYER_TOPIC) -> DataFrame:
     """The streaming messages with their decode outcome (decoding keeps no state)."""
     return decode.decode_messages(messages, decode.schema_catalog(schemas), topic)
 
 
+def decoded_batch(batch: DataFrame, schemas: Registry, topic: str = decode.PLAYER_TOPIC) -> DataFrame:
+    """The messages of one micro-batch with their decode outcome.
+
+    If ``schemas`` is a function the registry is read anew, so schemas that were registered after the
+    stream started are known without a restart.
+    """
+    now = schemas if isinstance(schemas, DataFrame) else schemas(batch.sparkSession)
+    return decode.decode_messages(batch, decode.schema_catalog(now), topic)
+
+
 def start_decode_stream(
     messages: DataFrame,
-    schemas: DataFrame,
+    schemas: Registry,
     events_path: str,
     quarantine_path: str,
     checkpoint: str,
@@ -27,17 +43,16 @@ def start_decode_stream(
     """Append decoded events to ``events_path`` and rejects (with raw key and value and the
     reason) to ``quarantine_path``, each micro-batch exactly once. Rejects never stop the stream.
     """
-    decoded = decoded_stream(messages, schemas, topic)
 
-    def write(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
+    def write(messages: DataFrame, batch_id: int) -> None:
+        batch = decoded_batch(messages, schemas, topic).persist()
         try:
             write_batch(decode.events_of(batch), events_path, batch_id)
             write_batch(decode.rejects_of(batch, with_payload=True), quarantine_path, batch_id)
         finally:
             batch.unpersist()
 
-    writer = decoded.writeStream.foreachBatch(write).option(
+    writer = messages.writeStream.foreachBatch(write).option(
         "checkpointLocation", require_checkpoint(checkpoint)
     )
     return with_trigger(writer, available_now).start()

@@ -8,7 +8,9 @@ its first attempt and every event gets exactly one report row. Event time plays
 event is ever dropped as late.
 
 The two side counters are published as observed metrics named ``engagement_counters`` on every
-micro-batch; :class:`CounterTotals` adds them up for a running query.
+micro-batch; :class:`CounterTotals` adds them up for a running query. Spark observes only what the
+stream itself computes, so a stream that reads the registry for each micro-batch doesn't publish them;
+its end-of-batch totals hold the same numbers.
 """
 
 from __future__ import annotations
@@ -29,7 +31,7 @@ from rillet.plans.engagement import (
 from rillet.sinks.text import BATCH_COLUMN, RUN_COLUMN, run_id, write_batch, write_batch_hourly_text
 from rillet.sources.kafka import DEFAULT_GROUP, committed_offset_start, next_offsets
 from rillet.streaming.common import require_checkpoint, with_trigger
-from rillet.streaming.decode import decoded_stream
+from rillet.streaming.decode import Registry, decoded_batch, decoded_stream
 
 COUNTERS = "engagement_counters"
 TOTALS_FOLDER = "_totals"
@@ -63,9 +65,21 @@ def report_batch(events: DataFrame, registrations0: int, online0: int) -> DataFr
     return with_rate(carried).select(*ENGAGEMENT_COLUMNS, "timestamp")
 
 
+def _with_counters(decoded: DataFrame) -> DataFrame:
+    """Publish the side counters of a stream of decoded messages."""
+    is_event = F.col("outcome").isin(*decode.EVENT_TYPES)
+    return decoded.observe(
+        COUNTERS,
+        F.sum(F.when(is_event, registration_delta(F.col("outcome"))).otherwise(0)).alias(
+            "registrations_total"
+        ),
+        F.sum(F.when(is_event, online_delta(F.col("outcome"))).otherwise(0)).alias("online_total"),
+    )
+
+
 def start_engagement_stream(
     messages: DataFrame,
-    schemas: DataFrame,
+    schemas: Registry,
     output: str,
     checkpoint: str,
     lines_path: str | None = None,
@@ -82,22 +96,17 @@ def start_engagement_stream(
     location is required; the query checkpoints every 10 seconds unless ``available_now``.
     With ``offsets_path``, every completed batch also records ``group``'s next offsets there, in
     the committed-offsets layout (read the current ones with ``latest_commits``), so a fresh job
-    can start where this one stopped.
+    can start where this one stopped. Pass a function as ``schemas`` to read the registry for every
+    micro-batch, so that schemas registered meanwhile are known.
     """
     require_checkpoint(checkpoint)
-    decoded = decoded_stream(messages, schemas, topic)
-    is_event = F.col("outcome").isin(*decode.EVENT_TYPES)
-    observed = decoded.observe(
-        COUNTERS,
-        F.sum(F.when(is_event, registration_delta(F.col("outcome"))).otherwise(0)).alias(
-            "registrations_total"
-        ),
-        F.sum(F.when(is_event, online_delta(F.col("outcome"))).otherwise(0)).alias("online_total"),
-    )
+    fixed = isinstance(schemas, DataFrame)
+    stream = _with_counters(decoded_stream(messages, schemas, topic)) if fixed else messages
     totals_path = f"{output.rstrip('/')}/{TOTALS_FOLDER}"
 
     def write(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
+        batch = batch if fixed else decoded_batch(batch, schemas, topic)
         batch.persist()
         try:
             regs0, online0 = _totals_before(spark, totals_path, batch_id)
@@ -122,7 +131,7 @@ def start_engagement_stream(
         finally:
             batch.unpersist()
 
-    writer = observed.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
+    writer = stream.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
     return with_trigger(writer, available_now).start()
 
 
@@ -155,7 +164,7 @@ class CounterTotals(StreamingQueryListener):
 
 def start_engagement_from_commits(
     messages: DataFrame,
-    schemas: DataFrame,
+    schemas: Registry,
     consumer_offsets: DataFrame,
     output: str,
     checkpoint: str,

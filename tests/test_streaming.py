@@ -15,6 +15,7 @@ from rillet.sources.kafka import MESSAGE_SCHEMA, latest_commits
 from rillet.streaming import engagement as s_eng
 from rillet.streaming import offline as s_off
 from rillet.streaming import pairs as s_pairs
+from rillet.streaming.decode import start_decode_stream
 from tests import bruteforce as bf
 
 BASE = dt.datetime(2024, 1, 1, tzinfo=dt.timezone.utc)
@@ -226,3 +227,24 @@ def test_runs_on_new_checkpoints_add_up_and_lost_totals_stop_the_report(spark, s
     stream = spark.readStream.schema(MESSAGE_SCHEMA).parquet(f"{inp}/*/chunk-*")
     with pytest.raises(StreamingQueryException, match="totals of the previous batch are missing"):
         s_eng.start_engagement_stream(stream, schemas, out, f"{scratch}/ckpt2", available_now=True).awaitTermination()
+
+
+@pytest.mark.parametrize("job", ["events", "report"])
+def test_schema_registered_between_batches_decodes_without_restart(spark, scratch, job):
+    """Made-up messages, one a micro-batch; offline events get their schema after the first."""
+    rows = _messages([(1, "ONLINE", "a"), (2, "OFFLINE", "a")])
+    _write_batches(spark, f"{scratch}/in", [[r] for r in rows], MESSAGE_SCHEMA)
+    messages, reads = _stream(spark, f"{scratch}/in", MESSAGE_SCHEMA), []
+
+    def registry(session):
+        reads.append(1)
+        return _schemas(session).where(F.col("schema_id") <= 1 + len(reads))
+
+    out, quarantine, ckpt = (f"{scratch}/{d}" for d in ("out", "quarantine", "ckpt"))
+    if job == "events":
+        query = start_decode_stream(messages, registry, out, quarantine, ckpt, available_now=True)
+    else:
+        query = s_eng.start_engagement_stream(messages, registry, out, ckpt, quarantine_path=quarantine, available_now=True)
+    query.awaitTermination()
+    assert len(reads) == 2
+    assert sorted(r["offset"] for r in read_batches(spark, out).collect()) == [0, 1]
