@@ -18,6 +18,7 @@ from collections.abc import Mapping, Sequence
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -146,6 +147,22 @@ def _binary_buffers(values: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarra
     return data, offsets[:-1], offsets[1:]
 
 
+def cut_texts(data: np.ndarray, start: np.ndarray, length: np.ndarray) -> pa.Array:
+    """The texts at ``start`` in ``data``, null where ``length`` is negative.
+
+    Bytes that are not UTF-8 become replacement characters.
+    """
+    sizes = np.maximum(length, 0)
+    offsets = np.r_[0, np.cumsum(sizes)]
+    places = np.repeat(start - offsets[:-1], sizes) + np.arange(offsets[-1])
+    buffers = [None, pa.py_buffer(offsets.astype(np.int32)), pa.py_buffer(data[places])]
+    texts = pc.if_else(pa.array(length >= 0), pa.Array.from_buffers(pa.binary(), len(start), buffers), None)
+    try:
+        return texts.cast(pa.string())
+    except pa.ArrowInvalid:
+        return pa.array([None if t is None else t.decode("utf-8", "replace") for t in texts.to_pylist()], pa.string())
+
+
 def decode_bodies(
     values: pa.Array,
     schema_ids: pa.Array,
@@ -181,18 +198,13 @@ def decode_bodies(
             nested.get(int(sid), ([], {})),
         )
         ok[rows], ms[rows], has_ms[rows], present[rows], pid_start[rows], pid_len[rows] = r
-    texts = [None] * n
-    with_text = np.nonzero(present & (pid_len >= 0))[0]
-    if len(with_text):
-        raw = memoryview(data)
-        for i, s, ln in zip(with_text.tolist(), pid_start[with_text].tolist(), pid_len[with_text].tolist()):
-            texts[i] = str(raw[s : s + ln], "utf-8", "replace")
+    texts = cut_texts(data, pid_start, np.where(present, pid_len, -1))
     return pa.StructArray.from_arrays(
         [
             pa.array(ok),
             pa.array(ms, mask=~has_ms),
             pa.array(present),
-            pa.array(texts, type=pa.string()),
+            texts,
         ],
         names=["body_ok", "event_ms", "pid_present", "raw_pid"],
     )
@@ -208,7 +220,7 @@ def body_decoder(
 
     ``programs`` maps schema ids to their field programs; it comes from the (small, bounded)
     schema registry and travels with the function to the executors. Each Arrow batch is
-    decoded schema by schema with array operations; only player id texts become Python strings.
+    decoded schema by schema with array operations.
     """
     programs = {int(k): tuple((bool(u), tuple(b)) for u, b in v) for k, v in programs.items()}
     et_fields = dict(event_time_fields)

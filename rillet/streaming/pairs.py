@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
@@ -24,38 +25,25 @@ STATE_SCHEMA = "pending_seq bigint, pending_value bigint, has_pending boolean, p
 PENDING_SCHEMA = "key bigint, pending_seq bigint, pending_value bigint"
 
 
-def _truncated_average(a: int, b: int) -> int:
-    total = a + b
-    q = abs(total) // PAIR_SIZE
-    return q if total >= 0 else -q
+def truncated_averages(first: np.ndarray, second: np.ndarray) -> np.ndarray:
+    """Averages of two 64-bit numbers each, rounded towards zero, exact also where their sum overflows."""
+    floor = (first >> 1) + (second >> 1) + (first & second & 1)
+    return floor + ((first ^ second) & 1 & (floor < 0))
 
 
 def pair_up(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
     """Pair one key's new values after its pending value; emit the completed pairs."""
-    if state.exists:
-        pending_seq, pending_value, has_pending, pairs = state.get
-    else:
-        pending_seq, pending_value, has_pending, pairs = None, None, False, 0
+    _, pending_value, has_pending, pairs = state.get if state.exists else (None, None, False, 0)
     rows = pd.concat(list(batches), ignore_index=True).sort_values("seq", kind="stable")
-    out_index, out_avg = [], []
-    for seq, value in zip(rows["seq"].tolist(), rows["value"].tolist()):
-        if has_pending:
-            out_index.append(pairs)
-            out_avg.append(_truncated_average(int(pending_value), int(value)))
-            pairs += 1
-            has_pending, pending_seq, pending_value = False, None, None
-        else:
-            has_pending, pending_seq, pending_value = True, int(seq), int(value)
-    state.update((pending_seq, pending_value, has_pending, pairs))
-    if not out_index:
-        return
-    yield pd.DataFrame(
-        {
-            "key": pd.array([key[0]] * len(out_index), dtype="Int64"),
-            "window_index": pd.array(out_index, dtype="Int64"),
-            "average": pd.array(out_avg, dtype="Int64"),
-        }
-    )
+    values = rows["value"].to_numpy(np.int64)
+    if has_pending:
+        values = np.insert(values, 0, pending_value)
+    done = len(values) // PAIR_SIZE
+    pending = (int(rows["seq"].iloc[-1]), int(values[-1]), True) if len(values) % PAIR_SIZE else (None, None, False)
+    state.update((*pending, pairs + done))
+    if done:
+        first, second = values[: done * PAIR_SIZE].reshape(-1, PAIR_SIZE).T
+        yield pd.DataFrame({"key": key[0], "window_index": np.arange(pairs, pairs + done), "average": truncated_averages(first, second)})
 
 
 def pairwise_average_stream(keyed_values: DataFrame) -> DataFrame:

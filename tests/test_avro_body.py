@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
+import numpy as np
 import pyarrow as pa
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from rillet.functions.avro_body import decode_bodies
+from rillet.functions.avro_body import cut_texts, decode_bodies
 from tests import bruteforce as bf
 
 
@@ -101,3 +102,10 @@ def test_walker_matches_row_decoder(cases):
             kind, value = rec["playerId"]
             assert out["pid_present"] == (kind != "null")
             assert out["raw_pid"] == (value if kind == "string" else None)
+
+
+def test_texts_are_cut_out_and_bad_bytes_replaced():
+    data = np.frombuffer("xaébc".encode() + b"\xff!", np.uint8)
+    assert cut_texts(data, np.array([1, 0, 4, 0]), np.array([3, -1, 2, 0])).to_pylist() == ["aé", None, "bc", ""]
+    assert cut_texts(data, np.array([5, 0]), np.array([3, -1])).to_pylist() == ["c\ufffd!", None]
+    assert cut_texts(data[:0], np.zeros(0, int), np.zeros(0, int)).to_pylist() == []

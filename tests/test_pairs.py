@@ -4,9 +4,11 @@ from __future__ import annotations
 
 import os
 
+import numpy as np
 import pytest
 
 from rillet.plans import pairs
+from rillet.streaming.pairs import truncated_averages
 from tests import bruteforce as bf
 
 
@@ -44,3 +46,10 @@ def test_sum_beyond_a_long_is_exact(spark):
     )
     got = sorted(tuple(r) for r in pairs.pairwise_average_job(df).collect())
     assert got == [(5, 0, big - 1), (6, 0, -big)]
+
+
+def test_averages_round_to_zero_and_do_not_overflow():
+    ends = [-(2**63), -(2**63) + 1, -3, -2, -1, 0, 1, 2, 3, 2**63 - 2, 2**63 - 1]
+    pairs = [(a, b) for a in ends for b in ends]
+    found = truncated_averages(*np.array(pairs, np.int64).T)
+    assert found.tolist() == [abs(a + b) // 2 * (1 if a + b >= 0 else -1) for a, b in pairs]
