@@ -35,16 +35,20 @@ def byte_encoder(path: str):
     """The byte-level BPE vocabulary in a tokenizers JSON file, as a tiktoken encoder.
 
     Such files write each byte as a printable character: Latin-1 ones stand for themselves, the other
-    bytes for the characters from U+0100 on. An id is the rank of its merge.
+    bytes for the characters from U+0100 on. An id is the rank of its merge. The file's added tokens are
+    found in texts before all else and have ids of their own.
     """
     import tiktoken
 
     with open(path, encoding="utf-8") as file:
-        vocabulary = json.load(file)["model"]["vocab"]
+        content = json.load(file)
+    vocabulary, added = content["model"]["vocab"], {token["content"]: token["id"] for token in content["added_tokens"]}
+    if any(token[rule] for token in content["added_tokens"] for rule in ("single_word", "lstrip", "rstrip")):
+        raise ValueError(f"{path}: added tokens that depend on the characters around them are not supported")
     shown = [*range(33, 127), *range(161, 173), *range(174, 256)]
     byte_of = {chr(b): b for b in shown} | {chr(256 + i): b for i, b in enumerate(sorted({*range(256)} - {*shown}))}
-    ranks = {bytes(map(byte_of.get, token)): i for token, i in vocabulary.items() if token != "<|endoftext|>"}
-    return tiktoken.Encoding("byte_bpe", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
+    ranks = {bytes(map(byte_of.get, token)): i for token, i in vocabulary.items() if token not in added}
+    return tiktoken.Encoding("byte_bpe", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens=added)
 
 
 def token_pieces(docs: DataFrame, tokenizer_path: str, capacity: int = 1024, end_id: int = 2) -> DataFrame:
@@ -52,7 +56,8 @@ def token_pieces(docs: DataFrame, tokenizer_path: str, capacity: int = 1024, end
 
     Returns doc_id, piece (from 0), start (tokens of the document before it), length and ids (unsigned
     little-endian 32-bit numbers, as training shards hold them). Only documents longer than `capacity`
-    are cut; then the first piece is the shorter one. A null text is an empty one: its end id alone.
+    are cut; then the first piece is the shorter one. A null text is an empty one: its end id alone. An
+    added token of the tokenizer that is spelled out in a text gets its own id, as the tokenizer gives it.
     """
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -61,7 +66,7 @@ def token_pieces(docs: DataFrame, tokenizer_path: str, capacity: int = 1024, end
         for part in slices(batches):
             rows = []
             for doc_id, text in zip(part.column("doc_id").to_pylist(), part.column("text").to_pylist()):
-                ids = encode(text or "", disallowed_special=()).astype("<u4").tobytes() + ending
+                ids = encode(text or "", allowed_special="all").astype("<u4").tobytes() + ending
                 total = len(ids) // 4
                 start, end = 0, (total - 1) % capacity + 1
                 for piece in range(-(-total // capacity)):

@@ -14,8 +14,8 @@ from tests.llm.documents import table, texts
 def test_pieces_hold_the_ids_of_the_tokenizer_and_sequences_have_no_gaps(spark):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     tokenizer = Tokenizer.from_file(path)
-    tokenizer.encode_special_tokens = True
-    docs = table(spark, [*texts(60), "<|endoftext|> it's\u0085 x"])
+    assert tokenizer.encode("a<|endoftext|>b", add_special_tokens=False).ids == [64, 50256, 65]
+    docs = table(spark, [*texts(60), "<|endoftext|> it's\u0085 x", "a<|endoftext|>b", "a  <|endoftext|><|endoftext|>  \n b <|endoftext|", "<|endoftext|>" * 100])
     rows = packing.pack_pieces(packing.token_pieces(docs, path, capacity=64).cache(), capacity=64).collect()
     ids, sequences = defaultdict(list), defaultdict(list)
     for row in sorted(rows, key=lambda r: (r["doc_id"], r["piece"])):
