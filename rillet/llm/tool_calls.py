@@ -1,6 +1,6 @@
 """Turn logged tool calls into training records: calls linked with their results, ordered and checked.
 
-Calls and results are joined by their identifier. A call may use the result of an earlier one; its level,
+Calls and results are joined by their conversation and identifier. A call may use the result of an earlier one; its level,
 the number of calls it rests on, gives an order in which every call follows what it uses. Arguments are
 checked against the tool's JSON schema, and each record is canonical JSON, equal for equal content.
 """
@@ -66,21 +66,40 @@ def call_levels(calls: DataFrame) -> DataFrame:
     return seen.select("call_id", F.when(F.col("uses").isNull(), F.col("level")).alias("level"))
 
 
+def first_of_each(rows: DataFrame, order: list[str]) -> tuple[DataFrame, DataFrame]:
+    """Of the rows with the same conv_id and call_id the first by `order`, and all other rows.
+
+    Rows without a call_id are among the others. Both tables have conv_id, call_id and the columns of `order`.
+    """
+    rows = rows.select("conv_id", "call_id", *order).withColumn("row", F.monotonically_increasing_id())
+    rows = write_once(rows, "rows")
+    first = rows.where("call_id IS NOT NULL").groupBy("conv_id", "call_id").agg(F.min(F.struct(*order, "row")).alias("c"))
+    first = write_once(first.select("conv_id", "call_id", "c.*"), "first")
+    return first.drop("row"), rows.join(first, "row", "left_anti").drop("row")
+
+
 def link_tool_calls(calls: DataFrame, results: DataFrame, schemas: dict[str, dict]) -> DataFrame:
-    """One record per call, and per result without a call.
+    """One record per call, and per result that isn't linked with a call.
 
     `calls` has call_id, conv_id, turn, uses (the call whose result it uses, or null), tool and arguments
-    (JSON); `results` has call_id and output. Returns conv_id, turn, call_id, level, status and record.
+    (JSON); `results` has conv_id, call_id and output. Identifiers count within their conversation; rows
+    without a conv_id are taken as one conversation. Returns conv_id, turn, call_id, level, status and record.
     Within a conversation, `level`, then `turn` is an order in which each call follows what it uses.
-    Status is the first that applies of: no_call, cycle, unknown_tool, bad_arguments, no_result, ok. If an
-    identifier is repeated, the call of the earliest turn counts, and the smallest output; null ones don't
-    count.
+    Status is the first that applies of: no_id, repeated_call, repeated_result, no_call, cycle, unknown_tool,
+    bad_arguments, no_result, ok. If an identifier is repeated, the call of the earliest turn and the smallest
+    output are linked; the others, and calls and results without an identifier, are records without a level.
     """
-    content = [c for c in ("turn", "conv_id", "uses", "tool", "arguments")]
-    calls = calls.where("call_id IS NOT NULL").groupBy("call_id").agg(F.min(F.struct(*content)).alias("c")).select("call_id", "c.*")
-    calls = write_once(calls, "calls")
-    results = results.where("call_id IS NOT NULL").groupBy("call_id").agg(F.min("output").alias("output"), F.lit(True).alias("has_result"))
-    linked = calls.withColumn("has_call", F.lit(True)).join(call_levels(calls), "call_id").join(results, "call_id", "full")
+    calls, other_calls = first_of_each(calls, ["turn", "uses", "tool", "arguments"])
+    results, other_results = first_of_each(results, ["output"])
+    # Numbers have no spaces, so the first one ends the conversation's.
+    within = lambda name: F.concat(F.coalesce(F.col("conv_id").cast("string"), F.lit("")), F.lit(" "), F.col(name))
+    levels = call_levels(calls.select(within("call_id").alias("call_id"), within("uses").alias("uses")))
+    leveled = calls.select("*", within("call_id").alias("key"), F.lit(True).alias("has_call")).join(levels.select(F.col("call_id").alias("key"), "level"), "key")
+    found = results.select(within("call_id").alias("key"), F.struct("conv_id", "call_id").alias("of"), "output", F.lit(True).alias("has_result"))
+    linked = leveled.join(found, "key", "full").withColumns({c: F.coalesce(c, F.col("of")[c]) for c in ("conv_id", "call_id")}).drop("key", "of")
+    apart = lambda rows, repeated: rows.withColumn("apart", F.when(F.col("call_id").isNull(), "no_id").otherwise(repeated))
+    for others in (apart(other_calls, "repeated_call"), apart(other_results, "repeated_result")):
+        linked = linked.unionByName(others, allowMissingColumns=True)
 
     def serialise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in slices(batches, "arguments"):
@@ -93,7 +112,7 @@ def link_tool_calls(calls: DataFrame, results: DataFrame, schemas: dict[str, dic
                     arguments, errors = row["arguments"], ["$: not JSON"]
                 errors = errors or schema_errors(arguments, schemas.get(row["tool"], {}))
                 checks = {"no_call": not row["has_call"], "cycle": row["level"] is None, "unknown_tool": row["tool"] not in schemas, "bad_arguments": errors, "no_result": not row["has_result"]}
-                status.append(next((name for name, failed in checks.items() if failed), "ok"))
+                status.append(row["apart"] or next((name for name, failed in checks.items() if failed), "ok"))
                 record = {"id": row["call_id"], "tool": row["tool"], "arguments": arguments, "output": row["output"]}
                 records.append(canonical(record | ({"errors": errors} if status[-1] == "bad_arguments" else {})))
             kept = part.select(["conv_id", "turn", "call_id", "level"])
