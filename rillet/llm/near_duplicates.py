@@ -34,8 +34,10 @@ def fingerprints(docs: DataFrame, shingle: int = 4) -> DataFrame:
 
     Words stand between ASCII white space, A-Z count as a-z, and each shingle counts as often as it
     occurs. A bit is set if it is set in over half the XXH64 hashes (seed 42) of the shingles. A text with
-    fewer words is one shingle; one without words, or null, has fingerprint 0.
+    fewer words is one shingle; one without words, or null, has fingerprint 0. A binary column `digest` is
+    kept if there is one.
     """
+    kept = ["doc_id", *(["digest"] if "digest" in docs.columns else [])]
 
     def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         from xxhash import xxh64_intdigest
@@ -52,9 +54,10 @@ def fingerprints(docs: DataFrame, shingle: int = 4) -> DataFrame:
                 pieces = map(joined.__getitem__, map(slice, starts, ends))
                 hashes = np.fromiter(map(xxh64_intdigest, pieces, repeat(42)), "<u8", len(ends))
                 found[row] = majority(hashes)
-            yield pa.RecordBatch.from_arrays([part.column("doc_id"), pa.array(found.view(np.int64))], ["doc_id", "fingerprint"])
+            yield pa.RecordBatch.from_arrays([*map(part.column, kept), pa.array(found.view(np.int64))], [*kept, "fingerprint"])
 
-    return docs.select("doc_id", "text").mapInArrow(hashed, "doc_id long, fingerprint long")
+    schema = "doc_id long, digest binary, fingerprint long" if len(kept) > 1 else "doc_id long, fingerprint long"
+    return docs.select(*kept, "text").mapInArrow(hashed, schema)
 
 
 def majority(hashes: np.ndarray) -> np.uint64:
@@ -214,3 +217,25 @@ def near_duplicate_groups(docs: DataFrame, shingle: int = 4, distance: int = 4)
     linked = groups.join(smallest, "component").select(F.col("node").alias("fingerprint"), "smallest")
     first = distinct.join(linked, "fingerprint", "left").select("fingerprint", F.coalesce("smallest", "first").alias("component_id"))
     return own.join(first, "fingerprint").select("doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")
+
+
+def first_of_groups(docs: DataFrame, shingle: int = 4, distance: int = 4) -> DataFrame:
+    """Exactly one row of each group of near duplicates: the one with the smallest doc_id.
+
+    Rows without an id come after all others, and rows with the same id in the order of a digest of their
+    columns. So a row without an id stays if no other row is like it, and of repeated rows one stays.
+    """
+    digest = F.unhex(F.sha2(F.to_json(F.struct(*docs.columns)), 256))
+    rows = docs.withColumn("digest", digest)
+    own = write_once(fingerprints(rows, shingle), "fingerprints")
+    place = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "digest")
+    distinct = write_once(own.groupBy("fingerprint").agg(F.min(place).alias("first")), "distinct")
+    groups = connected_components(write_once(near_links(distinct, distance), "links"))
+    grouped = distinct.join(groups, distinct["fingerprint"] == groups["node"], "left").groupBy(F.coalesce("component", "fingerprint").alias("component"))
+    first = write_once(grouped.agg(F.min("first").alias("first")).select(F.col("first.doc_id").alias("_id"), F.col("first.digest").alias("_digest")), "first")
+    same = F.col("doc_id").eqNullSafe(F.col("_id")) & (F.col("digest") == F.col("_digest"))
+    kept = rows.join(first, same, "left_semi")
+    # Only equal rows are left more than once; most tables have none, and then their texts needn't be shuffled.
+    if own.join(first, same, "left_semi").count() > first.count():
+        kept = kept.dropDuplicates(["doc_id", "digest"])
+    return kept.select(docs.columns)

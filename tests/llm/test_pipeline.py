@@ -17,3 +17,17 @@ def test_stages_keep_clean_documents_and_their_columns(spark, scratch):
     assert not {4, 5, 6, 7} & {r["doc_id"] for r in docs.collect()}
     packed = corpus_pipeline.STAGES[-1][1](spark, docs, scratch)
     assert {r["doc_id"] for r in packed.collect()} == {r["doc_id"] for r in docs.collect()}
+
+
+def test_one_row_of_each_group_stays_also_without_ids(spark, scratch):
+    say = lambda w: f"every {w} text here says something of its own about {w} and about nothing else at all {w * 2}"
+    rows = [(3, say("tree"), "a"), (3, say("tree"), "a"), (3, say("tree"), "b"), (7, say("tree"), "a"), (None, say("tree"), "a")]
+    rows += [(None, say("boat"), "a"), (None, say("lamp"), "a"), (None, say("lamp"), "a"), (3, say("road"), "a")]
+    rows = [(i, text, "en", source, len(text)) for i, text, source in rows]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, n_chars long")
+    kept = corpus_pipeline.drop_near_duplicates(spark, docs, scratch).cache()
+    assert sorted((r["doc_id"] or 0, r["text"]) for r in kept.collect()) == [(0, say("boat")), (0, say("lamp")), (3, say("road")), (3, say("tree"))]
+    without = kept.where("doc_id IS NULL")
+    for _, stage in corpus_pipeline.STAGES[2:]:
+        without = stage(spark, without, scratch)
+    assert without.count() == 2
