@@ -1,8 +1,9 @@
 """Find personal data and credentials in texts, and mask them.
 
 Emails, IP addresses, card and phone numbers have fixed patterns and checks. Credentials (keys, tokens,
-passwords) have not: every token that mixes letters and digits is a candidate, and labelers that look at
-its format, at known words before it, at the characters around it and at its make-up vote on it.
+passwords) have not. Candidates are tokens of 16 or more characters that mix letters and digits, and, at any
+length, what follows a name such as `password` and = or :. Labelers that look at a candidate's format, at
+known words before it, at the characters around it and at its make-up vote on it.
 Expectation-maximisation over the counted votes estimates how reliable each labeler is, and the tokens'
 resulting probabilities train the classifier that decides. All work on texts is done by Spark functions;
 only counts of votes and features, a table whose size doesn't depend on the corpus, reach the driver.
@@ -17,6 +18,13 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+NAME = r"(?i:passw(?:or)?d|pwd|secret|token|api_?key|key|credentials?)"
+PASSWORD = r"(?i:passw(?:or)?d|pwd)"
+#: What stands between a name and its value.
+ASSIGNS = r"[\"']?[ \t]{0,8}[=:]{1,2}>?[ \t]{0,8}[\"']?"
+#: A value in quotes is taken whole, another one up to white space, without closing punctuation. The first two
+#: conditions are cheap and leave few places where names are looked for.
+VALUE = r"""(?<=[=:> \t"'])(?<=[=:]>?[ \t]{0,8}["']?)(?<=%s%s)(?![A-Za-z]++://)(?:(?<=")[^"\n]++(?=")|(?<=')[^'\n]++(?=')|[^\s"']*[^\s"',;.)\]}])""" % (NAME, ASSIGNS)
 #: A search for these starts only where a run of their characters starts, or where the last match ended,
 #: and takes runs whole, so that long runs take linear time.
 PATTERNS = {
@@ -24,12 +32,14 @@ PATTERNS = {
     "ip": r"(?:(?<![0-9])|\G)[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++",
     "card": r"(?<![0-9])(?<![0-9][ -])[0-9](?:[ -]?[0-9]){15,18}+(?![ -]?[0-9])",
     "phone": r"\+[0-9][ ().0-9-]+[0-9]",
-    "secret": r"(?<![A-Za-z0-9+/_-])(?=[A-Za-z+/_-]*+[0-9])(?=[0-9+/_-]*+[A-Za-z])[A-Za-z0-9+/_-]{16,}+",
+    "secret": VALUE + r"|(?<![A-Za-z0-9+/_-])(?=[A-Za-z+/_-]*+[0-9])(?=[0-9+/_-]*+[A-Za-z])[A-Za-z0-9+/_-]{16,}+",
 }
 BASE = ["email", "ip", "card", "phone"]
 #: Characters before a token that labelers see.
-CONTEXT = 24
-NAMES = r"(?i)(passw(or)?d|pwd|secret|token|api_?key|key|credentials?)[^A-Za-z0-9]*$"
+CONTEXT = 40
+NAMES = NAME + "[^A-Za-z0-9]*$"
+#: Words as in prose, without digits, marks or capitals inside.
+PLAIN = r"^(?!.*\p{Ll}\p{Lu})[\p{L} ,.'-]+$"
 NO_NAMES = r"(?i)(https?|www|href|src|id|ref|commit|sha256|md5)[^A-Za-z0-9]*$"
 
 
@@ -81,27 +91,35 @@ def find_candidates(docs: DataFrame) -> DataFrame:
     return docs.withColumns(found | gaps).withColumns(spans).withColumns({"_base": F.concat(*valid), "_tokens": F.col("s_secret")}).select(*docs.columns, "_base", "_tokens")
 
 
+def assigned(token: Column) -> Column:
+    """Whether a token is the value of a name. Prose has words after `key:` too, so these count for passwords only."""
+    value, password = (token["before"].rlike(name + ASSIGNS + "$") for name in (NAME, PASSWORD))
+    return value & (password | ~token["said"].rlike(PLAIN))
+
+
 def votes(token: Column) -> dict[str, Column]:
     """What each labeler says of a token: 1 a credential, -1 none, 0 nothing."""
     said, before, after = token["said"], token["before"], token["after"]
     changes = F.regexp_count(said, F.lit("[0-9]+"))
+    # A word with a number is a usual password, but elsewhere a usual name.
+    value, plain = assigned(token), said.rlike(PLAIN)
     return {
-        "format": F.when(said.rlike("^(AKIA|ASIA)[0-9A-Z]{16}$|^[0-9a-f]{18,}$|^(ghp|sk|xox[bp])[_-]"), 1).when(said.rlike("^[A-Za-z]+[_-]?[0-9]{1,4}$|^[0-9-]+[A-Za-z]{1,3}$"), -1).otherwise(0),
-        "gazetteer": F.when(before.rlike(NAMES), 1).when(before.rlike(NO_NAMES), -1).otherwise(0),
-        "context": F.when(before.rlike("[=:] ?[\"']?$"), 1).when(after.isin("@", ".") | before.rlike("[/.@]$"), -1).otherwise(0),
-        "make_up": F.when(changes >= 3, 1).when(changes == 1, -1).otherwise(0),
+        "format": F.when(said.rlike("^(AKIA|ASIA)[0-9A-Z]{16}$|^[0-9a-f]{18,}$|^(ghp|sk|xox[bp])[_-]"), 1).when(plain | ~value & said.rlike("^[A-Za-z]+[_-]?[0-9]{1,4}$|^[0-9-]+[A-Za-z]{1,3}$"), -1).otherwise(0),
+        "gazetteer": F.when(value | before.rlike(NAMES) & ~plain, 1).when(before.rlike(NO_NAMES), -1).otherwise(0),
+        "context": F.when(value | before.rlike("[=:] ?[\"']?$") & ~plain, 1).when(after.isin("@", ".") | before.rlike("[/.@]$"), -1).otherwise(0),
+        "make_up": F.when(changes >= 3, 1).when(plain | ~value & (changes == 1), -1).otherwise(0),
     }
 
 
 def features(token: Column) -> dict[str, Column]:
     """Features of the classifier, each with few values."""
-    said = token["said"]
+    said, value = token["said"], assigned(token)
     return {
         "length": F.least(F.length(said) / 8, F.lit(8)).cast("int").cast("string"),
-        "letters": F.when(said.rlike("^[0-9a-f]+$"), "hex").when(said.rlike("^[0-9A-Z]+$"), "capitals").when(said.rlike("^[0-9a-zA-Z]+$"), "mixed").otherwise("marks"),
+        "letters": F.when(said.rlike(PLAIN), "words").when(said.rlike("^[0-9a-f]+$"), "hex").when(said.rlike("^[0-9A-Z]+$"), "capitals").when(said.rlike("^[0-9a-zA-Z]+$"), "mixed").otherwise("marks"),
         "changes": F.least(F.regexp_count(said, F.lit("[0-9]+")), F.lit(5)).cast("string"),
-        "named": token["before"].rlike(NAMES).cast("string"),
-        "set_off": token["before"].rlike("[=:\"']$").cast("string"),
+        "named": F.when(value, "assigned").otherwise((token["before"].rlike(NAMES) & ~said.rlike(PLAIN)).cast("string")),
+        "set_off": (value | token["before"].rlike("[=:\"']$") & ~said.rlike(PLAIN)).cast("string"),
         "after": F.when(token["after"].isin("@", "."), "joined").otherwise("free"),
     }
 

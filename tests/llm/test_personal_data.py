@@ -46,6 +46,23 @@ def test_credentials_are_learnt_and_masked(spark):
     assert masked == {'set token = "<SECRET>" and mail <EMAIL>', *rows[60:]}
 
 
+def test_short_passwords_are_found(spark):
+    pick = random.Random(7)
+    key = lambda: "".join(pick.choices("0123456789abcdef", k=40))
+    rows = [f'set token = "{key()}" now' for _ in range(60)] + [f"see chapterheadings{i} for more" for i in range(200)]
+    short = {
+        "password = hunter2024": "password = <SECRET>",
+        "DB_PASSWORD=Tr0ub4dor&3, then": "DB_PASSWORD=<SECRET>, then",
+        '{"pwd": "blue Horse 7!"}': '{"pwd": "<SECRET>"}',
+        "passwd:      x9": "passwd:      <SECRET>",
+        "password: letmein": "password: <SECRET>",
+    }
+    same = ["the key: patience and time", "a token of 2024", "see hunter2024 there", "key: https://example.com/a"]
+    docs = table(spark, [*rows, *short, *same])
+    masked = {r["text"] for r in mask(find_personal_data(docs)).collect()}
+    assert masked == {'set token = "<SECRET>" now', *rows[60:], *short.values(), *same}
+
+
 def test_votes_of_a_bad_labeler_count_less():
     # The first two labelers agree, the third votes at random.
     chance = estimate([((1, 1, 1), 50), ((1, 1, -1), 50), ((-1, -1, 1), 50), ((-1, -1, -1), 50)])
