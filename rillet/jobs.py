@@ -1,8 +1,9 @@
 """Batch jobs over a folder of tables, one function per job: ``job(spark, folder)``.
 
 Each reads the tables it needs from ``folder`` (``<folder>/<table>.parquet``) and returns the
-job's result as a lazy DataFrame. Building a job that decodes messages reads the schema registry, a small
-table; all else is computed when the caller writes or collects the result.
+job's result as a DataFrame. Building a job that decodes messages reads the schema registry, a small
+table, and one with running totals stores its rows (see :mod:`rillet.storage`); all else is computed when
+the caller writes or collects the result.
 Streaming forms of the jobs live in :mod:`rillet.streaming`.
 """
 

@@ -10,18 +10,20 @@ a timestamp, or blocks of a number.
 
 A step with very many rows, such as one hot timestamp, is split further by the next order columns.
 With ``partition_by`` sums are kept per key, e.g. per player, and only keys with very many rows are
-cut into steps. Tables of any size take the same path, and building it runs no job.
+cut into steps. Tables of any size take the same path. The rows are read several times, so they are
+stored first (see :mod:`rillet.storage`), which runs what made them once.
 """
 
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import TimestampNTZType, TimestampType
 
+from rillet.storage import store
+
 # Rows of one key or step that a single task may sort. More are split, so split keys and steps
 # number at most a ten-millionth of the rows: the tables naming them are small enough to broadcast.
 HOT_ROWS = 10_000_000
@@ -46,6 +48,15 @@ def _number(rows: DataFrame, column: str) -> Column:
     return F.unix_micros(value.cast("timestamp")) if _is_time(rows, column) else value.cast("bigint")
 
 
+def _found(groups: DataFrame) -> DataFrame | None:
+    """The groups with too many rows, counted once; None if there are none.
+
+    They number at most one in ``hot_rows`` of all rows, so they fit the driver and a broadcast.
+    """
+    rows = groups.collect()
+    return F.broadcast(groups.sparkSession.createDataFrame(rows, groups.schema)) if rows else None
+
+
 def with_steps(
     rows: DataFrame, order_by: Sequence[str], partition_by: Sequence[str] = (), hot_rows: int = HOT_ROWS
 ) -> DataFrame:
@@ -59,14 +70,18 @@ def with_steps(
     lead, *ties = [_number(rows, c) for c in order_by[:3]] + [zero] * (3 - len(order_by[:3]))
     step = F.floor(lead / (SECOND if _is_time(rows, order_by[0]) else NUMBERS))
     many = F.count(F.lit(1)) > hot_rows
+    hot_keys = _found(rows.groupBy(*keys).agg(many.alias("_split")).where("_split")) if keys else None
+    if keys and hot_keys is None:
+        return rows.withColumns({"_split": F.lit(False), **{name: zero for name in GROUP_COLUMNS}})
     if keys:
-        hot_keys = rows.groupBy(*keys).agg(many.alias("_split")).where("_split")
-        rows = rows.join(F.broadcast(hot_keys), keys, "left").withColumn("_split", F.col("_split").isNotNull())
+        rows = rows.join(hot_keys, keys, "left").withColumn("_split", F.col("_split").isNotNull())
     else:
         rows = rows.withColumn("_split", F.lit(True))
     rows = rows.withColumn("_step", F.when(F.col("_split"), step).otherwise(zero))
-    full = rows.where("_split").groupBy(*keys, "_step").agg(many.alias("_full")).where("_full")
-    rows = rows.join(F.broadcast(full), [*keys, "_step"], "left")
+    full = _found(rows.where("_split").groupBy(*keys, "_step").agg(many.alias("_full")).where("_full"))
+    if full is None:
+        return rows.withColumns({name: zero for name in GROUP_COLUMNS[1:]})
+    rows = rows.join(full, [*keys, "_step"], "left")
     if_full = lambda value: F.when(F.col("_full"), value.cast("bigint")).otherwise(zero)
     return rows.withColumns(
         {"_at": if_full(lead), "_tie": if_full(ties[0]), "_block": if_full(F.floor(ties[1] / TIE_BLOCK))}
@@ -104,9 +119,8 @@ def running_aggregates(
     With ``include_current=False`` a row sees only the rows before it (a max over nothing is
     NULL, a sum over nothing 0). Keys and steps with more than ``hot_rows`` rows are split.
 
-    The rows are read several times: unless ``keep`` is false, for a ``df`` that is stored or cached
-    already, they are kept on the executors' disks, so upstream work such as decoding runs once.
-    What is lost with an executor is computed again.
+    The rows are stored first, as they are read several times; ``keep`` is false for a ``df`` that is
+    stored or cached already.
     """
     agg = {"sum": F.sum, "max": F.max}[how]
     combine = (lambda a, b: a + b) if how == "sum" else F.greatest
@@ -114,7 +128,7 @@ def running_aggregates(
     keys, group = list(partition_by), [*partition_by, *GROUP_COLUMNS]
     deltas = {f"_delta_{name}": col for name, col in values.items()}
     staged = df.withColumns(deltas)
-    staged = with_steps(staged.persist(StorageLevel.DISK_ONLY) if keep else staged, order_by, keys, hot_rows)
+    staged = with_steps(store(staged, "running") if keep else staged, order_by, keys, hot_rows)
 
     upto = Window.partitionBy(*group).orderBy(*order_by)
     upto = upto.rowsBetween(Window.unboundedPreceding, 0 if include_current else -1)

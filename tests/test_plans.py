@@ -27,9 +27,9 @@ def test_topic_filter_and_columns_reach_the_scan(spark, sf001):
 
 
 def test_decoding_runs_once_per_query(spark, sf001):
+    """Decoded events are stored before the several steps that read them, none of which decodes again."""
     plan = _plan(jobs.engagement_rate_job(spark, sf001))
-    final = plan.split("+- == Initial Plan ==")[0]
-    assert final.count("ArrowEvalPython") == 1
+    assert "ArrowEvalPython" not in plan and "player_messages" not in plan
 
 
 def test_running_sum_shuffles_events_by_step(spark, sf001):
