@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rillet.llm import language, language_model, near_duplicates, nearest, packing, personal_data, quality, repeated_passages, subword
+from rillet.llm import language, language_model, near_duplicates, nearest, packing, personal_data, quality, repeated_bytes, repeated_passages, subword
 
 
 def _documents(spark: SparkSession, folder: str) -> DataFrame:
@@ -57,3 +57,8 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
 def repeated_passages_removed(spark: SparkSession, folder: str) -> DataFrame:
     """How much of every document repeats an earlier one, and a digest of what is left."""
     return repeated_passages.removed_repeats(_documents(spark, folder))
+
+
+def repeated_bytes_removed(spark: SparkSession, folder: str) -> DataFrame:
+    """How many bytes of every document repeat an earlier one, and a digest of what is left."""
+    return repeated_bytes.removed_bytes(_documents(spark, folder))
