@@ -84,20 +84,24 @@ def repeated_columns(columns: np.ndarray, doc: np.ndarray, length: int) -> np.nd
     """
     width, count = columns.shape
     found, order, common = np.zeros(count, np.uint64), np.arange(count), np.zeros(count, np.uint8)
+    logs = np.frexp(np.arange(count + 1, dtype=np.float64))[1] - 1
     for column in range(width - 1, -1, -1):
-        symbols = columns[column][order]
+        symbols = columns[column].take(order)
         step = np.argsort(symbols, kind="stable")
+        symbols = symbols.take(step)
+        same = np.flatnonzero(symbols[1:] == symbols[:-1])
+        first, last = step.take(same) + 1, step.take(same + 1) + 1
         # Common prefixes of new neighbours: one byte more than the least between them, if that byte is equal.
-        below = [common]
-        while (2 << len(below)) <= 2 * count:
-            half = 1 << len(below) - 1
-            below.append(np.concatenate([np.minimum(below[-1][:-half], below[-1][half:]), np.zeros(half, np.uint8)]))
-        least, first, last = np.stack(below), step[:-1] + 1, step[1:]
-        same = np.flatnonzero(symbols[step[1:]] == symbols[step[:-1]])
-        first, last = first[same], last[same]
-        level = np.frexp((last - first + 1).astype(np.float64))[1] - 1
+        # Row k of the table has the least of 2^k old neighbours, and two such stretches cover what lies between.
+        level = logs.take(last - first)
+        least = np.zeros((level.max(initial=0) + 1, count), np.uint8)
+        least[0] = common
+        for k in range(1, len(least)):
+            half = 1 << k - 1
+            np.minimum(least[k - 1, :-half], least[k - 1, half:], out=least[k, :-half])
+        table, row = least.ravel(), level * count
         common = np.zeros(count, np.uint8)
-        common[same + 1] = np.minimum(least[level, first], least[level, last + 1 - (1 << level)]) + 1
+        common[same + 1] = np.minimum(table.take(row + first), table.take(row + last - (1 << level))) + 1
         order = order[step]
         if column <= width - length:
             starts = np.flatnonzero(common < length)
@@ -249,25 +253,25 @@ def remove_repeated_bytes(docs: DataFrame, length: int = 50) -> DataFrame:
 
     def remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in slices(batches):
-            sizes, removed, kept = [], [], []
-            for text, found in zip(part.column("text"), part.column("_found")):
-                text = (text.as_py() or "").encode()
-                sizes.append(len(text))
-                removed.append([])
-                kept.append(text)
-                if not found.is_valid or len(text) < length:
-                    continue
-                at, mask = (found.values.field(name).to_numpy() for name in ("at", "mask"))
-                change = np.zeros(len(text) + 1, np.int32)
-                for column in range(length - GRAM + 1):
-                    start = at[mask >> column & 1 == 1] - (length - GRAM) + column
-                    start = start[(start >= 0) & (start + length <= len(text))]
-                    np.add.at(change, start, 1)
-                    np.add.at(change, start + length, -1)
-                gone = np.cumsum(change[:-1]) > 0
-                edges = np.flatnonzero(np.diff(gone, prepend=False, append=False)).reshape(-1, 2)
-                removed[-1] = [{"start": a, "length": b - a} for a, b in edges.tolist()]
-                kept[-1] = np.frombuffer(text, np.uint8)[~gone].tobytes()
+            text, found = part.column("text").cast(pa.binary()).fill_null(b""), part.column("_found").fill_null([])
+            sizes = pc.binary_length(text).to_numpy().astype(np.int64)
+            ends = np.cumsum(sizes)
+            joined = np.frombuffer(b"".join(text.to_pylist()), np.uint8)
+            row = np.repeat(np.arange(len(text)), pc.list_value_length(found).to_numpy())
+            at, mask = (found.flatten().field(name).to_numpy() for name in ("at", "mask"))
+            some, column = np.nonzero(np.unpackbits(mask.astype("<i8").view(np.uint8).reshape(-1, 8), axis=1, bitorder="little"))
+            start, row = at[some] + column - (length - GRAM), row[some]
+            inside = (start >= 0) & (start + length <= sizes[row])
+            starts = np.zeros(len(joined) + 1, np.int32)
+            starts[(ends - sizes)[row[inside]] + start[inside] + 1] = 1
+            starts = np.cumsum(starts, dtype=np.int32)
+            gone = starts[1:] > np.concatenate([np.zeros(length, np.int32), starts[1:]])[: len(joined)]
+            removed, kept = [], []
+            for end, size in zip(ends.tolist(), sizes.tolist()):
+                own = gone[end - size : end]
+                edges = np.flatnonzero(np.diff(own, prepend=False, append=False)).reshape(-1, 2) if own.any() else own[:0]
+                removed.append([{"start": a, "length": b - a} for a, b in edges.tolist()])
+                kept.append(joined[end - size : end][~own].tobytes() if removed[-1] else joined[end - size : end].tobytes())
             part = part.drop_columns(["_found"])
             kind = pa.list_(pa.struct([("start", pa.int64()), ("length", pa.int64())]))
             for name, values, kind in (("n_bytes", sizes, pa.int64()), ("removed", removed, kind), ("kept", kept, pa.binary())):
