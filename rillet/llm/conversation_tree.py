@@ -4,6 +4,8 @@ Conversations that begin with the same turns share the nodes of those turns. The
 deepest level up: nodes of one level are the conversations that end there and what is left of the level
 below after its last turn is cut off, grouped by their turns. Each level is one grouped aggregate over the
 sums of the level below, so members, leaves and savings of a whole subtree are known when its top is found.
+The last turns that only one text of a conversation has form a chain, which is peeled in one step; so there
+are as many levels to group as turns that different conversations share.
 """
 
 from __future__ import annotations
@@ -13,7 +15,7 @@ from functools import reduce
 from hashlib import blake2b, sha256
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rillet.llm.shared import write_once
@@ -22,10 +24,12 @@ from rillet.llm.shared import write_once
 KEY = 16
 #: Conversations whose ids agree but for so many bits are joined in one step.
 ID_BITS = 12
+#: So many levels are put together in one table.
+LEVELS = 16
 
 
 def _beginnings(turns: DataFrame, conversations: DataFrame) -> DataFrame:
-    """One row per conversation: `conv_id`, `path` (the keys of its nodes) and `words` (of each turn)."""
+    """One row per conversation: `conv_id`, `path` (the keys of its nodes) and `words` (up to each turn)."""
     turn = lambda name, kind, default=None: (F.coalesce(name, F.lit(default)) if default is not None else F.col(name)).cast(kind).alias(name)
     said = turns.select(turn("conv_id", "bigint"), F.lit(1).alias("said"), "turn", turn("role", "string", ""), turn("text", "string", ""))
     known = conversations.select(turn("conv_id", "bigint")).distinct().select("conv_id", F.lit(0).alias("said"), *[F.lit(None).cast(said.schema[c].dataType).alias(c) for c in ("turn", "role", "text")])
@@ -34,7 +38,7 @@ def _beginnings(turns: DataFrame, conversations: DataFrame) -> DataFrame:
     def chain(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         last, path, words = None, [], []
         done = lambda ended: pa.RecordBatch.from_arrays(
-            [pa.array([e[i] for e in ended], kind) for i, kind in enumerate((pa.int64(), pa.binary(), pa.list_(pa.int32())))], ["conv_id", "path", "words"]
+            [pa.array([e[i] for e in ended], kind) for i, kind in enumerate((pa.int64(), pa.binary(), pa.list_(pa.int64())))], ["conv_id", "path", "words"]
         )
         for batch in batches:
             ended = []
@@ -47,12 +51,12 @@ def _beginnings(turns: DataFrame, conversations: DataFrame) -> DataFrame:
                     role, text = role.encode(), text.encode()
                     before = path[-1] if path else b""
                     path.append(blake2b(b"%d %d " % (len(before), len(role)) + before + role + text, digest_size=KEY).digest())
-                    words.append(len(text.split()))
+                    words.append(len(text.split()) + (words[-1] if words else 0))
             yield done(ended)
         if last is not None:
             yield done([(last, b"".join(path), words)])
 
-    return rows.mapInArrow(chain, "conv_id bigint, path binary, words array<int>")
+    return rows.mapInArrow(chain, "conv_id bigint, path binary, words array<bigint>")
 
 
 def _end_digests(beginnings: DataFrame) -> DataFrame:
@@ -82,6 +86,41 @@ def _end_digests(beginnings: DataFrame) -> DataFrame:
     return rows.mapInArrow(digest, "node binary, ends_sha256 string")
 
 
+def _words_until(depth) -> Column:
+    """Words of the first `depth` turns of a row."""
+    return F.coalesce(F.get("words", depth - 1), F.lit(0))
+
+
+def _peel_tails(beginnings: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The nodes that only one text of a conversation has, and what is left of the conversations above them.
+
+    Equal conversations become one row first. What is left has the columns of a level, and its `depth`.
+    """
+    same = beginnings.groupBy("path", "words").agg(F.count(F.lit(1)).alias("n_convs"), F.min("conv_id").alias("conv_id"))
+    same = same.withColumns({"size": F.size("words"), "last": F.substring("path", -KEY, KEY)})
+    turn = F.explode(F.sequence(F.lit(1), "size")).alias("turn")
+    keys = same.where("size > 0").select("last", "path", turn).select("last", F.col("path").substr(F.col("turn") * KEY - (KEY - 1), F.lit(KEY)).alias("key"))
+    own = keys.groupBy("key").agg(F.count(F.lit(1)).alias("texts"), F.min("last").alias("last")).where("texts = 1")
+    tails = own.groupBy("last").agg(F.count(F.lit(1)).cast("int").alias("tail"))
+    ended = same.join(tails, "last", "left").withColumn("depth", F.col("size") - F.coalesce("tail", F.lit(0)))
+    ended = write_once(ended.drop("last", "tail"), "endings")
+
+    saved = lambda depth: (F.col("n_convs") - 1) * (_words_until(F.col("size")) - _words_until(depth))
+    nodes = ended.where("size > depth").withColumn("top", F.col("depth") + 1)
+    nodes = nodes.withColumn("depth", F.explode(F.sequence("top", "size"))).select(
+        F.col("path").substr(F.col("depth") * KEY - (KEY - 1), F.lit(KEY)).alias("node"),
+        F.when((F.col("depth") == F.col("top")) & (F.col("depth") > 1), F.col("path").substr((F.col("depth") - 1) * KEY - (KEY - 1), F.lit(KEY))).alias("parent"),
+        "depth", "conv_id", "n_convs", (F.col("depth") < F.col("size")).cast("bigint").alias("n_children"),
+        F.lit(1).cast("bigint").alias("n_leaves"), saved(F.col("depth") - 1).alias("saved_tokens"),
+    )
+    cut = (F.col("size") > F.col("depth")).cast("bigint")
+    left = ended.select(
+        F.col("path").substr(F.lit(1), F.col("depth") * KEY).alias("path"), F.slice("words", F.lit(1), F.col("depth")).alias("words"),
+        "depth", "conv_id", "n_convs", cut.alias("n_children"), cut.alias("n_leaves"), saved(F.col("depth")).alias("saved_tokens"),
+    )
+    return nodes, left
+
+
 def conversation_tree(turns: DataFrame, conversations: DataFrame | None = None) -> DataFrame:
     """One row per distinct beginning of conversations, from the empty one at depth 0.
 
@@ -95,39 +134,34 @@ def conversation_tree(turns: DataFrame, conversations: DataFrame | None = None)
     here), and node, the key of the beginning.
     """
     beginnings = write_once(_beginnings(turns, turns if conversations is None else conversations), "beginnings")
-    ended = beginnings.groupBy("path", "words").agg(F.count(F.lit(1)).alias("n_convs"), F.min("conv_id").alias("conv_id"))
-    none = {name: F.lit(0).cast("bigint") for name in ("n_children", "n_leaves", "saved_tokens")}
-    ended = write_once(ended.withColumns(none | {"depth": F.size("words")}), "endings")
-    deepest = ended.agg(F.max("depth")).first()[0]
+    tails, left = _peel_tails(beginnings)
+    sums = ("n_convs", "n_children", "n_leaves", "saved_tokens")
     levels, below = [], None
-    for depth in range(deepest or 0, -1, -1):
-        members = ended.where(F.col("depth") == depth).drop("depth")
+    for depth in range(left.agg(F.max("depth")).first()[0] or 0, -1, -1):
+        members = left.where(F.col("depth") == depth).drop("depth")
         if below is not None:
             cut = {"path": F.substring("path", 1, KEY * depth), "words": F.slice("words", 1, depth), "n_children": F.lit(1).cast("bigint")}
             members = members.unionByName(below.withColumns(cut))
-        level = members.groupBy("path", "words").agg(
-            F.min("conv_id").alias("conv_id"), *[F.sum(name).alias(name) for name in ("n_convs", *none)]
-        )
-        own = (F.col("n_convs") - 1) * (F.element_at("words", -1) if depth else F.lit(0))
+        level = members.groupBy("path", "words").agg(F.min("conv_id").alias("conv_id"), *[F.sum(name).alias(name) for name in sums])
+        own = (F.col("n_convs") - 1) * (_words_until(F.lit(depth)) - _words_until(F.lit(depth - 1)))
         below = write_once(level.withColumns({"n_leaves": F.greatest("n_leaves", F.lit(1)), "saved_tokens": F.col("saved_tokens") + own}), "level")
-        levels.append(below.select("*", F.lit(depth).cast("bigint").alias("depth")))
-    nodes = reduce(DataFrame.unionByName, levels).withColumn("node", F.substring("path", -KEY, KEY))
-    nodes = nodes.join(_end_digests(beginnings), "node", "left")
-    parents = reduce(DataFrame.unionByName, levels[1:] or levels).select(
-        F.substring("path", -KEY, KEY).alias("parent"), F.col("conv_id").alias("parent_conv_id")
-    )
-    # The root's children, most of all, get their parent without a join.
-    top = levels[-1].select("conv_id").first()
-    parent = F.when(F.col("depth") > 1, F.substring("path", -2 * KEY, KEY))
-    nodes = nodes.withColumn("parent", parent).join(parents, "parent", "left")
-    return nodes.select(
+        parent = F.substring("path", -2 * KEY, KEY) if depth > 1 else F.lit(None).cast("binary")
+        levels.append(below.select(F.substring("path", -KEY, KEY).alias("node"), parent.alias("parent"), F.lit(depth).alias("depth"), "conv_id", *sums))
+        if len(levels) == LEVELS:
+            levels = [write_once(reduce(DataFrame.unionByName, levels), "levels")]
+    shared = reduce(DataFrame.unionByName, levels)
+    nodes = shared.unionByName(tails)
+    # Inside a chain the parent has the same smallest member, and below the root that of all conversations.
+    least = below.select("conv_id").first()
+    above = F.when(F.col("depth") == 1, F.lit(least[0] if least else None)).when(F.col("depth") > 1, F.col("conv_id"))
+    known = nodes.where("parent IS NULL").withColumn("parent_conv_id", above.cast("bigint")).drop("parent")
+    parents = shared.select(F.col("node").alias("parent"), F.col("conv_id").alias("parent_conv_id"))
+    nodes = known.unionByName(nodes.join(parents, "parent").drop("parent"))
+    return nodes.join(_end_digests(beginnings), "node", "left").select(
         "conv_id",
-        "depth",
-        F.when(F.col("depth") == 1, F.lit(top[0] if top else None)).otherwise(F.col("parent_conv_id")).cast("bigint").alias("parent_conv_id"),
-        "n_convs",
-        "n_children",
-        "n_leaves",
-        "saved_tokens",
+        F.col("depth").cast("bigint").alias("depth"),
+        "parent_conv_id",
+        *sums,
         F.coalesce("ends_sha256", F.lit(sha256().hexdigest())).alias("ends_sha256"),
         "node",
     )

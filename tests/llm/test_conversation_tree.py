@@ -30,10 +30,12 @@ def plain_tree(talks):
 
 
 def test_matches_plain_tree(spark):
-    """Made-up talks with common beginnings, copies, null fields and one talk without turns."""
+    """Made-up talks with common beginnings, copies, long talks, null fields and one talk without turns."""
     pick = random.Random(5)
     talks = {c: [(pick.choice(["user", ""]), pick.choice(["a b", "", "c"])) for _ in range(pick.randrange(1, 5))] for c in range(-3, 90)}
     talks |= {c: talks[7] for c in range(5000, 5040)} | {99: []}
+    long = [("user", f"turn {i}") for i in range(40)]
+    talks |= {200: long, 201: long, 202: long[:20] + [("user", "other"), ("user", "end")], 203: long[:18]}
     rows = [(c, t or None, role or None, text or None, "own") for c, talk in talks.items() for t, (role, text) in enumerate(talk)]
     rows.append((None, 1, "user", "no conversation", "own"))
     pick.shuffle(rows)
