@@ -12,13 +12,15 @@ Two readings of the offline report are offered:
 * :func:`players_with_and_without_offline` counts what the report's label intends: per window,
   the active players with and without an offline event.
 
-Every step is a grouped aggregate that Spark combines inside each task before shuffling, so a
-player sending a large share of the events does not overload one task.
+Events are not copied to each window they lie in before they are shuffled. A player's events are first
+combined per slice of one slide, inside each task and then between tasks, so a player sending a large
+share of them costs one row per slice. From slice to slice it then shows which windows the player newly
+enters, and these are counted.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rillet.functions import report
@@ -30,35 +32,47 @@ SLIDE = "5 seconds"
 WATERMARK_DELAY = "2 seconds"
 
 
-def _bounds_ms(window_col: str = "window"):
+def bounds_ms(window_col: str = "window"):
     return (
         F.unix_millis(F.col(f"{window_col}.start")).alias("window_start_ms"),
         F.unix_millis(F.col(f"{window_col}.end")).alias("window_end_ms"),
     )
 
 
-def offline_markers(events: DataFrame, length: str = LENGTH, slide: str = SLIDE) -> DataFrame:
-    """One row per (player, window) where the player has at least one ``OFFLINE`` event.
+def _micros(interval: str) -> Column:
+    """The length of an interval such as ``20 seconds``; a constant of the plan."""
+    return F.unix_micros(F.timestamp_seconds(F.lit(0)) + F.expr(f"INTERVAL {interval}"))
 
-    Every event takes part in the grouping (not only offline ones), so on a stream every event
-    moves the watermark. ``marker_time`` is the window end minus 1 ms.
-    """
-    per_player = events.groupBy("player_id", F.window("event_time", length, slide).alias("window")).agg(
-        F.bool_or(F.col("event_type") == "OFFLINE").alias("_offline")
-    )
-    return per_player.where("_offline").select(
-        "player_id",
-        "window",
-        (F.col("window.end") - F.expr("INTERVAL 1 MILLISECOND")).alias("marker_time"),
-    )
 
+def players_per_window(events: DataFrame, length: str = LENGTH, slide: str = SLIDE) -> DataFrame:
+    """Per window with events: ``start`` and ``end`` (microseconds), ``active`` and ``offline`` players.
 
-def count_markers(markers: DataFrame, length: str = LENGTH, slide: str = SLIDE) -> DataFrame:
-    """Markers per window of the same kind, with the report line."""
-    counted = markers.groupBy(F.window("marker_time", length, slide).alias("window")).agg(
-        F.count(F.lit(1)).alias("n")
+    ``offline`` counts players with an ``OFFLINE`` event in the window. ``length`` need not be a multiple of
+    ``slide``, but must not be less.
+    """
+    width, step, at = _micros(length), _micros(slide), F.unix_micros("event_time")
+    # The windows an event lies in start from `_first` to its own slice.
+    first = at - width - F.pmod(at - width, step) + step
+    is_offline = F.col("event_type") == "OFFLINE"
+    slices = events.groupBy("player_id", (at - F.pmod(at, step)).alias("_slice")).agg(
+        F.min(first).alias("_first"), F.min(F.when(is_offline, first)).alias("_first_offline")
     )
-    return with_offline_line(counted.select(*_bounds_ms(), "n"))
+    earlier = Window.partitionBy("player_id").orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
+    offline_slice = F.when(F.col("_first_offline").isNotNull(), F.col("_slice"))
+    # Windows up to the player's last slice have counted it already.
+    entered = slices.select(
+        "_slice",
+        "_first",
+        F.greatest("_first", F.max("_slice").over(earlier) + step).alias("_active_from"),
+        F.when(
+            F.col("_first_offline").isNotNull(),
+            F.greatest("_first_offline", F.max(offline_slice).over(earlier) + step),
+        ).alias("_offline_from"),
+    )
+    spread = entered.withColumn("start", F.explode(F.sequence("_first", "_slice", step)))
+    counted = lambda begin: F.count_if(F.col("start") >= F.col(begin))
+    windows = spread.groupBy("start").agg(counted("_active_from").alias("active"), counted("_offline_from").alias("offline"))
+    return windows.select("start", (F.col("start") + width).alias("end"), "active", "offline")
 
 
 def with_offline_line(counted: DataFrame) -> DataFrame:
@@ -76,22 +90,24 @@ def offline_count_job(events: DataFrame, length: str = LENGTH, slide: str = SLID
     Only ``OFFLINE`` events give markers, so only they are grouped; a stream groups all events, as
     each moves its watermark.
     """
-    offline = events.where(F.col("event_type") == "OFFLINE")
-    return count_markers(offline_markers(offline, length, slide), length, slide)
+    per_window = players_per_window(events.where(F.col("event_type") == "OFFLINE"), length, slide)
+    markers = per_window.select(
+        F.timestamp_micros(F.col("end") - 1000).alias("marker_time"), F.col("offline").alias("players")
+    )
+    counted = markers.groupBy(F.window("marker_time", length, slide).alias("window")).agg(F.sum("players").alias("n"))
+    return with_offline_line(counted.select(*bounds_ms(), "n"))
 
 
 def players_with_and_without_offline(
     events: DataFrame, length: str = LENGTH, slide: str = SLIDE
 ) -> DataFrame:
     """Per window: active players with an ``OFFLINE`` event and active players without one."""
-    per_player = events.groupBy(F.window("event_time", length, slide).alias("window"), "player_id").agg(
-        F.bool_or(F.col("event_type") == "OFFLINE").alias("_offline")
-    )
-    per_window = per_player.groupBy("window").agg(
-        F.count_if(F.col("_offline")).alias("players_with_offline"),
-        F.count_if(~F.col("_offline")).alias("players_without_offline"),
+    return players_per_window(events, length, slide).select(
+        F.expr("start div 1000").alias("window_start_ms"),
+        F.expr("end div 1000").alias("window_end_ms"),
+        F.col("offline").alias("players_with_offline"),
+        (F.col("active") - F.col("offline")).alias("players_without_offline"),
     )
-    return per_window.select(*_bounds_ms(), "players_with_offline", "players_without_offline")
 
 
 def late_events(

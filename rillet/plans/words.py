@@ -8,11 +8,12 @@ common words cost no more than rare ones.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rillet.functions import report
 from rillet.functions.text import split_lines, split_words, strip_one_cr
+from rillet.storage import store
 
 WINDOW = "20 seconds"
 
@@ -42,12 +43,53 @@ def read_text_folder(spark: SparkSession, folder: str) -> DataFrame:
 
     Large files are split across tasks by Spark's text reader, so this scales to very big
     files; it does not number lines, and the reader drops a byte-order mark at a file's start
-    (see :func:`word_count_folder`).
+    (see :func:`text_scan_folder` and :func:`word_count_folder`).
     """
     raw = spark.read.text(folder, lineSep="\n", recursiveFileLookup=True)
     return raw.select(F.col("_metadata.file_path").alias("path"), strip_one_cr(F.col("value")).alias("line"))
 
 
+def text_scan_folder(spark: SparkSession, folder: str) -> DataFrame:
+    """``path, line_no, line`` of every file under ``folder``, as :func:`text_scan` gives them for whole files.
+
+    Large files are read in blocks by many tasks. Each task numbers the lines of its blocks as it reads them,
+    and the lines of a file's earlier blocks are added up and joined back, one row per block. The lines are
+    stored once, so all steps see the same blocks. A byte-order mark at a file's start, which the reader drops,
+    is put back (in uncompressed files; it shows in their sizes).
+    """
+    raw = spark.read.text(folder, lineSep="\n", recursiveFileLookup=True).select(
+        F.col("_metadata.file_path").alias("path"),
+        F.col("_metadata.file_size").alias("size"),
+        F.col("_metadata.file_block_start").alias("block"),
+        F.monotonically_increasing_id().alias("place"),
+        "value",
+    )
+    lines = store(raw, "lines")
+    blocks = lines.groupBy("path", "block").agg(
+        F.min("place").alias("first_place"),
+        F.count(F.lit(1)).alias("n"),
+        F.sum(F.octet_length("value") + 1).alias("bytes"),
+        F.first("size").alias("size"),
+    )
+    file = Window.partitionBy("path")
+    earlier = file.orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
+    # With one line end per line, the mark's three bytes remain, or two if the last line has no end.
+    marked = (F.col("size") - F.sum("bytes").over(file)).isin(2, 3)
+    blocks = store(
+        blocks.select("path", "block", "first_place", F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("before"), marked.alias("marked")),
+        "blocks",
+    )
+    line_no = F.col("before") + F.col("place") - F.col("first_place") + 1
+    line = F.when(F.col("marked") & (line_no == 1), F.concat(F.lit("\ufeff"), "value")).otherwise(F.col("value"))
+    numbered = lines.drop("size").join(blocks, ["path", "block"])
+    numbered = numbered.select("path", line_no.alias("line_no"), strip_one_cr(line).alias("line"))
+    # The reader finds no line in a file that holds a mark alone.
+    short = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(folder).where("length = 3")
+    only_mark = short.where(F.col("content") == F.lit("\ufeff").cast("binary"))
+    line_one = (F.lit(1).cast("bigint").alias("line_no"), F.lit("\ufeff").alias("line"))
+    return numbered.union(only_mark.select(F.col("_metadata.file_path").alias("path"), *line_one))
+
+
 def marked_first_lines(spark: SparkSession, folder: str) -> DataFrame:
     """The first ``line`` of every uncompressed file under ``folder`` that starts with a byte-order mark.
 

@@ -3,18 +3,25 @@
 Micro-batch writers put each batch into its own ``run_id=<query>/batch_id=<n>`` partition and
 overwrite only that partition, so a batch that Spark replays after a failure replaces its earlier
 attempt: the output holds every batch exactly once. A query keeps its id in its checkpoint, so one
-that starts on a new checkpoint adds to what earlier ones wrote. Readers see the table through
-:func:`read_batches`.
+that starts on a new checkpoint adds to what earlier ones wrote.
+
+A job that writes several outputs per batch keeps a list of completed batches beside its main output.
+:func:`read_batches` and :func:`read_hourly_text` follow that list, so a job that stops between two writes
+of a batch shows readers none of it. The resumed job writes the batch again and completes it.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from functools import reduce
+
+from pyspark.errors import AnalysisException
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 HOUR_FOLDER_FORMAT = "yyyy-MM-dd--HH"
 BATCH_COLUMN = "batch_id"
 RUN_COLUMN = "run_id"
+COMPLETE_FOLDER = "_complete"
 
 
 def run_id(spark: SparkSession) -> str:
@@ -40,10 +47,13 @@ def write_hourly_text(lines: DataFrame, path: str, time_col: str, mode: str = "a
     out.write.mode(mode).partitionBy("hour").text(path)
 
 
-def read_hourly_text(spark: SparkSession, path: str) -> DataFrame:
-    """The ``line`` of every line in hourly folders, with the ``hour`` of its folder."""
+def read_hourly_text(spark: SparkSession, path: str, output: str | None = None) -> DataFrame:
+    """The ``line`` of every line in hourly folders, with the ``hour`` of its folder.
+
+    Lines of a streaming job are those of the batches that its main ``output`` lists as complete.
+    """
     lines = spark.read.schema("line string, hour string").text(path, lineSep="\n")
-    return lines.select("hour", "line")
+    return (_completed(lines, output) if output else lines).select("hour", "line")
 
 
 def compare_hourly_text(written: DataFrame, lines: DataFrame, time_col: str) -> DataFrame:
@@ -96,6 +106,53 @@ def write_batch_hourly_text(lines: DataFrame, path: str, time_col: str, batch_id
     )
 
 
-def read_batches(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
-    """A table written by :func:`write_batch`, without its run and batch columns."""
-    return spark.read.format(fmt).load(path).drop(RUN_COLUMN, BATCH_COLUMN)
+def list_batches(spark: SparkSession, output: str) -> None:
+    """Begin the list of completed batches beside ``output``, if there is none yet."""
+    if _last_batches(spark, output) is None:
+        complete_batch(spark, output, -1)
+
+
+def complete_batch(spark: SparkSession, output: str, batch_id: int) -> None:
+    """Add a batch to the list beside ``output``, once all that belongs to it is written."""
+    write_batch(spark.range(1).select(F.current_timestamp().alias("completed_at")), _list_path(output), batch_id)
+
+
+def _list_path(output: str) -> str:
+    return f"{output.rstrip('/')}/{COMPLETE_FOLDER}"
+
+
+def _last_batches(spark: SparkSession, output: str) -> list[Row] | None:
+    """Each run's last completed batch, latest run first; None without a list.
+
+    A run completes its batches in order, so the last one stands for all before it.
+    """
+    try:
+        listed = spark.read.parquet(_list_path(output))
+    except AnalysisException:
+        return None
+    runs = listed.groupBy(RUN_COLUMN).agg(F.max(BATCH_COLUMN).alias("last"), F.max("completed_at").alias("at"))
+    return runs.where("last >= 0").orderBy(F.desc("at")).collect()
+
+
+def _completed(rows: DataFrame, output: str, latest_run: bool = False) -> DataFrame:
+    """Rows of completed batches; all rows if ``output`` keeps no list."""
+    runs = _last_batches(rows.sparkSession, output)
+    if runs is None:
+        return rows
+    seen = [(F.col(RUN_COLUMN) == run[RUN_COLUMN]) & (F.col(BATCH_COLUMN) <= run["last"]) for run in runs]
+    return rows.where(reduce(lambda one, other: one | other, seen[:1] if latest_run else seen, F.lit(False)))
+
+
+def read_batches(spark: SparkSession, path: str, fmt: str = "parquet", output: str | None = None) -> DataFrame:
+    """A table written by :func:`write_batch`, without its run and batch columns.
+
+    Batches that are not complete are left out, if the job lists them beside its main ``output`` (``path``
+    itself, unless given).
+    """
+    rows = spark.read.format(fmt).load(path)
+    return _completed(rows, output or path).drop(RUN_COLUMN, BATCH_COLUMN)
+
+
+def read_latest_run(spark: SparkSession, output: str) -> DataFrame:
+    """The completed batches of the run that completed one last, with their batch column."""
+    return _completed(spark.read.parquet(output), output, latest_run=True).drop(RUN_COLUMN)

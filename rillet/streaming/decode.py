@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from rillet.plans import decode
-from rillet.sinks.text import write_batch
+from rillet.sinks.text import complete_batch, list_batches, write_batch
 from rillet.streaming.common import require_checkpoint, with_trigger
 
 
@@ -44,11 +44,14 @@ def start_decode_stream(
     reason) to ``quarantine_path``, each micro-batch exactly once. Rejects never stop the stream.
     """
 
+    list_batches(messages.sparkSession, events_path)
+
     def write(messages: DataFrame, batch_id: int) -> None:
         batch = decoded_batch(messages, schemas, topic).persist()
         try:
             write_batch(decode.events_of(batch), events_path, batch_id)
             write_batch(decode.rejects_of(batch, with_payload=True), quarantine_path, batch_id)
+            complete_batch(batch.sparkSession, events_path, batch_id)
         finally:
             batch.unpersist()
 

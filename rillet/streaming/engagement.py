@@ -28,7 +28,15 @@ from rillet.plans.engagement import (
     running_counts,
     with_rate,
 )
-from rillet.sinks.text import BATCH_COLUMN, RUN_COLUMN, run_id, write_batch, write_batch_hourly_text
+from rillet.sinks.text import (
+    BATCH_COLUMN,
+    RUN_COLUMN,
+    complete_batch,
+    list_batches,
+    run_id,
+    write_batch,
+    write_batch_hourly_text,
+)
 from rillet.sources.kafka import DEFAULT_GROUP, committed_offset_start, next_offsets
 from rillet.streaming.common import require_checkpoint, with_trigger
 from rillet.streaming.decode import Registry, decoded_batch, decoded_stream
@@ -92,7 +100,8 @@ def start_engagement_stream(
     """Start the streaming engagement report.
 
     Report rows go to ``output`` (Parquet), report lines to hourly text folders under
-    ``lines_path`` and rejects to ``quarantine_path``, each batch exactly once. The checkpoint
+    ``lines_path`` and rejects to ``quarantine_path``, each batch exactly once; readers that follow the
+    list of completed batches beside ``output`` see all of a batch or nothing. The checkpoint
     location is required; the query checkpoints every 10 seconds unless ``available_now``.
     With ``offsets_path``, every completed batch also records ``group``'s next offsets there, in
     the committed-offsets layout (read the current ones with ``latest_commits``), so a fresh job
@@ -103,6 +112,7 @@ def start_engagement_stream(
     fixed = isinstance(schemas, DataFrame)
     stream = _with_counters(decoded_stream(messages, schemas, topic)) if fixed else messages
     totals_path = f"{output.rstrip('/')}/{TOTALS_FOLDER}"
+    list_batches(messages.sparkSession, output)
 
     def write(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
@@ -127,6 +137,7 @@ def start_engagement_stream(
             write_batch(end, totals_path, batch_id)
             if offsets_path:
                 write_batch(next_offsets(batch, group), offsets_path, batch_id)
+            complete_batch(spark, output, batch_id)
             rows.unpersist()
         finally:
             batch.unpersist()

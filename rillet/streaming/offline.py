@@ -14,7 +14,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from rillet.plans import decode, offline
-from rillet.sinks.text import read_hourly_text, write_batch, write_batch_hourly_text
+from rillet.sinks.text import (
+    complete_batch,
+    list_batches,
+    read_hourly_text,
+    write_batch,
+    write_batch_hourly_text,
+)
 from rillet.streaming.common import require_checkpoint, with_trigger
 
 
@@ -49,7 +55,14 @@ def players_with_and_without_offline_stream(
     events: DataFrame, length: str = offline.LENGTH, slide: str = offline.SLIDE
 ) -> DataFrame:
     """Active players with and without an offline event per window, over watermarked events."""
-    return offline.players_with_and_without_offline(events, length, slide)
+    per_player = events.groupBy(F.window("event_time", length, slide).alias("window"), "player_id").agg(
+        F.bool_or(F.col("event_type") == "OFFLINE").alias("_offline")
+    )
+    per_window = per_player.groupBy("window").agg(
+        F.count_if(F.col("_offline")).alias("players_with_offline"),
+        F.count_if(~F.col("_offline")).alias("players_without_offline"),
+    )
+    return per_window.select(*offline.bounds_ms(), "players_with_offline", "players_without_offline")
 
 
 def start_window_stream(
@@ -60,6 +73,7 @@ def start_window_stream(
     available_now: bool = False,
 ) -> StreamingQuery:
     """Append each closed window's row to ``output`` (and its line to hourly text folders)."""
+    list_batches(result.sparkSession, output)
 
     def write(batch: DataFrame, batch_id: int) -> None:
         batch.persist()
@@ -68,6 +82,7 @@ def start_window_stream(
             if lines_path and "line" in batch.columns:
                 timed = batch.withColumn("_start", F.timestamp_millis("window_start_ms"))
                 write_batch_hourly_text(timed, lines_path, "_start", batch_id)
+            complete_batch(batch.sparkSession, output, batch_id)
         finally:
             batch.unpersist()
 
@@ -79,7 +94,10 @@ def start_window_stream(
     return with_trigger(writer, available_now).start()
 
 
-def read_report_lines(spark: SparkSession, lines_path: str) -> DataFrame:
-    """The offline count's lines in their hourly folders: ``hour, window_start_ms, line``."""
+def read_report_lines(spark: SparkSession, lines_path: str, output: str | None = None) -> DataFrame:
+    """The offline count's lines in their hourly folders: ``hour, window_start_ms, line``.
+
+    With ``output``, the table of the same report, lines of batches that are not complete are left out.
+    """
     start = F.regexp_extract("line", r"([0-9]{10,})", 1).cast("bigint")
-    return read_hourly_text(spark, lines_path).select("hour", start.alias("window_start_ms"), "line")
+    return read_hourly_text(spark, lines_path, output).select("hour", start.alias("window_start_ms"), "line")

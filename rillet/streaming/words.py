@@ -8,7 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from rillet.functions.text import strip_one_cr
 from rillet.plans import words
-from rillet.sinks.text import BATCH_COLUMN, write_batch
+from rillet.sinks.text import BATCH_COLUMN, complete_batch, list_batches, read_latest_run, write_batch
 from rillet.streaming.common import require_checkpoint, with_trigger
 
 
@@ -92,12 +92,14 @@ def start_word_totals(
     """Record the word totals that changed in each micro-batch (update mode), exactly once.
 
     A batch writes only the words it touched, with their new totals, into its own partition;
-    :func:`latest_totals` reads the current totals back as each word's latest row.
+    :func:`read_word_totals` reads the current totals back as each word's latest row.
     """
     result = word_totals_stream(arrived)
+    list_batches(arrived.sparkSession, output)
 
     def write(batch: DataFrame, batch_id: int) -> None:
         write_batch(batch, output, batch_id)
+        complete_batch(batch.sparkSession, output, batch_id)
 
     writer = (
         result.writeStream.outputMode("update")
@@ -108,10 +110,15 @@ def start_word_totals(
 
 
 def latest_totals(updates: DataFrame) -> DataFrame:
-    """Current totals from the per-batch updates (with their batch column): each word's latest."""
+    """Current totals from one run's per-batch updates (with their batch column): each word's latest."""
     return updates.groupBy("word").agg(F.max_by("n", BATCH_COLUMN).alias("n"))
 
 
+def read_word_totals(spark: SparkSession, output: str) -> DataFrame:
+    """Current totals of the latest run; one on a new checkpoint counts from the start again."""
+    return latest_totals(read_latest_run(spark, output))
+
+
 def start_line_ingest(
     arrived: DataFrame, output: str, checkpoint: str, available_now: bool = False
 ) -> StreamingQuery:

@@ -137,3 +137,14 @@ def test_offline_count_job_matches_loop(spark, sf001):
             counts[first - j * 5000] += 1
     got = {r["window_start_ms"]: (r["window_end_ms"], r["n"]) for r in offline.offline_count_job(events).collect()}
     assert got == {s0: (s0 + 20000, n) for s0, n in counts.items()}
+
+
+def test_length_that_is_no_multiple_of_the_slide(spark, sf0001):
+    """Spark's own windows, which copy each event, give the same counts."""
+    from rillet import jobs
+    from rillet.streaming.offline import players_with_and_without_offline_stream
+
+    events = jobs.player_events(spark, sf0001)
+    for length, slide in (("7 minutes", "3 minutes"), ("1 hour", "1 hour")):
+        found, copied = (f(events, length, slide) for f in (offline.players_with_and_without_offline, players_with_and_without_offline_stream))
+        assert sorted(found.collect()) == sorted(copied.collect())

@@ -248,3 +248,54 @@ def test_schema_registered_between_batches_decodes_without_restart(spark, scratc
     query.awaitTermination()
     assert len(reads) == 2
     assert sorted(r["offset"] for r in read_batches(spark, out).collect()) == [0, 1]
+
+
+def test_readers_see_whole_batches_only(spark, scratch, monkeypatch):
+    """A job that dies between two writes of a batch shows none of it; the resumed job completes it."""
+    from rillet.sinks.text import read_hourly_text
+
+    rows = _messages([(1, "REGISTERED", "a"), (2, "ONLINE", "a"), (3, "REGISTERED", "b"), (4, "ONLINE", "b")])
+    # Made-up messages that are no frames, one for each batch.
+    broken = [(b"k", b"\x01x", "game.server.events.v1", 0, 90 + i, BASE, 0) for i in range(2)]
+    inp, out, ckpt, lines, bad = (os.path.join(scratch, d) for d in ("in", "out", "ckpt", "lines", "bad"))
+
+    def run():
+        q = s_eng.start_engagement_stream(
+            _stream(spark, inp, MESSAGE_SCHEMA), _schemas(spark), out, ckpt, lines, bad, available_now=True
+        )
+        q.awaitTermination()
+
+    def read():
+        tables = read_batches(spark, out), read_hourly_text(spark, lines, out), read_batches(spark, bad, output=out)
+        return [df.count() for df in tables]
+
+    def stop(*_):
+        raise OSError("stopped")
+
+    _write_batches(spark, inp, [rows[:2] + broken[:1]], MESSAGE_SCHEMA)
+    with monkeypatch.context() as patch:
+        patch.setattr(s_eng, "write_batch_hourly_text", stop)
+        with pytest.raises(Exception, match="stopped"):
+            run()
+    assert spark.read.parquet(out).count() == 2 and read_batches(spark, out).count() == 0
+    run()
+    assert read() == [2, 2, 1]
+    spark.createDataFrame(rows[2:] + broken[1:], MESSAGE_SCHEMA).coalesce(1).write.parquet(os.path.join(inp, "chunk-0001"))
+    with monkeypatch.context() as patch:
+        patch.setattr(s_eng, "write_batch", lambda df, path, n, real=s_eng.write_batch: stop() if path == bad else real(df, path, n))
+        with pytest.raises(Exception, match="stopped"):
+            run()
+    assert read() == [2, 2, 1]
+    run()
+    assert read() == [4, 4, 2]
+
+
+def test_word_totals_after_a_second_run_on_a_new_checkpoint(spark, scratch):
+    from rillet.streaming.words import read_word_totals, start_word_totals
+
+    inp, out = os.path.join(scratch, "in"), os.path.join(scratch, "totals")
+    for i in range(3):
+        spark.createDataFrame([(BASE, "a b"), (BASE, "a")], LINES).coalesce(1).write.parquet(os.path.join(inp, f"chunk-{i}"))
+        # The first run takes two batches; the second starts again from all input.
+        start_word_totals(_stream(spark, inp, LINES), out, os.path.join(scratch, f"ckpt-{i // 2}"), available_now=True).awaitTermination()
+    assert {r["word"]: r["n"] for r in read_word_totals(spark, out).collect()} == {"a": 6, "b": 3}

@@ -103,3 +103,25 @@ def test_folder_of_files_counts_like_the_table(spark, sf001, tmp_path):
     got = {r["word"]: r["n"] for r in words.word_count_job(folder_files).collect()}
     want = {r["word"]: r["n"] for r in words.word_count_job(files).collect()}
     assert got == want
+
+
+def test_numbered_lines_of_files_read_in_blocks(spark, scratch):
+    """Files that many tasks read in small blocks get the numbers and lines that whole files give."""
+    import os
+    import random
+
+    pick = random.Random(9)
+    texts = ["".join(pick.choice(["a", "é b", "\r", "\n", "\r\n", " "]) for _ in range(n)) for n in (1, 5, 3000, 9000)]
+    texts += ["\ufeffmarked\nx", "\ufeffmarked\nx\n", "\ufeff", "", "\n", "no end", "\n\ufeffinside\n"]
+    for i, text in enumerate(texts):
+        with open(os.path.join(scratch, f"{i}.txt"), "w", newline="") as f:
+            f.write(text)
+    whole = words.text_scan(words.text_files_from_folder(spark, scratch))
+    expected = sorted(tuple(r) for r in whole.collect())
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    try:
+        for size in (before, "900"):
+            spark.conf.set("spark.sql.files.maxPartitionBytes", size)
+            assert sorted(tuple(r) for r in words.text_scan_folder(spark, scratch).collect()) == expected
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
