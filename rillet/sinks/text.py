@@ -90,6 +90,18 @@ def write_batch(df: DataFrame, path: str, batch_id: int, fmt: str = "parquet") -
     )
 
 
+def batch_is_written(spark: SparkSession, path: str, batch_id: int) -> bool:
+    """Whether the running query has written this batch to ``path``.
+
+    Spark moves a batch's folder into place as a whole once all its files are there.
+    """
+    try:
+        spark.read.parquet(f"{path.rstrip('/')}/{RUN_COLUMN}={run_id(spark)}/{BATCH_COLUMN}={batch_id}")
+    except AnalysisException:
+        return False
+    return True
+
+
 def write_batch_hourly_text(lines: DataFrame, path: str, time_col: str, batch_id: int) -> None:
     """Hourly text folders for one micro-batch, replacing an earlier attempt of that batch."""
     out = lines.select(

@@ -8,10 +8,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from rillet.plans import decode
-from rillet.sinks.text import complete_batch, list_batches, write_batch
+from rillet.sinks.text import (
+    BATCH_COLUMN,
+    RUN_COLUMN,
+    batch_is_written,
+    complete_batch,
+    list_batches,
+    write_batch,
+)
 from rillet.streaming.common import require_checkpoint, with_trigger
 
 
+EVENT_SCHEMA = (
+    "partition int, offset bigint, timestamp timestamp, event_time timestamp, event_type string, player_id string"
+)
 #: The schema registry: a table that stays as it is, or a function that reads it as it is now.
 Registry = DataFrame | Callable[[SparkSession], DataFrame]
 
@@ -42,15 +52,21 @@ def start_decode_stream(
 ) -> StreamingQuery:
     """Append decoded events to ``events_path`` and rejects (with raw key and value and the
     reason) to ``quarantine_path``, each micro-batch exactly once. Rejects never stop the stream.
+
+    Other streams can read the events table as it grows (:func:`read_event_stream`): a batch's events are
+    written last and never again, so a replay after a failure doesn't add files they have read.
     """
 
     list_batches(messages.sparkSession, events_path)
 
     def write(messages: DataFrame, batch_id: int) -> None:
+        if batch_is_written(messages.sparkSession, events_path, batch_id):
+            complete_batch(messages.sparkSession, events_path, batch_id)
+            return
         batch = decoded_batch(messages, schemas, topic).persist()
         try:
-            write_batch(decode.events_of(batch), events_path, batch_id)
             write_batch(decode.rejects_of(batch, with_payload=True), quarantine_path, batch_id)
+            write_batch(decode.events_of(batch), events_path, batch_id)
             complete_batch(batch.sparkSession, events_path, batch_id)
         finally:
             batch.unpersist()
@@ -61,6 +77,18 @@ def start_decode_stream(
     return with_trigger(writer, available_now).start()
 
 
+def read_event_stream(spark: SparkSession, events_path: str, max_files_per_trigger: int = 1000) -> DataFrame:
+    """The events table of :func:`start_decode_stream` as a stream, in the order it was written.
+
+    A windowed job keeps one plan from its start to its end, so it can't decode with schemas that are
+    registered later; the decoding job can, and windows over its events count them without a restart.
+    """
+    # The folders' columns are named too, as the table may have no folders yet when the stream starts.
+    schema = f"{EVENT_SCHEMA}, {RUN_COLUMN} string, {BATCH_COLUMN} bigint"
+    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files_per_trigger)
+    return reader.parquet(events_path).select(*decode.EVENT_COLUMNS)
+
+
 def start_quarantine_stream(
     messages: DataFrame,
     schemas: DataFrame,

@@ -299,3 +299,26 @@ def test_word_totals_after_a_second_run_on_a_new_checkpoint(spark, scratch):
         # The first run takes two batches; the second starts again from all input.
         start_word_totals(_stream(spark, inp, LINES), out, os.path.join(scratch, f"ckpt-{i // 2}"), available_now=True).awaitTermination()
     assert {r["word"]: r["n"] for r in read_word_totals(spark, out).collect()} == {"a": 6, "b": 3}
+
+
+def test_event_stream_has_schemas_registered_between_batches(spark, scratch):
+    """A stream that reads the events table gets events of new schemas without a restart."""
+    from rillet.streaming.decode import EVENT_SCHEMA, read_event_stream
+
+    inp, events, bad, ckpt = (os.path.join(scratch, d) for d in ("in", "events", "bad", "ckpt"))
+    known = [s["schema_id"] for s in _schemas(spark).collect() if "Offline" not in s["subject"]]
+    registry = lambda session: _schemas(session).where(F.col("schema_id").isin(known))
+    seen = []
+    os.makedirs(events)
+    query = read_event_stream(spark, events).writeStream.foreachBatch(lambda df, n: seen.extend(df.collect())).option("checkpointLocation", f"{ckpt}-read").start()
+    try:
+        for i, second in enumerate((1, 50)):
+            rows = _messages([(second, "ONLINE", "a"), (second + 1, "OFFLINE", "a")], start_offset=2 * i)
+            spark.createDataFrame(rows, MESSAGE_SCHEMA).coalesce(1).write.parquet(os.path.join(inp, f"chunk-{i}"))
+            start_decode_stream(_stream(spark, inp, MESSAGE_SCHEMA), registry, events, bad, ckpt, available_now=True).awaitTermination()
+            query.processAllAvailable()
+            known += [s["schema_id"] for s in _schemas(spark).collect()]
+    finally:
+        query.stop()
+    assert sorted((r["offset"], r["event_type"]) for r in seen) == [(0, "ONLINE"), (2, "ONLINE"), (3, "OFFLINE")]
+    assert spark.createDataFrame(seen, EVENT_SCHEMA).count() == read_batches(spark, events).count() == 3
