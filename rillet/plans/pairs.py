@@ -32,7 +32,11 @@ def pairwise_average_job(
     keyed_values: DataFrame, hot_rows: int = HOT_ROWS
 ) -> DataFrame:
     """``key, window_index, average`` for every completed pair of each key."""
-    placed = with_place(valid_values(keyed_values), hot_rows)
+    return pair_averages(with_place(valid_values(keyed_values), hot_rows))
+
+
+def pair_averages(placed: DataFrame) -> DataFrame:
+    """``key, window_index, average`` of the complete pairs among values with their ``place``."""
     pairs = placed.groupBy(
         "key", ((F.col("place") - 1) / PAIR_SIZE).cast("bigint").alias("window_index")
     ).agg(

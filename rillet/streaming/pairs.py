@@ -5,6 +5,9 @@ earlier one. Per key, the state keeps the value still waiting for a partner and
 have been emitted; each batch's values of the key are sorted by ``seq`` and paired after the
 pending one. The state lives in Spark's state store, so it survives restarts from the
 checkpoint. A key's rows of one batch form one group, bounded by the batch size.
+
+Where one key has more rows in a batch than a task should hold, :func:`start_split_pairwise_average` pairs
+them in many tasks, and keeps what waits in a table instead.
 """
 
 from __future__ import annotations
@@ -14,10 +17,22 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from rillet.plans.pairs import PAIR_SIZE, valid_values
+from rillet.operators.running import HOT_ROWS, running_sums
+from rillet.plans.pairs import PAIR_SIZE, pair_averages, valid_values
+from rillet.sinks.text import (
+    BATCH_COLUMN,
+    RUN_COLUMN,
+    batch_is_written,
+    complete_batch,
+    list_batches,
+    run_id,
+    write_batch,
+)
+from rillet.storage import stored_tables
 from rillet.streaming.common import require_checkpoint, with_trigger
 
 OUTPUT_SCHEMA = "key bigint, window_index bigint, average bigint"
@@ -65,3 +80,35 @@ def start_pairwise_average(
         .option("checkpointLocation", require_checkpoint(checkpoint))
     )
     return with_trigger(writer, available_now).start()
+
+
+def start_split_pairwise_average(
+    keyed_values: DataFrame, output: str, checkpoint: str, available_now: bool = False, hot_rows: int = HOT_ROWS
+) -> StreamingQuery:
+    """Write completed pairs to ``output`` (see :func:`rillet.sinks.text.read_batches`), exactly once.
+
+    A table beside the output has one row per key after each batch: its last ``seq``, how many ``values`` it had,
+    and the last ``value``, which waits if that number is odd. The row joins the next batch as if it were that
+    many values, so the running count that places values in their key goes on from it, and keys with more
+    than ``hot_rows`` rows are spread over tasks as in the batch job.
+    """
+    keys_path = f"{output.rstrip('/')}/_keys"
+    list_batches(keyed_values.sparkSession, output)
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        rows = valid_values(batch).select("key", "seq", "value", F.lit(1).cast("bigint").alias("values"))
+        # Nothing is written as long as no valid value has come.
+        if batch_id and batch_is_written(spark, keys_path, batch_id - 1):
+            before = f"{keys_path}/{RUN_COLUMN}={run_id(spark)}/{BATCH_COLUMN}={batch_id - 1}"
+            rows = rows.unionByName(spark.read.schema(rows.schema).parquet(before))
+        with stored_tables():
+            placed = running_sums(rows, ("seq",), {"place": F.col("values")}, partition_by=("key",), hot_rows=hot_rows)
+            # A known key's row stands for a value only if that value still waits.
+            write_batch(pair_averages(placed.where(F.col("values") % PAIR_SIZE == 1)), output, batch_id)
+            last = F.max_by(F.struct("seq", "value", F.col("place").alias("values")), "seq").alias("last")
+            write_batch(placed.groupBy("key").agg(last).select("key", "last.*"), keys_path, batch_id)
+        complete_batch(spark, output, batch_id)
+
+    writer = keyed_values.writeStream.foreachBatch(write).option("checkpointLocation", require_checkpoint(checkpoint))
+    return with_trigger(writer, available_now).start()

@@ -322,3 +322,24 @@ def test_event_stream_has_schemas_registered_between_batches(spark, scratch):
         query.stop()
     assert sorted((r["offset"], r["event_type"]) for r in seen) == [(0, "ONLINE"), (2, "ONLINE"), (3, "OFFLINE")]
     assert spark.createDataFrame(seen, EVENT_SCHEMA).count() == read_batches(spark, events).count() == 3
+
+
+@pytest.mark.parametrize("hot_rows", [10**7, 20])
+def test_pairs_of_a_hot_key_in_many_tasks(spark, scratch, hot_rows):
+    """Values of a key that is split, of rare keys and of none, in three batches and a restart."""
+    schema = "seq bigint, key bigint, value bigint"
+    rows = [(i, None if i % 50 == 7 else i % 9 if i % 3 else 100, None if i % 31 == 5 else i * i - 2000) for i in range(401)]
+    inp, out, ckpt = (os.path.join(scratch, d) for d in ("in", "out", "ckpt"))
+    for i, some in enumerate((rows[:133], rows[133:135], rows[135:])):
+        spark.createDataFrame(some, schema).coalesce(1).write.parquet(os.path.join(inp, f"chunk-{i}"))
+        if i:
+            s_pairs.start_split_pairwise_average(
+                _stream(spark, inp, schema), out, ckpt, available_now=True, hot_rows=hot_rows
+            ).awaitTermination()
+    values, expected = {}, []
+    for _, key, value in rows:
+        if key is not None and value is not None:
+            values.setdefault(key, []).append(value)
+    for key, own in values.items():
+        expected += [(key, i // 2, int((own[i] + own[i + 1]) / 2)) for i in range(0, len(own) - 1, 2)]
+    assert sorted(tuple(r) for r in read_batches(spark, out).collect()) == sorted(expected)
