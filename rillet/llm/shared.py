@@ -2,46 +2,23 @@
 
 from __future__ import annotations
 
-import tempfile
-import uuid
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import zstandard
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
+
+from rillet.storage import store
 
 #: Two workers of an executor share its memory, and arrays of numbers take some ten times the text.
 SLICE_BYTES = 4 << 20
 
 
-def shared_folder(spark: SparkSession) -> str:
-    """The folder in `spark.checkpoint.dir`, which every executor can read.
-
-    A session on one machine may leave it unset and then gets a scratch folder; on a cluster an
-    unset folder is an error, as executors cannot see each other's local files.
-    """
-    folder = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
-    if folder:
-        return folder.rstrip("/")
-    if not spark.sparkContext.master.startswith("local["):
-        raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
-    spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="rillet-"))
-    return spark.sparkContext.getCheckpointDir()
-
-
 def write_once(df: DataFrame, name: str) -> DataFrame:
-    """Write `df` to the shared folder and read it back, so that later steps don't compute it again.
-
-    A lost executor costs nothing that was written. The files go when the session's JVM ends.
-    """
-    spark = df.sparkSession
-    path = f"{shared_folder(spark)}/rillet-{name}-{uuid.uuid4().hex}"
-    df.write.parquet(path)
-    hadoop_path = spark._jvm.org.apache.hadoop.fs.Path(path)
-    hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration()).deleteOnExit(hadoop_path)
-    return spark.read.schema(df.schema).parquet(path)
+    """Store `df` in the shared folder and read it back, so that later steps don't compute it again."""
+    return store(df, name)
 
 
 def slices(

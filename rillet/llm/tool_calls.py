@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import json
 import math
+import re
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -41,8 +42,12 @@ def schema_errors(value: object, schema: dict, path: str = "$") -> list[str]:
 
 
 def canonical(value: object) -> str:
-    """JSON with sorted names and no spaces; numbers that aren't finite have no JSON form."""
-    return json.dumps(value, sort_keys=True, separators=(",", ":"), ensure_ascii=False, allow_nan=False)
+    """JSON with sorted names and no spaces; numbers that aren't finite have no JSON form.
+
+    Half a surrogate pair, as where a log cut an emoji in two, is no character and stays escaped.
+    """
+    text = json.dumps(value, sort_keys=True, separators=(",", ":"), ensure_ascii=False, allow_nan=False)
+    return re.sub("[\ud800-\udfff]", lambda half: f"\\u{ord(half[0]):04x}", text)
 
 
 def call_levels(calls: DataFrame) -> DataFrame:
@@ -88,6 +93,7 @@ def link_tool_calls(calls: DataFrame, results: DataFrame, schemas: dict[str, dic
     Status is the first that applies of: no_id, repeated_call, repeated_result, no_call, cycle, unknown_tool,
     bad_arguments, no_result, ok. If an identifier is repeated, the call of the earliest turn and the smallest
     output are linked; the others, and calls and results without an identifier, are records without a level.
+    Arguments that are no JSON, or nested too deep to be read, are kept as text and count as bad.
     """
     calls, other_calls = first_of_each(calls, ["turn", "uses", "tool", "arguments"])
     results, other_results = first_of_each(results, ["output"])
@@ -107,8 +113,8 @@ def link_tool_calls(calls: DataFrame, results: DataFrame, schemas: dict[str, dic
             for row in part.to_pylist():
                 try:
                     arguments, errors = json.loads(row["arguments"] or ""), []
-                    canonical(arguments)
-                except ValueError:
+                    canonical([[arguments]])  # nested as deep as in the record
+                except (ValueError, RecursionError):
                     arguments, errors = row["arguments"], ["$: not JSON"]
                 errors = errors or schema_errors(arguments, schemas.get(row["tool"], {}))
                 checks = {"no_call": not row["has_call"], "cycle": row["level"] is None, "unknown_tool": row["tool"] not in schemas, "bad_arguments": errors, "no_result": not row["has_result"]}

@@ -58,3 +58,15 @@ def test_schema_and_canonical_form():
     schema = {"type": "array", "items": {"enum": ["a", 1]}}
     assert schema_errors(["a", 1, "b"], schema) == ["$[2]: not in enum"]
     assert canonical({"b": [1.0, None], "a": "é"}) == '{"a":"é","b":[1.0,null]}'
+
+
+def test_damaged_arguments(spark):
+    """Half an emoji and very deep nesting, both made up, leave records that can be read."""
+    deep = "[" * 100_000 + "]" * 100_000
+    calls = [("half", 1, 0, None, "any", '{"a": "cut \\ud83d", "b": "\\ud83d\\ude00"}'), ("deep", 1, 1, None, "any", deep)]
+    results = spark.createDataFrame([(1, "half", "x"), (1, "deep", "x")], RESULTS)
+    found = {r["call_id"]: r for r in link_tool_calls(spark.createDataFrame(calls, CALLS), results, {"any": {}}).collect()}
+    assert (found["half"]["status"], found["deep"]["status"]) == ("ok", "bad_arguments")
+    assert '"arguments":{"a":"cut \\ud83d","b":"😀"}' in found["half"]["record"]
+    assert json.loads(found["half"]["record"])["arguments"]["a"] == "cut \ud83d"
+    assert json.loads(found["deep"]["record"])["arguments"] == deep
