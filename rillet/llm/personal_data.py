@@ -37,6 +37,8 @@ PATTERNS = {
 BASE = ["email", "ip", "card", "phone"]
 #: Characters before a token that labelers see.
 CONTEXT = 40
+#: Spans of a text that are gathered at a time: each new one copies those of its block, not all before it.
+BLOCK = 256
 NAMES = NAME + "[^A-Za-z0-9]*$"
 #: Words as in prose, without digits, marks or capitals inside.
 PLAIN = r"^(?!.*\p{Ll}\p{Lu})[\p{L} ,.'-]+$"
@@ -49,6 +51,8 @@ def _matches(kind: str) -> Column:
     Needs the columns `text`, `m_<kind>` (the matches) and `g_<kind>` (the text between them).
     """
     found, gaps = F.col(f"m_{kind}"), F.col(f"g_{kind}")
+    spans_type = "array<struct<kind:string,start:int,end:int,said:string,before:string,after:string>>"
+    none, no_blocks = F.array().cast(spans_type), F.array().cast(f"array<{spans_type}>")
 
     def add(seen: Column, i: Column) -> Column:
         start = seen["at"] + F.length(F.get(gaps, i))
@@ -63,9 +67,14 @@ def _matches(kind: str) -> Column:
         )
         return F.struct(end.alias("at"), F.concat(seen["spans"], F.array(span)).alias("spans"))
 
-    none = F.array().cast("array<struct<kind:string,start:int,end:int,said:string,before:string,after:string>>")
-    start = F.struct(F.lit(0).alias("at"), none.alias("spans"))
-    spans = F.aggregate(F.sequence(F.lit(0), F.size(found) - 1), start, add, lambda seen: seen["spans"])
+    def add_block(seen: Column, first: Column) -> Column:
+        block = F.sequence(first, F.least(first + BLOCK, F.size(found)) - 1)
+        ended = lambda done: F.struct(done["at"].alias("at"), F.concat(seen["blocks"], F.array(done["spans"])).alias("blocks"))
+        return F.aggregate(block, F.struct(seen["at"].alias("at"), none.alias("spans")), add, ended)
+
+    start = F.struct(F.lit(0).alias("at"), no_blocks.alias("blocks"))
+    firsts = F.sequence(F.lit(0), F.size(found) - 1, F.lit(BLOCK))
+    spans = F.aggregate(firsts, start, add_block, lambda seen: F.flatten(seen["blocks"]))
     return F.when(F.size(found) > 0, spans).otherwise(none)
 
 
@@ -79,8 +88,8 @@ def _valid(kind: str, said: Column) -> Column:
 
 
 def find_candidates(docs: DataFrame) -> DataFrame:
-    """Add `_base` (valid spans of the fixed kinds, by kind, then start) and `_tokens` (candidates)."""
-    text = F.coalesce("text", F.lit(""))
+    """`row` (all columns of `docs`), `base` (valid spans of the fixed kinds, by kind, then start) and `tokens` (candidates)."""
+    rows, text = docs.select(F.struct("*").alias("row"), F.coalesce("text", F.lit("")).alias("text")), F.col("text")
     # Most texts have no match, and then one search is enough.
     first = {kind: text.rlike(pattern) for kind, pattern in PATTERNS.items()}
     found = {f"m_{k}": F.when(first[k], F.regexp_extract_all(text, F.lit(p), F.lit(0))) for k, p in PATTERNS.items()}
@@ -88,7 +97,7 @@ def find_candidates(docs: DataFrame) -> DataFrame:
     spans = {f"s_{k}": _matches(k) for k in PATTERNS}
     valid_of = lambda kind: F.filter(f"s_{kind}", lambda span: _valid(kind, span["said"]))
     valid = [valid_of(kind) for kind in BASE]
-    return docs.withColumns(found | gaps).withColumns(spans).withColumns({"_base": F.concat(*valid), "_tokens": F.col("s_secret")}).select(*docs.columns, "_base", "_tokens")
+    return rows.withColumns(found | gaps).withColumns(spans).select("row", F.concat(*valid).alias("base"), F.col("s_secret").alias("tokens"))
 
 
 def assigned(token: Column) -> Column:
@@ -147,7 +156,7 @@ def estimate(counted: list[tuple[tuple[int, ...], float]], rounds: int = 50) ->
 
 def train(found: DataFrame) -> dict[tuple[str, str], float]:
     """Weights (log odds) of the features' values, and of ("", "") for any token."""
-    tokens = found.select(F.explode("_tokens").alias("t"))
+    tokens = found.select(F.explode("tokens").alias("t"))
     voted, seen = votes(F.col("t")), features(F.col("t"))
     rows = tokens.select(F.array(*[v.cast("int") for v in voted.values()]).alias("votes"), F.array(*seen.values()).alias("features")).groupBy("votes", "features").count().collect()
     by_votes: dict[tuple[int, ...], float] = defaultdict(float)
@@ -183,23 +192,36 @@ def find_personal_data(docs: DataFrame) -> DataFrame:
         return total
 
     plain = lambda spans: F.transform(spans, lambda s: F.struct(s["kind"].alias("kind"), s["start"].alias("start"), s["end"].alias("end")))
-    chosen = F.filter("_tokens", lambda t: odds(t) > 0)
-    spans = {"base_spans": plain(F.col("_base")), "spans": plain(F.concat("_base", chosen))}
-    return found.withColumns(spans).drop("_base", "_tokens")
+    chosen = F.filter("tokens", lambda t: odds(t) > 0)
+    return found.select("row.*", plain(F.col("base")).alias("base_spans"), plain(F.concat("base", chosen)).alias("spans"))
 
 
 def mask(found: DataFrame) -> DataFrame:
     """Replace every span in `text` by its kind in angle brackets; overlapping spans by the first's."""
     in_order = F.array_sort("spans", lambda a, b: F.coalesce(F.nullif(a["start"] - b["start"], F.lit(0)), b["end"] - a["end"]))
+    rows = found.select(F.struct("*").alias("row"), "text", in_order.alias("spans"))
+    none = F.array().cast("array<string>")
 
     def cut(seen: Column, span: Column) -> Column:
-        part = F.concat(F.substring("text", seen["at"] + 1, span["start"] - seen["at"]), F.lit("<"), F.upper(span["kind"]), F.lit(">"))
+        between = F.substring(seen["said"], seen["at"] - seen["first"] + 1, span["start"] - seen["at"])
+        part = F.concat(between, F.lit("<"), F.upper(span["kind"]), F.lit(">"))
         parts = F.when(span["start"] >= seen["at"], F.concat(seen["parts"], F.array(part))).otherwise(seen["parts"])
-        return F.struct(F.greatest(seen["at"], span["end"]).alias("at"), parts.alias("parts"))
-
-    start = F.struct(F.lit(0).alias("at"), F.array().cast("array<string>").alias("parts"))
-    masked = F.aggregate(in_order, start, cut, lambda seen: F.concat(F.array_join(seen["parts"], ""), F.substring("text", seen["at"] + 1, F.length("text"))))
-    return found.withColumn("text", F.when(F.size("spans") > 0, masked).otherwise(F.col("text")))
+        return F.struct(F.greatest(seen["at"], span["end"]).alias("at"), seen["first"].alias("first"), seen["said"].alias("said"), parts.alias("parts"))
+
+    def cut_block(seen: Column, first: Column) -> Column:
+        """Cut one block of spans out of the stretch of text they are in."""
+        block = F.slice("spans", first, F.lit(BLOCK))
+        end = F.array_max(F.transform(block, lambda span: span["end"]))
+        said = F.substring("text", seen["at"] + 1, F.greatest(end - seen["at"], F.lit(0)))
+        start = F.struct(seen["at"].alias("at"), seen["at"].alias("first"), said.alias("said"), none.alias("parts"))
+        ended = lambda done: F.struct(done["at"].alias("at"), F.concat(seen["parts"], F.array(F.array_join(done["parts"], ""))).alias("parts"))
+        return F.aggregate(block, start, cut, ended)
+
+    start = F.struct(F.lit(0).alias("at"), none.alias("parts"))
+    firsts = F.sequence(F.lit(1), F.size("spans"), F.lit(BLOCK))
+    masked = F.aggregate(firsts, start, cut_block, lambda seen: F.concat(F.array_join(seen["parts"], ""), F.substring("text", seen["at"] + 1, F.length("text"))))
+    text = F.when(F.size("spans") > 0, masked).otherwise(F.col("text"))
+    return rows.select(*[text.alias(c) if c == "text" else F.col("row")[c].alias(c) for c in found.columns])
 
 
 def personal_data_digests(docs: DataFrame) -> DataFrame:

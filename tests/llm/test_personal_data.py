@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 import re
+import time
 
 from rillet.llm.personal_data import estimate, find_personal_data, mask
 from tests.llm.documents import table, texts
@@ -69,5 +70,37 @@ def test_votes_of_a_bad_labeler_count_less():
     assert chance[1, 1, -1] > 0.9 and chance[-1, -1, 1] < 0.1
 
 
+def test_a_text_with_very_many_addresses(spark):
+    """Time grows with the number of spans, not with its square."""
+    text = "".join(f"é a{i}@b.co," for i in range(100_000))
+    docs = spark.createDataFrame([(1, text)], "doc_id long, text string")
+    began = time.monotonic()
+    row = mask(find_personal_data(docs)).first()
+    assert time.monotonic() - began < 60
+    assert row["text"] == "é <EMAIL>," * 100_000
+    assert [tuple(s) for s in row["base_spans"]] == [("email", m.start(), m.end()) for m in re.finditer(r"a\d+@b\.co", text)]
+
+
+def test_overlapping_spans_are_masked_once_also_across_blocks(spark):
+    pick = random.Random(8)
+    text = "".join(pick.choices("abcdé ", k=9000))
+    starts = [pick.randrange(8900) for _ in range(700)]
+    spans = [("ip", a, a + pick.randrange(1, 90)) for a in starts]
+    found = spark.createDataFrame([(text, spans)], "text string, spans array<struct<kind:string,start:int,end:int>>")
+    want, at = [], 0
+    for _, start, end in sorted(spans, key=lambda s: (s[1], -s[2])):
+        if start >= at:
+            want.append(text[at:start] + "<IP>")
+        at = max(at, end)
+    assert mask(found).first()["text"] == "".join(want) + text[at:]
+
+
+def test_columns_of_any_name_come_back_unchanged(spark):
+    names = ["m_email", "g_ip", "s_secret", "row", "base", "tokens", "_base"]
+    docs = spark.createDataFrame([(1, "mail a@b.co", *names)], "doc_id long, text string, " + ", ".join(f"{n} string" for n in names))
+    row = mask(find_personal_data(docs)).first()
+    assert row["text"] == "mail <EMAIL>" and [row[n] for n in names] == names
+
+
 def test_no_documents(spark):
     assert find_personal_data(table(spark, texts(0)).limit(0)).count() == 0
