@@ -9,7 +9,7 @@ flipped bit away, and are verified over all bits.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from itertools import chain, repeat
 
 import numpy as np
@@ -29,15 +29,13 @@ GROUP = 20_000
 BROADCAST_ROWS = 1_000_000
 
 
-def fingerprints(docs: DataFrame, shingle: int = 4) -> DataFrame:
-    """SimHash of every whole text: doc_id, fingerprint (long holding 64 bits).
+def fingerprints(docs: DataFrame, shingle: int = 4, kept: Sequence[str] = ("doc_id",)) -> DataFrame:
+    """SimHash of every whole text: the columns `kept` and fingerprint (long holding 64 bits).
 
     Words stand between ASCII white space, A-Z count as a-z, and each shingle counts as often as it
     occurs. A bit is set if it is set in over half the XXH64 hashes (seed 42) of the shingles. A text with
-    fewer words is one shingle; one without words, or null, has fingerprint 0. A binary column `digest` is
-    kept if there is one.
+    fewer words is one shingle; one without words, or null, has fingerprint 0.
     """
-    kept = ["doc_id", *(["digest"] if "digest" in docs.columns else [])]
 
     def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         from xxhash import xxh64_intdigest
@@ -56,8 +54,7 @@ def fingerprints(docs: DataFrame, shingle: int = 4) -> DataFrame:
                 found[row] = majority(hashes)
             yield pa.RecordBatch.from_arrays([*map(part.column, kept), pa.array(found.view(np.int64))], [*kept, "fingerprint"])
 
-    schema = "doc_id long, digest binary, fingerprint long" if len(kept) > 1 else "doc_id long, fingerprint long"
-    return docs.select(*kept, "text").mapInArrow(hashed, schema)
+    return docs.select(*kept, "text").mapInArrow(hashed, docs.select(*kept).schema.add("fingerprint", "long"))
 
 
 def majority(hashes: np.ndarray) -> np.uint64:
@@ -226,8 +223,8 @@ def first_of_groups(docs: DataFrame, shingle: int = 4, distance: int = 4) -> Dat
     columns. So a row without an id stays if no other row is like it, and of repeated rows one stays.
     """
     digest = F.unhex(F.sha2(F.to_json(F.struct(*docs.columns)), 256))
-    rows = docs.withColumn("digest", digest)
-    own = write_once(fingerprints(rows, shingle), "fingerprints")
+    rows = docs.select(F.struct("*").alias("row"), "doc_id", "text", digest.alias("digest"))
+    own = write_once(fingerprints(rows, shingle, ("doc_id", "digest")), "fingerprints")
     place = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "digest")
     distinct = write_once(own.groupBy("fingerprint").agg(F.min(place).alias("first")), "distinct")
     groups = connected_components(write_once(near_links(distinct, distance), "links"))
@@ -238,4 +235,4 @@ def first_of_groups(docs: DataFrame, shingle: int = 4, distance: int = 4) -> Dat
     # Only equal rows are left more than once; most tables have none, and then their texts needn't be shuffled.
     if own.join(first, same, "left_semi").count() > first.count():
         kept = kept.dropDuplicates(["doc_id", "digest"])
-    return kept.select(docs.columns)
+    return kept.select("row.*")
