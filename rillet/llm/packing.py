@@ -10,8 +10,9 @@ best. The plan says which ranks of a length go to which sequences, and Spark joi
 from __future__ import annotations
 
 import json
+import re
 from collections import defaultdict
-from collections.abc import Iterator
+from collections.abc import Collection, Iterator
 from functools import lru_cache
 
 import numpy as np
@@ -27,6 +28,10 @@ LARGE = 1 / 8
 GROUPS = (8, 16, 32, 64)
 #: Pieces that are numbered in one task, on average.
 NUMBERED = 100_000
+#: White space characters, and how many in a row are encoded apart: the splitting pattern tries every end of
+#: a run that a word follows, and gives up after a million.
+SPACE = r"[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]"
+LONG_SPACE = 100_000
 SPLIT = r"""'(?:[sdmt]|ll|ve|re)| ?\p{L}++| ?\p{N}++| ?[^\s\p{L}\p{N}]++|\s++$|\s+(?!\S)|\s"""
 
 
@@ -51,6 +56,19 @@ def byte_encoder(path: str):
     return tiktoken.Encoding("byte_bpe", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens=added)
 
 
+def text_parts(text: str, added: Collection[str]) -> list[str]:
+    """Cut a text before the last character of every long run of white space that text follows.
+
+    The tokenizer splits there too, so the parts' ids are the text's. A run before an added token stays whole.
+    """
+    if len(text) <= LONG_SPACE:
+        return [text]
+    ends = "|".join(map(re.escape, [*added])) or r"(?!)"
+    runs = re.finditer(rf"(?<!{SPACE}){SPACE}{{{LONG_SPACE},}}+(?!{ends}|\Z)", text)
+    cuts = [0, *(run.end() - 1 for run in runs), len(text)]
+    return [text[a:b] for a, b in zip(cuts, cuts[1:])]
+
+
 def token_pieces(docs: DataFrame, tokenizer_path: str, capacity: int = 1024, end_id: int = 2) -> DataFrame:
     """Token ids of every document, ended by `end_id`, in pieces of at most `capacity` tokens.
 
@@ -61,12 +79,13 @@ def token_pieces(docs: DataFrame, tokenizer_path: str, capacity: int = 1024, end
     """
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = byte_encoder(tokenizer_path).encode_to_numpy
+        encoder = byte_encoder(tokenizer_path)
+        encode = lambda part: encoder.encode_to_numpy(part, allowed_special="all").astype("<u4").tobytes()
         ending = np.array([end_id], "<u4").tobytes()
         for part in slices(batches):
             rows = []
             for doc_id, text in zip(part.column("doc_id").to_pylist(), part.column("text").to_pylist()):
-                ids = encode(text or "", allowed_special="all").astype("<u4").tobytes() + ending
+                ids = b"".join(map(encode, text_parts(text or "", encoder.special_tokens_set))) + ending
                 total = len(ids) // 4
                 start, end = 0, (total - 1) % capacity + 1
                 for piece in range(-(-total // capacity)):

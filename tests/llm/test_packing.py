@@ -30,6 +30,18 @@ def test_pieces_hold_the_ids_of_the_tokenizer_and_sequences_have_no_gaps(spark):
         assert [offset for offset, _ in sorted(places)] == ends[:-1] and ends[-1] <= 64
 
 
+def test_very_long_runs_of_white_space_have_the_ids_of_the_tokenizer(spark):
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    tokenizer, run = Tokenizer.from_file(path), " " * 2_000_000
+    rows = [f"a{run}b", f"{run}\n(", f"a{run}", f"a{run}<|endoftext|>b", f"{run}x\u2003{run}\u3000y\x1c{run}\x1cz"]
+    docs = spark.createDataFrame(list(enumerate(rows)), "doc_id long, text string")
+    ids = defaultdict(list)
+    for row in packing.token_pieces(docs, path).orderBy("doc_id", "piece").collect():
+        ids[row["doc_id"]] += np.frombuffer(row["ids"], "<u4").tolist()
+    for i, text in enumerate(rows):
+        assert ids[i] == [*tokenizer.encode(text, add_special_tokens=False).ids, 2], i
+
+
 def test_few_sequences_are_left_unfilled():
     pick = random.Random(5)
     lengths = Counter(min(1024, int(pick.lognormvariate(5.8, 1)) + 1) for _ in range(20_000))
