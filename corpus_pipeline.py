@@ -16,12 +16,14 @@ from rillet.llm.shared import write_once
 
 #: Documents whose best language scores less have no language that can be told.
 LEAST_SCORE = 0.5
+#: Columns that stages read or change.
+WORKED_ON = ("doc_id", "text", "lang", "n_chars")
 
 
 def identify_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Leave out documents whose language can't be told; fill in `lang` where it is null."""
-    found = language.identify(docs, language.train(docs)).where((F.col("lang_pred") != language.UNKNOWN) & (F.col("score") >= LEAST_SCORE))
-    return found.withColumn("lang", F.coalesce("lang", "lang_pred")).select(docs.columns)
+    found = language.identify(_set_aside(docs), language.train(docs)).where((F.col("lang_pred") != language.UNKNOWN) & (F.col("score") >= LEAST_SCORE))
+    return _bring_back(found.withColumn("lang", F.coalesce("lang", "lang_pred")), docs)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -31,15 +33,15 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def drop_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Take out passages that an earlier document has; documents of which nothing is left go."""
-    left = repeated_passages.remove_repeats(docs).where("n_removed = 0 OR n_removed < n_words")
+    left = repeated_passages.remove_repeats(_set_aside(docs)).where("n_removed = 0 OR n_removed < n_words")
     text = F.when(F.col("n_removed") > 0, F.col("kept_text")).otherwise(F.col("text"))
-    return _with_text(left, text).select(docs.columns)
+    return _bring_back(_with_text(left, text), docs)
 
 
 def mask_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Put the kind of personal data or credential in its place."""
-    masked = personal_data.mask(personal_data.find_personal_data(docs))
-    return _with_text(masked, F.col("text")).select(docs.columns)
+    masked = personal_data.mask(personal_data.find_personal_data(_set_aside(docs)))
+    return _bring_back(_with_text(masked, F.col("text")), docs)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -47,6 +49,17 @@ def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
     return packing.packed_documents(docs, os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
 
 
+def _set_aside(docs: DataFrame) -> DataFrame:
+    """Put all columns that no stage works on into one, `others`, where no operator's new columns replace them."""
+    others = [c for c in docs.columns if c not in WORKED_ON]
+    return docs.select(*[c for c in docs.columns if c in WORKED_ON], *([F.struct(*others).alias("others")] if others else []))
+
+
+def _bring_back(done: DataFrame, docs: DataFrame) -> DataFrame:
+    """The columns of `docs` again, after :func:`_set_aside`."""
+    return done.select(*[c if c in WORKED_ON else F.col("others")[c].alias(c) for c in docs.columns])
+
+
 def _with_text(docs: DataFrame, text) -> DataFrame:
     """Replace the text and the number of its characters."""
     docs = docs.withColumn("text", text)
