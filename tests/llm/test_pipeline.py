@@ -31,3 +31,14 @@ def test_one_row_of_each_group_stays_also_without_ids(spark, scratch):
     for _, stage in corpus_pipeline.STAGES[2:]:
         without = stage(spark, without, scratch)
     assert without.count() == 2
+
+
+def test_columns_of_any_name_pass_all_stages_unchanged(spark, scratch):
+    names = ["digest", "_id", "m_email", "score", "n_words", "lang_pred", "kept_text", "spans", "others", "row", "_spans"]
+    rows = [(i, text, "en", *[f"{n} {i}" for n in names]) for i, text in enumerate([*texts(30), "write to a@b.co for more about this and that"])]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, " + ", ".join(f"{n} string" for n in names))
+    for name, stage in corpus_pipeline.STAGES[:-1]:
+        docs = stage(spark, docs, scratch).cache()
+        found = docs.collect()
+        assert found and docs.columns == ["doc_id", "text", "lang", *names], name
+        assert all(row[n] == f"{n} {row['doc_id']}" for row in found for n in names), name
