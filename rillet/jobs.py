@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rillet.plans import decode, engagement, offline, pairs, players, words
+from rillet.plans import chat, decode, engagement, offline, pairs, players, words
 from rillet.sources import kafka
 from rillet.sources.tables import read_table
 
@@ -190,3 +190,18 @@ def decode_client_messages(spark: SparkSession, folder: str) -> DataFrame:
     catalog = decode.schema_catalog(read_table(spark, folder, "client_schemas"))
     decoded = decode.decode_messages(read_table(spark, folder, "client_messages"), catalog, decode.CLIENT_TOPIC)
     return decoded.select(F.col("partition").cast("bigint").alias("partition"), "offset", "outcome", "event_time", "player_id")
+
+
+def peak_players_online(spark: SparkSession, folder: str) -> DataFrame:
+    """Hour by hour, how many players are online at once at most and on average, for planning capacity."""
+    return players.peak_players_online(player_events(spark, folder))
+
+
+def registration_retention(spark: SparkSession, folder: str) -> DataFrame:
+    """Of the players who registered on each day, the share that came online on that and every later day."""
+    return players.registration_retention(player_events(spark, folder))
+
+
+def chat_top_words(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten most used words of player chat in every hour."""
+    return chat.top_words(chat.chat_messages(_messages(spark, folder), _schemas(spark, folder)))

@@ -168,6 +168,18 @@ def _programs(catalog: DataFrame):
     return programs, et, pid, {r["schema_id"]: r["schema_json"] for r in rows}
 
 
+def text_field(catalog: DataFrame, name: str):
+    """A function of (value, schema_id) columns giving the string field ``name`` of a complete record.
+
+    It is NULL where the field is null, or the schema has no such string field.
+    """
+    programs, _, _, schemas = _programs(catalog)
+    places = catalog.select("schema_id", F.array_position("field_names", name).alias("place")).where("place > 0").collect()
+    # The walker cuts out one text per record, by default the player id.
+    walk_body = body_decoder(programs, {}, {r["schema_id"]: r["place"] - 1 for r in places}, schemas)
+    return lambda value, schema_id: walk_body(value, schema_id)["raw_pid"]
+
+
 def decode_messages(
     messages: DataFrame,
     catalog: DataFrame,

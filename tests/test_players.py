@@ -2,12 +2,18 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
+from collections import Counter, defaultdict
 
 import pytest
+from pyspark.sql import functions as F
 
 from rillet import jobs
-from rillet.plans import players, words
+from rillet.plans import decode, players, words
+from rillet.sources.tables import read_table
+from rillet.streaming.players import read_player_status, start_player_status
+from tests import bruteforce as bf
 
 
 @pytest.mark.parametrize("hot_rows", [10**9, 200])
@@ -62,3 +68,79 @@ def test_words_of_files_read_in_many_parts(spark, scratch):
     finally:
         spark.conf.set("spark.sql.files.maxPartitionBytes", size)
     assert got == {r["word"]: r["n"] for r in words.word_count_job(table).collect()}
+
+
+HOUR = dt.timedelta(hours=1)
+
+
+def test_peaks_match_a_count_at_every_instant(spark, sf0001):
+    events = jobs.player_events(spark, sf0001).cache()
+    last = events.agg({"event_time": "max"}).first()[0].replace(minute=0, second=0, microsecond=0) + HOUR
+    spans = [(r["started_at"], r["ended_at"] or last) for r in players.player_sessions(events).collect()]
+    spans = [(a, b) for a, b in spans if a < b]
+    rows = sorted(players.peak_players_online(events, hot_rows=200).collect())
+    assert rows[0]["hour_start"] == min(a for a, _ in spans).replace(minute=0, second=0, microsecond=0)
+    assert [r["hour_start"] for r in rows] == [rows[0]["hour_start"] + i * HOUR for i in range(len(rows))]
+    assert rows[-1]["hour_start"] + HOUR == last
+    for row in [*rows[:20], *rows[-5:]]:
+        start, end = row["hour_start"], row["hour_start"] + HOUR
+        near = [(max(a, start), min(b, end)) for a, b in spans if a < end and b > start]
+        counts = {t: sum(a <= t < b for a, b in near) for t in {start, *(a for a, _ in near)}}
+        assert (row["peak_players"], row["peak_at"]) == (max(counts.values()), min(t for t, n in counts.items() if n == max(counts.values())))
+        assert row["average_players"] == pytest.approx(sum((b - a) / HOUR for a, b in near))
+
+
+def test_retention_matches_a_loop(spark, sf0001):
+    events = jobs.player_events(spark, sf0001).collect()
+    joined, active = {}, defaultdict(set)
+    for r in events:
+        day = r["event_time"].date()
+        if r["event_type"] == "REGISTERED":
+            joined[r["player_id"]] = min(day, joined.get(r["player_id"], day))
+        elif r["event_type"] == "ONLINE":
+            active[day].add(r["player_id"])
+    last, want = max(r["event_time"].date() for r in events), {}
+    for first in set(joined.values()):
+        cohort = {p for p, day in joined.items() if day == first}
+        for i in range((last - first).days + 1):
+            n = len(cohort & active[first + dt.timedelta(days=i)])
+            want[first, i] = (len(cohort), n, n / len(cohort) * 100.0)
+    assert {tuple(r[:2]): tuple(r[2:]) for r in jobs.registration_retention(spark, sf0001).collect()} == want
+
+
+def test_reports_without_events_are_empty(spark, sf0001):
+    none = jobs.player_events(spark, sf0001).limit(0)
+    assert players.peak_players_online(none).count() == players.registration_retention(none).count() == 0
+
+
+def test_chat_words_match_a_count_of_the_texts(spark, sf0001):
+    schemas = bf.parse_schemas(read_table(spark, sf0001, "avro_schemas").collect())
+    chats = {sid for sid, schema in schemas.items() if schema["name"].split(".")[-1] == "PlayerChatted"}
+    counts = defaultdict(Counter)
+    for r in read_table(spark, sf0001, "player_messages").where(F.col("topic") == decode.PLAYER_TOPIC).collect():
+        _, reason, sid, ms, _ = bf.classify(r["value"], schemas)
+        if reason is None and sid in chats:
+            text = bf.decode_record(bytes(r["value"]), schemas[sid])["text"][1]
+            counts[ms // 3_600_000].update([] if text is None else bf.split_tokens(text))
+    want = {(h * 3600, i + 1, w, n) for h, c in counts.items() for i, (w, n) in enumerate(sorted(c.items(), key=lambda x: (-x[1], x[0]))[:10])}
+    rows = jobs.chat_top_words(spark, sf0001).withColumn("hour_start", F.unix_seconds("hour_start")).collect()
+    assert want and {tuple(r) for r in rows} == want
+
+
+def test_player_states_of_a_stopped_stream_match_a_loop(spark, sf0001, scratch):
+    """Messages come in mixed order and in three runs, so many events arrive after newer ones."""
+    messages, schemas = read_table(spark, sf0001, "player_messages"), read_table(spark, sf0001, "avro_schemas")
+    for i in range(3):
+        messages.where(f"pmod(xxhash64(offset), 3) = {i}").write.parquet(f"{scratch}/in/{i}")
+        rows = spark.readStream.schema(messages.schema).parquet(f"{scratch}/in/*")
+        start_player_status(rows, schemas, f"{scratch}/out", f"{scratch}/ckpt", available_now=True).awaitTermination()
+    want = {}
+    for r in sorted(jobs.player_events(spark, sf0001).collect(), key=lambda r: (r["event_time"], r["timestamp"], r["partition"], r["offset"])):
+        registered, online, since, _, n = want.get(r["player_id"], (None, False, None, None, 0))
+        if r["event_type"] == "REGISTERED":
+            registered = registered or r["event_time"]
+        else:
+            online, since = r["event_type"] == "ONLINE", r["event_time"]
+        want[r["player_id"]] = (registered, online, since, r["event_time"], n + 1)
+    rows = read_player_status(spark, f"{scratch}/out").collect()
+    assert len(rows) == len(want) and {r[0]: tuple(r[1:]) for r in rows} == want
