@@ -58,20 +58,22 @@ def start_windowed_word_count(
     result = windowed_word_count_stream(arrived)
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        rows = batch.withColumn(BATCH_COLUMN, F.lit(batch_id).cast("bigint"))
-        rows.persist()
+        batch.persist()
         try:
-            targets = [(rows, output, "parquet")]
+            targets = [(batch, output, "parquet")]
             if lines_path:
-                targets.append((rows.select("line", BATCH_COLUMN).repartition(1), lines_path, "text"))
+                targets.append((batch.select("line").repartition(1), lines_path, "text"))
             for df, path, fmt in targets:
-                writer = df.write.partitionBy(BATCH_COLUMN).format(fmt)
+                # Spark sorts rows by a partition column unless it sees that the column is constant, so
+                # it is added last. The one task with all lines would have to sort them in memory.
+                rows = df.withColumn(BATCH_COLUMN, F.lit(batch_id).cast("bigint"))
+                writer = rows.write.partitionBy(BATCH_COLUMN).format(fmt)
                 if batch_id == 0:
                     writer.mode("overwrite").save(path)
                 else:
                     writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").save(path)
         finally:
-            rows.unpersist()
+            batch.unpersist()
 
     writer = (
         result.writeStream.outputMode("append")

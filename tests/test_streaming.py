@@ -3,8 +3,11 @@
 from __future__ import annotations
 
 import datetime as dt
+import glob
 import json
 import os
+import subprocess
+import sys
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -343,3 +346,32 @@ def test_pairs_of_a_hot_key_in_many_tasks(spark, scratch, hot_rows):
     for key, own in values.items():
         expected += [(key, i // 2, int((own[i] + own[i + 1]) / 2)) for i in range(0, len(own) - 1, 2)]
     assert sorted(tuple(r) for r in read_batches(spark, out).collect()) == sorted(expected)
+
+
+SORTS_OF_WINDOW_LINES = """
+import sys
+from pyspark.sql import SparkSession
+from rillet.streaming.words import start_windowed_word_count
+
+folder = sys.argv[1]
+spark = (
+    SparkSession.builder.master("local[2]").config("spark.ui.enabled", "false").config("spark.sql.shuffle.partitions", "2")
+    .config("spark.eventLog.enabled", "true").config("spark.eventLog.compress", "false").config("spark.eventLog.dir", folder + "/log")
+    .getOrCreate()
+)
+lines = spark.range(100).selectExpr("timestamp_seconds(id) AS arrival_time", "'a b' AS line")
+lines.write.parquet(folder + "/in")
+arrived = spark.readStream.schema(lines.schema).parquet(folder + "/in")
+start_windowed_word_count(arrived, folder + "/out", folder + "/ckpt", True, folder + "/lines").awaitTermination()
+spark.stop()
+"""
+
+
+def test_window_lines_are_written_without_sorting_them(scratch):
+    """In a session of its own, whose event log tells what the writes did."""
+    os.mkdir(f"{scratch}/log")
+    subprocess.run([sys.executable, "-c", SORTS_OF_WINDOW_LINES, scratch], check=True, cwd=os.path.dirname(os.path.dirname(__file__)), timeout=300)
+    logs = [f for f in glob.glob(f"{scratch}/log/**/*", recursive=True) if os.path.isfile(f)]
+    plans = [json.loads(line).get("physicalPlanDescription", "") for f in logs for line in open(f)]
+    writes = [plan for plan in plans if f"{scratch}/lines" in plan]
+    assert writes and not any("Sort" in plan for plan in writes)
