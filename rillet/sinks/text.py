@@ -103,8 +103,12 @@ def batch_is_written(spark: SparkSession, path: str, batch_id: int) -> bool:
 
 
 def write_batch_hourly_text(lines: DataFrame, path: str, time_col: str, batch_id: int) -> None:
-    """Hourly text folders for one micro-batch, replacing an earlier attempt of that batch."""
-    out = lines.select(
+    """Hourly text folders for one micro-batch, replacing an earlier attempt of that batch.
+
+    Lines are first dealt out by time, so that a task writes to few hours and an hour has few files.
+    ``lines`` is read twice for it and should be cached or stored.
+    """
+    out = lines.repartitionByRange(time_col).select(
         "line",
         hour_folder(F.col(time_col)).alias("hour"),
         F.lit(run_id(lines.sparkSession)).alias(RUN_COLUMN),

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import glob
 import os
 from collections import Counter
 
@@ -10,7 +11,7 @@ from pyspark.errors import PySparkException
 from py4j.protocol import Py4JJavaError
 
 from rillet import jobs, runs
-from rillet.sinks.text import read_batches, write_batch
+from rillet.sinks.text import read_batches, read_hourly_text, write_batch, write_batch_hourly_text
 
 
 def test_engagement_outputs_round_trip(spark, sf001, scratch):
@@ -76,3 +77,12 @@ def test_hour_folders_are_utc_whatever_the_session_zone(spark):
             assert df.select(hour_folder(df["ts"]).alias("h")).first()["h"] == "2026-02-02--13"
     finally:
         spark.conf.set("spark.sql.session.timeZone", zone)
+
+
+def test_an_hour_of_a_batch_has_few_files(spark, scratch):
+    rows = spark.range(2000).selectExpr("id", "timestamp_seconds(id * 36) AS at", "CAST(id AS string) AS line").repartition(8).cache()
+    write_batch_hourly_text(rows, scratch, "at", 0)
+    files = glob.glob(f"{scratch}/hour=*/*/*/*.txt")
+    # Twenty hours; before, each of the eight tasks wrote to each of them.
+    assert 20 <= len(files) <= 28
+    assert sorted(r["line"] for r in read_hourly_text(spark, scratch).collect()) == sorted(map(str, range(2000)))
