@@ -65,9 +65,11 @@ def repeated_spans(docs: DataFrame, k: int = 13) -> DataFrame:
         for part in slices(batches):
             ids = part.column("doc_id").to_numpy()
             order = np.argsort(ids, kind="stable")
-            words = [part.column("text")[i].as_py().encode().split() for i in order.tolist()]
-            counts = np.array([len(w) for w in words])
-            hashes = np.fromiter((xxh3_64_intdigest(w) for doc in words for w in doc), np.uint64, counts.sum())
+            # One document's words at a time: as objects they take some ten times their text.
+            texts_in_order = (part.column("text")[i].as_py().encode().split() for i in order.tolist())
+            hashes = [np.fromiter(map(xxh3_64_intdigest, words), np.uint64, len(words)) for words in texts_in_order]
+            counts = np.array([len(h) for h in hashes])
+            hashes = np.concatenate(hashes)
             doc, at = np.repeat(ids[order], counts), (np.arange(len(hashes)) - np.repeat(np.cumsum(counts) - counts, counts)).astype(np.int32)
             edge = edge_hashes(hashes, k)
             whole = at[k - 1 :] >= k - 1
@@ -126,7 +128,8 @@ def verify(spans: DataFrame, docs: DataFrame, k: int = 13) -> DataFrame:
     """Leave out spans whose words differ from their source's.
 
     Two edges in a row have two independent 64-bit hashes in common with the source. A single edge could
-    be a chance hit in a very large corpus, so its words are looked up and compared.
+    be a chance hit in a very large corpus, so its words are looked up and compared. A small file can hold
+    millions of them, as a passage in very many documents has one source, so the joins never broadcast.
     """
     single = spans.where("edges = 1")
     places = single.select("doc_id", "at").union(single.select("source", "source_at"))
@@ -142,10 +145,10 @@ def verify(spans: DataFrame, docs: DataFrame, k: int = 13) -> DataFrame:
             kinds = (pa.int64(), pa.int32(), pa.binary())
             yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, kinds)], ["doc_id", "at", "words"])
 
-    texts = docs.where("text IS NOT NULL").select("doc_id", "text").join(places, "doc_id")
+    texts = docs.where("text IS NOT NULL").select("doc_id", "text").join(places.hint("merge"), "doc_id")
     said = write_once(texts.mapInArrow(look_up, "doc_id long, at int, words binary"), "edges").distinct()
     source = said.select(F.col("doc_id").alias("source"), F.col("at").alias("source_at"), "words")
-    same = single.join(said, ["doc_id", "at"]).join(source, ["source", "source_at", "words"], "left_semi")
+    same = single.join(said.hint("merge"), ["doc_id", "at"]).join(source.hint("merge"), ["source", "source_at", "words"], "left_semi")
     return spans.where("edges > 1").unionByName(same.select(spans.columns))
 
 

@@ -1,6 +1,6 @@
 from __future__ import annotations
 
-from rillet.llm.repeated_passages import remove_repeats
+from rillet.llm.repeated_passages import remove_repeats, verify
 from tests.llm.documents import table, texts
 
 
@@ -22,3 +22,11 @@ def test_removed_words_equal_brute_force(spark):
 
 def test_no_documents(spark):
     assert remove_repeats(table(spark, texts(0)).limit(0)).count() == 0
+
+
+def test_single_runs_are_looked_up_without_a_broadcast(spark, capsys):
+    docs = table(spark, texts(3))
+    spans = spark.createDataFrame([(2, 0, 1, 1, 0)], "doc_id long, at int, edges int, source long, source_at int")
+    verify(spans, docs).explain()
+    plan = capsys.readouterr().out
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
