@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from rillet.llm.shared import pack_numbers, slices, unpack_numbers, write_once
+from rillet.llm.shared import pack_numbers, shuffle_files_removed, slices, unpack_numbers, write_once
 
 GRAM = 16
 #: Bytes of text whose anchors meet in one task, on average.
@@ -180,7 +180,9 @@ def repeated_stretches(texts: DataFrame, buckets: int, length: int) -> DataFrame
     everywhere = np.uint64((1 << before + 1) - 1)
     names = ("fragments", "doc_id", "version", "at", "mask")
     kinds = {"bucket": pa.int64()} | {name: pa.binary() for name in names}
+    # Stored, so that the files of the anchors are gone before the texts are shuffled. Small files may hold many places: no broadcast.
     places = shared_anchors(texts, buckets, length).groupBy("doc_id", "version").agg(F.collect_list("at").alias("places"))
+    places = write_once(places, "places").hint("merge")
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in slices(batches):
@@ -244,8 +246,9 @@ def remove_repeated_bytes(docs: DataFrame, length: int = 50) -> DataFrame:
     texts = docs.where("doc_id IS NOT NULL AND text IS NOT NULL").select(
         F.col("doc_id").cast("bigint").alias("doc_id"), version.alias("version"), F.col("text").cast("binary").alias("text")
     )
-    size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    found = write_once(repeated_stretches(texts, max(64, size // TEXT_IN_TASK), length), "stretches")
+    with shuffle_files_removed(docs.sparkSession):
+        size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+        found = write_once(repeated_stretches(texts, max(64, size // TEXT_IN_TASK), length), "stretches")
     by_doc = found.groupBy(F.col("doc_id").alias("_id"), F.col("version").alias("_of")).agg(F.collect_list(F.struct("at", "mask")).alias("_found"))
     joined = docs.join(by_doc, (docs["doc_id"] == by_doc["_id"]) & (F.hash(docs["text"]) == by_doc["_of"]), "left")
     joined = joined.select(*[docs[c] for c in docs.columns], by_doc["_found"].alias("_found"))

@@ -3,17 +3,19 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
+from contextlib import contextmanager
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import zstandard
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from rillet.storage import store
 
 #: Two workers of an executor share its memory, and arrays of numbers take some ten times the text.
 SLICE_BYTES = 4 << 20
+SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def write_once(df: DataFrame, name: str) -> DataFrame:
@@ -21,6 +23,23 @@ def write_once(df: DataFrame, name: str) -> DataFrame:
     return store(df, name)
 
 
+@contextmanager
+def shuffle_files_removed(spark: SparkSession) -> Iterator[None]:
+    """Each query that runs inside the block deletes its shuffle files when it ends.
+
+    Otherwise they stay until the driver collects garbage, so the files of all steps may lie on disk at once.
+    """
+    before = spark.conf.get(SHUFFLE_CLEANUP, "false")
+    if before == "true":
+        yield
+        return
+    spark.conf.set(SHUFFLE_CLEANUP, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(SHUFFLE_CLEANUP, before)
+
+
 def slices(
     batches: Iterator[pa.RecordBatch], column: str = "text", limit: int = SLICE_BYTES
 ) -> Iterator[pa.RecordBatch]:

@@ -1,10 +1,12 @@
 """Repeated bytes against a search over every stretch of the texts."""
 
 import random
+import time
 
 import numpy as np
 
 from rillet.llm.repeated_bytes import remove_repeated_bytes, removed_bytes, repeated_columns
+from rillet.llm.shared import SHUFFLE_CLEANUP
 from tests.llm.documents import table, texts
 
 
@@ -59,3 +61,20 @@ def test_rows_without_id_or_with_the_same_one(spark):
     rows = [(1, one), (2, "before " + one), (2, two + one + two), (None, one), (2, None)]
     found = remove_repeated_bytes(spark.createDataFrame(rows, "doc_id long, text string")).collect()
     assert sorted(bytes(r["kept"]).decode() for r in found) == sorted([one, "before ", two + two, one, ""])
+
+
+def test_steps_leave_no_shuffle_files(spark):
+    """What the finished steps shuffled is off the disk before the result is read, and the session's setting is as before."""
+
+    def shuffled():
+        files = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().getAllFiles()
+        return {name for name in files.mkString("\n").split("\n") if "shuffle_" in name}
+
+    before, setting, rows = shuffled(), spark.conf.get(SHUFFLE_CLEANUP), texts(70)
+    found = remove_repeated_bytes(table(spark, rows))
+    end = time.time() + 20
+    while shuffled() - before and time.time() < end:
+        time.sleep(0.2)
+    assert not shuffled() - before
+    assert spark.conf.get(SHUFFLE_CLEANUP) == setting
+    assert found.count() == len(rows)
